@@ -17,7 +17,7 @@ from wattline.operators.rollup import with_event_time
 from wattline.operators.routing import receive_seconds, route_messages
 from wattline.sources.kafka import kafka_envelope, read_kafka
 from wattline.sources.messages import read_messages
-from wattline.sources.tables import read_table, table_path
+from wattline.sources.tables import read_table, spread, table_path
 
 
 def topics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -25,11 +25,11 @@ def topics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def messages(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return read_messages(spark, table_path(data_dir, "sensor_messages"), streaming=streaming)
+    return spread(read_messages(spark, table_path(data_dir, "sensor_messages"), streaming=streaming))
 
 
 def kafka_records(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
-    return read_kafka(spark, path=table_path(data_dir, "kafka_records"), streaming=streaming)
+    return spread(read_kafka(spark, path=table_path(data_dir, "kafka_records"), streaming=streaming))
 
 
 def envelope(spark: SparkSession, data_dir: str, source: str = "messages", streaming: bool = False) -> DataFrame:

@@ -57,6 +57,33 @@ def row_multiset(rows: list[tuple], digits: int = 6) -> Counter:
     return Counter(tuple(_norm(v, digits) for v in rec) for rec in rows)
 
 
+def _close(got: list[tuple], want: list[tuple]) -> bool:
+    """Row lists equal up to a relative tolerance on doubles (summation order
+    can move a value across a rounding edge)."""
+    if len(got) != len(want):
+        return False
+
+    def key(row):
+        # Exact parts first (text, whole numbers such as window starts), so
+        # rows pair up by their keys; other doubles only break remaining ties.
+        exact, loose = [], []
+        for v in row:
+            if isinstance(v, float) and math.isfinite(v) and v != round(v):
+                loose.append(round(v, 2))
+            else:
+                exact.append(str(_norm(v, 6)))
+        return tuple(exact), tuple(loose)
+
+    for a, b in zip(sorted(got, key=key), sorted(want, key=key)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) and isinstance(y, float) and math.isfinite(x) and math.isfinite(y):
+                if not math.isclose(x, y, rel_tol=1e-9, abs_tol=1e-9):
+                    return False
+            elif _norm(x, 6) != _norm(y, 6):
+                return False
+    return True
+
+
 def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]], digits: int = 6) -> None:
     """The Spark result and the reference rows hold the same multiset of rows.
 
@@ -68,9 +95,11 @@ def assert_same_rows(spark_df, expected: tuple[list[str], list[tuple]], digits:
     missing = [c for c in spark_df.columns if c.lower() not in position]
     assert not missing, f"columns missing from the reference result: {missing}"
     order = [position[c.lower()] for c in spark_df.columns]
-    want = row_multiset([tuple(r[i] for i in order) for r in rows], digits)
-    got = row_multiset([tuple(r) for r in spark_df.collect()], digits)
-    if got != want:
+    want_rows = [tuple(r[i] for i in order) for r in rows]
+    got_rows = [tuple(r) for r in spark_df.collect()]
+    want = row_multiset(want_rows, digits)
+    got = row_multiset(got_rows, digits)
+    if got != want and not _close(got_rows, want_rows):
         extra = list((got - want).items())[:5]
         lost = list((want - got).items())[:5]
         raise AssertionError(

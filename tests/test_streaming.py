@@ -14,7 +14,7 @@ from wattline.plans import inputs
 from wattline.sinks import tables
 from wattline.sources.messages import ENVELOPE, read_messages
 from wattline.streaming import jobs
-from support import data_dir
+from support import assert_same_rows, data_dir
 
 T0 = 1704067200
 TOPIC = "data/lab/sch/7"
@@ -81,11 +81,11 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     run()  # nothing new: no batch, table unchanged
     streamed = tables.read_latest(spark, table, ["sensor_id", "TS"])
     expected = meter_rollup(data.meter_readings(spark, d))
-    assert streamed.count() == expected.count()
-    assert streamed.exceptAll(expected.select(*streamed.columns)).count() == 0
+    want = (expected.columns, [tuple(r) for r in expected.collect()])
+    assert_same_rows(streamed, want)
     # replaying the last slice leaves the read-back unchanged
     last = spark.read.parquet(table).agg(F.max("batch_id")).first()[0]
     copy = os.path.join(scratch, "replay")
     spark.read.parquet(table).where(F.col("batch_id") == last).drop("batch_id").write.parquet(copy)
     tables.write_slice(spark.read.parquet(copy), last, table)
-    assert tables.read_latest(spark, table, ["sensor_id", "TS"]).exceptAll(expected.select(*streamed.columns)).count() == 0
+    assert_same_rows(tables.read_latest(spark, table, ["sensor_id", "TS"]), want)

@@ -35,3 +35,25 @@ def checkpoint_root(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, job: str) -> str:
     """A fresh folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/wattline/{job}/{uuid.uuid4().hex}"
+
+
+# Settings the jobs are designed for on a cluster.  Adaptive execution
+# coalesces small shuffle partitions, splits skewed join partitions (a hot topic
+# in a shuffled routing join) and re-plans joins from runtime sizes; UTC makes
+# receive times and window edges independent of the cluster's locale.
+RECOMMENDED_CONF = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.sql.adaptive.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "128m",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+}
+
+
+def apply_recommended(builder):
+    """Add :data:`RECOMMENDED_CONF` to a ``SparkSession.Builder``."""
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder

@@ -53,7 +53,7 @@ def _field_values(profile: Profile) -> list[Column]:
     return values
 
 
-def _verdict(profile: Profile) -> Column:
+def _rejection_reason(profile: Profile) -> Column:
     """The rejection reason of a split payload, null when it is accepted."""
     kinds = [f.kind for f in profile.fields]
     ok = F.coalesce(F.col("_body").rlike(payload_pattern(kinds)), F.lit(False))
@@ -68,14 +68,14 @@ def _verdict(profile: Profile) -> Column:
     return F.when(~count_ok, F.lit(FIELD_COUNT)).when(~ok, F.lit(BAD_VALUE))
 
 
-def _with_verdict(split: DataFrame, keep: list[str], verdict: Column) -> DataFrame:
-    """Attach the verdict as the output of a one-row generator.
+def _with_reason(split: DataFrame, keep: list[str], reason: Column) -> DataFrame:
+    """Attach the rejection reason as the output of a one-row generator.
 
-    A filter on the verdict (accepted rows, rejected rows) cannot be pushed
+    A filter on the reason (accepted rows, rejected rows) cannot be pushed
     below a generator, so the payload is validated once; a plain projection
     would let Catalyst copy the validation into every pushed-down predicate.
     """
-    return split.select(*keep, "payload", "_tokens", F.inline(F.array(F.struct(verdict.alias("reason")))))
+    return split.select(*keep, "payload", "_tokens", F.inline(F.array(F.struct(reason.alias("reason")))))
 
 
 def decode(stamped: DataFrame, profile: Profile, payload: str = "value") -> DataFrame:
@@ -85,7 +85,7 @@ def decode(stamped: DataFrame, profile: Profile, payload: str = "value") -> Data
     ``reason`` and ``payload`` (the raw text of every row, accepted or not).
     """
     keep = [c for c in stamped.columns if c != payload]
-    checked = _with_verdict(_split(stamped, keep, payload), keep, _verdict(profile))
+    checked = _with_reason(_split(stamped, keep, payload), keep, _rejection_reason(profile))
     accepted_row = F.col("reason").isNull()
     return checked.select(
         *keep,
@@ -99,7 +99,7 @@ def decode(stamped: DataFrame, profile: Profile, payload: str = "value") -> Data
 def decode_by_channel(stamped: DataFrame, profiles: tuple[Profile, ...], payload: str = "value") -> DataFrame:
     """Decode rows of several profiles in one pass, choosing the profile by ``channel``.
 
-    Only the time and the verdict are kept, in a layout common to all
+    Only the time and the rejection reason are kept, in a layout common to all
     profiles: the input's columns other than ``payload``, ``profile`` (the
     profile's type), ``TS``, ``reason`` and ``payload``.  Rows on channels of no
     listed profile are dropped.  One scan serves every profile, where separate
@@ -108,14 +108,14 @@ def decode_by_channel(stamped: DataFrame, profiles: tuple[Profile, ...], payload
     keep = [c for c in stamped.columns if c != payload]
     channels = [p.channel for p in profiles]
     split = _split(stamped.where(F.col("channel").isin(channels)), keep, payload)
-    kind = verdict = ts = None
+    kind = reason = ts = None
     for p in profiles:
         this = F.col("channel") == F.lit(p.channel)
         time = _field_values(p)[p.field_names.index("TS")]
         kind = F.when(this, F.lit(p.type)) if kind is None else kind.when(this, F.lit(p.type))
-        verdict = F.when(this, _verdict(p)) if verdict is None else verdict.when(this, _verdict(p))
+        reason = F.when(this, _rejection_reason(p)) if reason is None else reason.when(this, _rejection_reason(p))
         ts = F.when(this, time) if ts is None else ts.when(this, time)
-    checked = _with_verdict(split, keep, verdict)
+    checked = _with_reason(split, keep, reason)
     return checked.select(
         *keep, kind.alias("profile"), F.when(F.col("reason").isNull(), ts).alias("TS"), "reason", "payload"
     )

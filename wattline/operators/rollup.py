@@ -73,8 +73,8 @@ def meter_spec(window_seconds: int = settings.WINDOW_SECONDS,
     ``srl`` comes from the first reading and ``TS_RECV`` and the counters from
     the last; ``delta_FwdWh`` is the counter growth inside the window and
     ``data_percent`` the rows received per expected row, uncapped.  With
-    ``compat`` the three non-real counters repeat the real-energy counter, as
-    the original application reported them.
+    ``compat`` the three non-real counters repeat the real-energy counter, the
+    layout of existing rollup tables that stored them that way.
     """
     expected = float(window_seconds) * float(sample_rate_hz)
     aggregates = (

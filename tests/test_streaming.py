@@ -89,3 +89,15 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     spark.read.parquet(table).where(F.col("batch_id") == last).drop("batch_id").write.parquet(copy)
     tables.write_slice(spark.read.parquet(copy), last, table)
     assert_same_rows(tables.read_latest(spark, table, ["sensor_id", "TS"]), want)
+
+
+def test_topic_counts_stream_appends_finished_windows(spark, scratch):
+    landed = os.path.join(scratch, "landed")
+    _land(spark, landed, [[0, 10, 70], [200], [400]])
+    stream = read_messages(spark, landed + "/*.parquet", streaming=True, max_files_per_trigger=1)
+    out = os.path.join(scratch, "counts")
+    jobs.await_all([jobs.start_topic_counts(stream, out, os.path.join(scratch, "cp"), state_partitions=2)])
+    got = sorted((r["messages"], r["window_start"].minute) for r in spark.read.parquet(out).collect())
+    # windows are appended once the 1-second watermark has passed their end
+    assert (2, 0) in got and (1, 1) in got
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"

@@ -26,7 +26,8 @@ def _rollup_stream(spark: SparkSession, data_dir: str, profile: Profile, source:
     base = run_dir(spark, job)
     envelope = inputs.envelope(spark, data_dir, source, streaming=True)
     queries = jobs.start_rollup(envelope, inputs.topics(spark, data_dir), profile,
-                                f"{base}/rollup", f"{base}/rejects", f"{base}/checkpoints")
+                                f"{base}/rollup", f"{base}/rejects", f"{base}/checkpoints",
+                                state_partitions=spark.sparkContext.defaultParallelism)
     jobs.await_all(queries)
     return tables.read_latest(spark, f"{base}/rollup", list(jobs.ROLLUP_KEYS))
 

@@ -48,6 +48,24 @@ def _decoded(envelope: DataFrame, topics: DataFrame, profile: Profile) -> DataFr
     return dec.decode(receive_stamp(routed.where(F.col("channel") == F.lit(profile.channel))), profile)
 
 
+def _start_stateful(writer, spark, state_partitions: int | None) -> StreamingQuery:
+    """Start a stateful query with ``state_partitions`` state-store partitions.
+
+    The number is fixed by the checkpoint at the first start; it is set on the
+    session only while the query starts (the query keeps its own copy of the
+    settings) and then restored.
+    """
+    if not state_partitions:
+        return writer.start()
+    key = "spark.sql.shuffle.partitions"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, str(state_partitions))
+    try:
+        return writer.start()
+    finally:
+        spark.conf.set(key, previous)
+
+
 def start_quarantine(decoded: DataFrame, profile: Profile, path: str, checkpoint: str,
                      trigger: dict | None = None) -> StreamingQuery:
     """Append a profile's rejected rows to the reject table at ``path``."""
@@ -61,11 +79,13 @@ def start_quarantine(decoded: DataFrame, profile: Profile, path: str, checkpoint
 def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile, table: str, rejects: str,
                  checkpoint: str, lateness: str = settings.LATENESS, window: str = settings.WINDOW,
                  lead_tolerance: float = settings.LEAD_TOLERANCE_SECONDS,
-                 trigger: dict | None = None) -> list[StreamingQuery]:
+                 trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Per-sensor, per-window rollup of a streaming envelope, upserted into ``table``.
 
     ``profile`` is the meter or the zone-temperature profile.  Rows with an
     unusable device time are quarantined with the decoding rejects.
+    ``state_partitions`` sizes the window state (default: the session's
+    shuffle partitions); it cannot change once the checkpoint exists.
     """
     if profile not in (METER, TEMPERATURE):
         raise ValueError(f"profile {profile.name} has no rollup")
@@ -78,7 +98,7 @@ def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile, table
     writer = (rollup.writeStream.outputMode("update")
               .option("checkpointLocation", f"{checkpoint}/rollup")
               .foreachBatch(lambda df, batch_id: tables.write_slice(df, batch_id, table)))
-    rollup_query = _trigger(writer, trigger).start()
+    rollup_query = _start_stateful(_trigger(writer, trigger), envelope.sparkSession, state_partitions)
     reject_query = start_quarantine(checked, profile, rejects, f"{checkpoint}/rejects", trigger)
     return [rollup_query, reject_query]
 
@@ -121,12 +141,13 @@ def start_raw_archive(records: DataFrame, path: str, checkpoint: str,
 
 def start_topic_counts(envelope: DataFrame, path: str, checkpoint: str,
                        lateness: str = settings.TOPIC_COUNT_LATENESS,
-                       trigger: dict | None = None) -> StreamingQuery:
+                       trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
     """Append finished per-topic, per-minute message counts to ``path``."""
     counts = topic_minute_counts(envelope, lateness=lateness)
     writer = (counts.writeStream.format("parquet").outputMode("append")
               .option("checkpointLocation", checkpoint))
-    return _trigger(writer, trigger).start(path)
+    return _start_stateful(_trigger(writer, trigger).option("path", path), envelope.sparkSession,
+                           state_partitions)
 
 
 def await_all(queries: list[StreamingQuery]) -> None:

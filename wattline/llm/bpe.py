@@ -13,6 +13,7 @@ import hashlib
 import json
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
@@ -50,7 +51,7 @@ class Codec:
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.pieces = regex.compile(SPLIT)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.memo: dict[str, tuple[int, str, bytes]] = {}
+        self.memo: dict[str, tuple[str, bytes, bytes]] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -100,29 +101,30 @@ class Codec:
                     tree[at] = key
         return [x for x in ids if x >= 0]
 
-    def piece(self, piece: str) -> tuple[int, str, bytes]:
-        """A piece's number of tokens, ids in decimal, and what the ids decode to."""
+    def piece(self, piece: str) -> tuple[str, bytes, bytes]:
+        """A piece's token ids in decimal and as 32-bit integers, and their decoding."""
         ids = self.merge(piece.encode())
-        found = len(ids), ",".join(map(str, ids)), self.decode(ids)
+        found = ",".join(map(str, ids)), np.array(ids, np.int32).tobytes(), self.decode(ids)
         if len(piece) <= MEMO_LENGTH:
             if len(self.memo) >= MEMO_PIECES:
                 self.memo.clear()
             self.memo[piece] = found
         return found
 
-    def parts(self, text: str) -> list[tuple[int, str, bytes]]:
+    def parts(self, text: str) -> list[tuple[str, bytes, bytes]]:
         """The pieces of a text in order, each as :meth:`piece` gives it."""
         known, piece = self.memo.get, self.piece
-        found: list[tuple[int, str, bytes]] = []
+        found: list[tuple[str, bytes, bytes]] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                found.append((1, str(self.special[part]), part.encode()))
+                i = self.special[part]
+                found.append((str(i), np.array([i], np.int32).tobytes(), part.encode()))
             else:
                 found += [known(p) or piece(p) for p in self.pieces.findall(part)]
         return found
 
-    def encode(self, text: str) -> list[int]:
-        return [int(i) for _, ids, _ in self.parts(text) for i in ids.split(",")]
+    def encode(self, text: str) -> np.ndarray:
+        return np.frombuffer(b"".join([p[1] for p in self.parts(text)]), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -155,22 +157,20 @@ def encoded(docs: DataFrame, tokenizer: str, ids: bool = True) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         c = codec(file.value)
         for batch in batches:
-            out: dict[str, list] = {"ids": [], "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
+            packed, ids_digest, text_digest = [], [], []
             for text in batch.column("text"):
                 parts = c.parts(text.as_py() or "")
-                joined = ",".join([p[1] for p in parts])
-                if ids:
-                    out["ids"].append([int(i) for i in joined.split(",")] if joined else [])
-                out["n_tokens"].append(sum([p[0] for p in parts]))
-                out["ids_sha256"].append(hashlib.sha256(joined.encode()).hexdigest())
+                packed.append(b"".join([p[1] for p in parts]))
+                ids_digest.append(hashlib.sha256(",".join([p[0] for p in parts]).encode()).hexdigest())
                 decoded = b"".join([p[2] for p in parts]).decode("utf-8", "replace")
-                out["decoded_sha256"].append(hashlib.sha256(decoded.encode()).hexdigest())
+                text_digest.append(hashlib.sha256(decoded.encode()).hexdigest())
+            lengths = np.array([len(p) // 4 for p in packed], np.int64)
             arrays = {"doc_id": batch.column("doc_id")}
             if ids:
-                arrays["ids"] = pa.array(out["ids"], pa.list_(pa.int32()))
-            arrays |= {"n_tokens": pa.array(out["n_tokens"], pa.int64()),
-                       "ids_sha256": pa.array(out["ids_sha256"], pa.string()),
-                       "decoded_sha256": pa.array(out["decoded_sha256"], pa.string())}
+                ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
+                arrays["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            arrays |= {"n_tokens": pa.array(lengths), "ids_sha256": pa.array(ids_digest, pa.string()),
+                       "decoded_sha256": pa.array(text_digest, pa.string())}
             yield pa.RecordBatch.from_pydict(arrays)
 
     schema = "doc_id long, " + "ids array<int>, " * ids + "n_tokens long, ids_sha256 string, decoded_sha256 string"

@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, mixing, quality_rules, secrets
-from wattline.llm.common import stored
+from wattline.llm import bpe, classifier, minhash, mixing, quality_rules, secrets
+from wattline.llm.common import fold, stored
 
 TOKENIZER = "byte_bpe_50k.json"
+GOOD = 0.3  # documents with a lower quality score are rejected
 
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -57,3 +58,23 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     sizes = stored(rows.select(F.col("row.doc_id").alias("doc_id"), "source", "size", "preference", "tie", "draw"), "mix-sizes")
     return mixing.with_copies(sizes, mixing.plan(sizes)).select(
         "doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The near-duplicate class of every document and whether it stays."""
+    return minhash.near_duplicates(table(spark, data_dir, "documents")).select("doc_id", "component_id", "kept")
+
+
+def quality_model(spark: SparkSession, docs: DataFrame, data_dir: str) -> classifier.Model:
+    """The classifier trained on the quality labels outside fold 0 of five."""
+    labels = table(spark, data_dir, "labels").filter(fold(F.col("doc_id"), 5) != 0)
+    return classifier.train(docs, labels.select("doc_id", F.col("quality").alias("label")))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A quality score for every document, with the fold kept out of training marked."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    found = classifier.scored(docs, quality_model(spark, docs, data_dir))
+    return found.select(
+        "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
+        (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))

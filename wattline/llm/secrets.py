@@ -136,17 +136,17 @@ def scan(docs: DataFrame) -> DataFrame:
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
     """The text with each secret replaced by a mark; overlapping ones share a mark."""
     grow = lambda done, s: F.when(
-        s["start"] < F.coalesce(F.element_at(done, -1)["end"], F.lit(0)),
+        s["start"] < F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)),
         F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.element_at(done, -1)["start"].alias("start"),
-            F.greatest(F.element_at(done, -1)["end"], s["end"]).alias("end"))))
+            F.try_element_at(done, F.lit(-1))["start"].alias("start"),
+            F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"))))
     ).otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
 
     def cut(merged: Column) -> Column:
         before = F.transform(merged, lambda s, i: F.substring(
             text, F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0) + 1,
             s["start"] - F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0)))
-        rest = F.substring(text, F.element_at(merged, -1)["end"] + 1, F.length(text))
+        rest = F.substring(text, F.try_element_at(merged, F.lit(-1))["end"] + 1, F.length(text))
         return F.array_join(F.concat(before, F.array(rest)), mark)
 
     none = F.array().cast("array<struct<start:int,end:int>>")

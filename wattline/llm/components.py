@@ -29,18 +29,20 @@ def components(links: DataFrame) -> DataFrame:
     """Component of every linked node: columns node and root, its smallest node.
 
     ``links`` has two columns of comparable ids.  Large and small stars alternate
-    until nothing moves, which takes a number of rounds that grows with the
+    until only stars are left, which takes a number of rounds that grows with the
     logarithm of the largest component.  Links to itself keep a node in the result
     only if it has others.
     """
     links = links.toDF("a", "b").filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
     now = stored(links.distinct(), "component-links")
-    state = None
-    while True:
-        new = now.agg(F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("h")).first()
-        if new == state or not new["n"]:
-            return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b")).distinct()
-        state = new
+    while not settled(now):
         for large in (True, False):
-            now = star(now, large).filter("a != b").distinct()
-            now = stored(now, "component-links")
+            now = stored(star(now, large).filter("a != b").distinct(), "component-links")
+    return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b")).distinct()
+
+
+def settled(links: DataFrame) -> bool:
+    """Whether every link leads straight to a root: nobody has two, no root has one."""
+    ends = links.select(F.col("a").alias("node"), F.lit(1).alias("up"), F.lit(0).alias("down")).union(
+        links.select("b", F.lit(0), F.lit(1)))
+    return ends.groupBy("node").agg(F.sum("up").alias("up"), F.max("down").alias("down")).filter("up + down > 1").isEmpty()

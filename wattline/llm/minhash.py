@@ -6,11 +6,12 @@ first.  A shingle stops as soon as its next arrival would come later than every
 register's first, so long texts need hardly more than one arrival a shingle.  Two
 texts agree in a register with their probability Jaccard similarity.
 
-Bands of registers bring candidates together, and each candidate pair is verified
-by the Jaccard similarity of its shingle sets.  Texts are linked first to a leader
-of their bands, a few leaders in turn; only bands that still hold several classes
-are compared pair by pair.  A group of thousands of copies thus costs a few
-comparisons a text instead of all its pairs.
+Bands of registers bring candidates together.  Sketches of four bits a register set
+aside those that are clearly different, and the Jaccard similarity of the shingle
+sets verifies the others.  Texts are linked first to the nearest leader of their
+bands, in rounds with other leaders as long as that finds links; only texts that are
+still outside their band's main class are compared with each member.  A group of
+thousands of copies thus costs a few comparisons a text instead of all its pairs.
 """
 
 from __future__ import annotations
@@ -29,7 +30,10 @@ SHINGLE = 5
 SIMILAR = 0.8
 # Texts of similarity 0.8 share one of 28 bands of 5 registers with probability 0.99998.
 BANDS, ROWS = 28, 5
-LEADER_ROUNDS = 3
+# Sketches of texts of similarity 0.8 differ in 56 of 560 bits on average; one pair
+# in more than a million differs in over 140, as pairs of similarity 0.5 do.
+SKETCH_LONGS = -(-BANDS * ROWS // 16)
+SKETCH_APART = 140
 CHUNK = 2_000  # texts signed at a time
 
 
@@ -87,21 +91,38 @@ def band_keys(signs: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def sketches(signs: np.ndarray) -> np.ndarray:
+    """Four bits of every register, packed into 64-bit integers."""
+    bits = np.zeros((len(signs), SKETCH_LONGS * 16), np.uint64)
+    bits[:, :signs.shape[1]] = mixed(signs + np.uint64(1)) & np.uint64(15)
+    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
+    return np.bitwise_or.reduce(bits.reshape(len(signs), -1, 16) << places, axis=2).view(np.int64)
+
+
+def apart(a: str, b: str) -> Column:
+    """Number of bits in which two sketches differ."""
+    terms = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_LONGS)]
+    return sum(terms[1:], terms[0])
+
+
 def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``shingles`` by the text's band keys, none for an empty text."""
+    """Replace the column ``shingles`` by band keys and sketch, null for an empty text."""
     for batch in batches:
         for start in range(0, batch.num_rows, CHUNK):
             part = batch.slice(start, CHUNK)
             column = part.column("shingles")
             flat, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
             filled = np.flatnonzero(np.diff(ends))
-            keys = [None] * part.num_rows
+            keys, drawn = [None] * part.num_rows, [None] * part.num_rows
             if len(filled):
                 sets = [flat[ends[i]:ends[i + 1]] for i in filled]
-                for i, k in zip(filled, band_keys(signatures(sets, BANDS * ROWS)), strict=True):
-                    keys[i] = k
+                signs = signatures(sets, BANDS * ROWS)
+                for i, k, s in zip(filled, band_keys(signs), sketches(signs), strict=True):
+                    keys[i], drawn[i] = k, s
+            longs = pa.list_(pa.int64())
             yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("node"), pa.array(keys, pa.list_(pa.int64()))], ["doc_id", "node", "bands"])
+                [part.column("doc_id"), part.column("node"), pa.array(keys, longs), pa.array(drawn, longs)],
+                ["doc_id", "node", "bands", "sketch"])
 
 
 def node(text: Column) -> Column:
@@ -123,21 +144,38 @@ def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     return both.filter(let(sets, close)).select("a", "b")
 
 
-def classes(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of shared bands with their class under the links found so far."""
+def undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
+    """Members of bands that hold several classes under the links found so far."""
     roots = stored(components(links), "near-classes")
-    return shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+    members = stored(members, "near-members")
+    bands = members.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
+    return members.join(stored(bands.filter("lo != hi").select("band"), "near-bands"), "band", "left_semi")
 
 
-def undecided(members: DataFrame, turn: int) -> DataFrame:
-    """Members of bands with several classes, with a leader: ``lead`` and its class.
+def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
+    """For each text the nearest leader outside its class: pairs (a, b).
 
-    The leader is the member that a hash, salted by the turn, puts first.
+    A band's leader is the member that a hash, salted by the turn, puts first.
+    Texts whose leaders are all clearly different have no pair.
     """
-    first = F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), F.col("node").alias("lead"), F.col("root").alias("lead_root"))
-    bands = members.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"), F.min(first).alias("first"))
-    bands = stored(bands.filter("lo != hi").select("band", "first.*"), "near-bands")
-    return members.join(bands, "band")
+    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root", "sketch")).alias("lead")
+    leaders = stored(members.groupBy("band").agg(first), "near-leaders")
+    far = leaders.select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root"), F.col("lead.sketch").alias("lead_sketch"))
+    met = members.join(far, "band").filter("root != lead_root").withColumn("apart", apart("sketch", "lead_sketch"))
+    return met.filter(F.col("apart") <= SKETCH_APART).groupBy(F.col("node").alias("a")).agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+
+
+def remaining_pairs(members: DataFrame) -> DataFrame:
+    """Pairs (a, b) of a text outside its band's main class and any other member of
+    another class, unless their sketches are clearly different."""
+    main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
+    outside = members.join(stored(main, "near-main"), "band").filter("root != main")
+    a = outside.select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("sketch_a"))
+    b = members.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
+    close = (F.col("root_a") != F.col("root_b")) & (apart("sketch_a", "sketch_b") <= SKETCH_APART)
+    pairs = a.withColumnRenamed("band", "band_a").join(b, (F.col("band_a") == F.col("band")) & close)
+    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -152,30 +190,27 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     keyed = docs.select("doc_id", "text", node(F.col("text")).alias("node"))
     signed = stored(
         keyed.select(F.col("doc_id").cast("long"), "node", shingles(F.col("text")).alias("shingles"))
-        .mapInArrow(banded, "doc_id long, node long, bands array<long>"), "near-signed")
+        .mapInArrow(banded, "doc_id long, node long, bands array<long>, sketch array<long>"), "near-signed")
     members = signed.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
     ends = stored(ends.filter("lo != hi").select("band"), "near-ends")
     shared = stored(members.join(ends, "band").distinct(), "near-shared")
-
+    nodes = stored(shared.select("node").distinct(), "near-nodes")
     needed = stored(
-        signed.join(stored(shared.select("node").distinct(), "near-nodes"), "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed")
+        signed.join(nodes, "node", "left_semi")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "near-needed")
     texts = stored(
         keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")), "left_semi")
         .dropDuplicates(["node"]).select("node", "text"), "near-texts")
 
-    links = docs.sparkSession.createDataFrame([], "a long, b long")
-    for turn in range(LEADER_ROUNDS):
-        apart = undecided(classes(shared, links), turn).filter("root != lead_root")
-        chosen = apart.groupBy(F.col("node").alias("a")).agg(F.min_by("lead", "order").alias("b"))
-        links = stored(links.union(verified(chosen, texts, similar)), "near-links")
-    left = stored(undecided(classes(shared, links), LEADER_ROUNDS), "near-left")
-    others = left.filter("root != lead_root").select("band", F.col("node").alias("a"), F.col("root").alias("root_a"))
-    everyone = left.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"))
-    pairs = (others.join(everyone, "band").filter("root_a != root_b")
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(links.union(verified(pairs, texts, similar)), "near-links")
+    shared = stored(shared.join(needed.select("node", "sketch"), "node"), "near-sketched")
+    links = stored(docs.sparkSession.createDataFrame([], "a long, b long"), "near-links")
+    members, turn, new = undecided(shared, links), 0, None
+    while new is None or not new.isEmpty():
+        new = stored(verified(nearest_leaders(members, turn), texts, similar), "near-links")
+        links, turn = links.union(new), turn + 1
+        members = undecided(shared, links)
+    links = links.union(stored(verified(remaining_pairs(members), texts, similar), "near-links"))
 
     rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))

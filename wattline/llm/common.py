@@ -41,3 +41,9 @@ def fold(doc_id: Column, folds: int) -> Column:
 def let(value: Column, body) -> Column:
     """``body(value)`` with ``value`` computed once, however often the body uses it."""
     return F.transform(F.array(value), body)[0]
+
+
+def listed(spans: Column, kinds: tuple[str, ...]) -> Column:
+    """Spans (start, rank, end) as text: ``kind:start:end``, comma-joined."""
+    names = F.array(*[F.lit(k) for k in kinds])
+    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")

@@ -6,17 +6,17 @@ first.  A shingle stops as soon as its next arrival would come later than every
 register's first, so long texts need hardly more than one arrival a shingle.  Two
 texts agree in a register with their probability Jaccard similarity.
 
-Bands of registers bring candidates together.  Sketches of four bits a register set
-aside those that are clearly different, and the Jaccard similarity of the shingle
-sets verifies the others.  Texts are linked first to the nearest leader of their
-bands, in rounds with other leaders as long as that finds links; only texts that are
-still outside their band's main class are compared with each member.  A group of
-thousands of copies thus costs a few comparisons a text instead of all its pairs.
+Bands of registers bring candidates together, and the Jaccard similarity of the
+shingle sets verifies them.  Texts are linked first to the leader with which they
+share most bands, in rounds with other leaders while that links many.  Only texts
+still outside their band's main class are then compared with each member, by long
+sketches first.  A group of thousands of copies thus costs a few comparisons a text
+instead of all its pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -30,10 +30,10 @@ SHINGLE = 5
 SIMILAR = 0.8
 # Texts of similarity 0.8 share one of 28 bands of 5 registers with probability 0.99998.
 BANDS, ROWS = 28, 5
-# Sketches of texts of similarity 0.8 differ in 56 of 560 bits on average; one pair
-# in more than a million differs in over 140, as pairs of similarity 0.5 do.
-SKETCH_LONGS = -(-BANDS * ROWS // 16)
-SKETCH_APART = 140
+WORTHWHILE = 0.01  # share of texts that a round must link for another one
+# Two sketches of texts of similarity 0.8 differ in 205 of 2,048 bits on average, and
+# in more than 270 for one pair in a million; at similarity 0.7 they differ in 307.
+SKETCH_BITS, SKETCH_APART = 2048, 270
 CHUNK = 2_000  # texts signed at a time
 
 
@@ -92,37 +92,29 @@ def band_keys(signs: np.ndarray) -> np.ndarray:
 
 
 def sketches(signs: np.ndarray) -> np.ndarray:
-    """Four bits of every register, packed into 64-bit integers."""
-    bits = np.zeros((len(signs), SKETCH_LONGS * 16), np.uint64)
-    bits[:, :signs.shape[1]] = mixed(signs + np.uint64(1)) & np.uint64(15)
-    places = np.arange(16, dtype=np.uint64) * np.uint64(4)
-    return np.bitwise_or.reduce(bits.reshape(len(signs), -1, 16) << places, axis=2).view(np.int64)
-
-
-def apart(a: str, b: str) -> Column:
-    """Number of bits in which two sketches differ."""
-    terms = [F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_LONGS)]
-    return sum(terms[1:], terms[0])
-
-
-def banded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Replace the column ``shingles`` by band keys and sketch, null for an empty text."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, CHUNK):
-            part = batch.slice(start, CHUNK)
-            column = part.column("shingles")
-            flat, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
-            filled = np.flatnonzero(np.diff(ends))
-            keys, drawn = [None] * part.num_rows, [None] * part.num_rows
-            if len(filled):
-                sets = [flat[ends[i]:ends[i + 1]] for i in filled]
-                signs = signatures(sets, BANDS * ROWS)
-                for i, k, s in zip(filled, band_keys(signs), sketches(signs), strict=True):
-                    keys[i], drawn[i] = k, s
-            longs = pa.list_(pa.int64())
-            yield pa.RecordBatch.from_arrays(
-                [part.column("doc_id"), part.column("node"), pa.array(keys, longs), pa.array(drawn, longs)],
-                ["doc_id", "node", "bands", "sketch"])
+    """One bit of every register, packed into 64-bit integers."""
+    return np.packbits((mixed(signs) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+
+
+def summarised(registers: int, summary: Callable) -> Callable:
+    """A mapInArrow function that turns the column ``shingles`` into ``summary`` of
+    the texts' signatures, or null for a text without any."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, CHUNK):
+                part = batch.slice(start, CHUNK)
+                column = part.column("shingles")
+                flat, ends = column.flatten().to_numpy(), column.offsets.to_numpy() - column.offsets[0].as_py()
+                filled = np.flatnonzero(np.diff(ends))
+                out = [None] * part.num_rows
+                if len(filled):
+                    signs = signatures([flat[ends[i]:ends[i + 1]] for i in filled], registers)
+                    for i, x in zip(filled, summary(signs), strict=True):
+                        out[i] = x
+                rest = [n for n in part.schema.names if n != "shingles"]
+                yield pa.RecordBatch.from_arrays([*map(part.column, rest), pa.array(out, pa.list_(pa.int64()))], [*rest, "summary"])
+
+    return run
 
 
 def node(text: Column) -> Column:
@@ -154,28 +146,33 @@ def undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
 
 
 def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
-    """For each text the nearest leader outside its class: pairs (a, b).
+    """For each text the leader outside its class that it shares most bands with.
 
     A band's leader is the member that a hash, salted by the turn, puts first.
-    Texts whose leaders are all clearly different have no pair.
     """
-    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root", "sketch")).alias("lead")
-    leaders = stored(members.groupBy("band").agg(first), "near-leaders")
-    far = leaders.select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root"), F.col("lead.sketch").alias("lead_sketch"))
-    met = members.join(far, "band").filter("root != lead_root").withColumn("apart", apart("sketch", "lead_sketch"))
-    return met.filter(F.col("apart") <= SKETCH_APART).groupBy(F.col("node").alias("a")).agg(F.min_by("b", F.struct("apart", "b")).alias("b"))
+    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")).alias("lead")
+    leaders = stored(members.groupBy("band").agg(first).select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root")), "near-leaders")
+    met = members.join(leaders, "band").filter("root != lead_root").groupBy(F.col("node").alias("a"), "b").count()
+    return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def remaining_pairs(members: DataFrame) -> DataFrame:
+def remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of a text outside its band's main class and any other member of
-    another class, unless their sketches are clearly different."""
+    another class, unless their sketches are clearly different.
+
+    A pair is made in the first of its common bands only.
+    """
+    sets = texts.join(stored(members.select("node").distinct(), "near-nodes"), "node", "left_semi").select(
+        "node", "bands", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
+    drawn = stored(sets.mapInArrow(summarised(SKETCH_BITS, sketches), "node long, bands array<long>, summary array<long>"), "near-sketches")
+    members = stored(members.join(drawn, "node"), "near-members")
     main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    outside = members.join(stored(main, "near-main"), "band").filter("root != main")
-    a = outside.select("band", F.col("node").alias("a"), F.col("root").alias("root_a"), F.col("sketch").alias("sketch_a"))
-    b = members.select("band", F.col("node").alias("b"), F.col("root").alias("root_b"), F.col("sketch").alias("sketch_b"))
-    close = (F.col("root_a") != F.col("root_b")) & (apart("sketch_a", "sketch_b") <= SKETCH_APART)
-    pairs = a.withColumnRenamed("band", "band_a").join(b, (F.col("band_a") == F.col("band")) & close)
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+    outside = members.join(stored(main, "near-main"), "band").filter("root != main").drop("main")
+    a, b = outside.alias("a"), members.alias("b")
+    bits = [F.bit_count(F.get("a.summary", F.lit(i)).bitwiseXOR(F.get("b.summary", F.lit(i)))) for i in range(SKETCH_BITS // 64)]
+    close = F.when(sum(bits[1:], bits[0]) <= SKETCH_APART, F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band"))
+    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & close)
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -190,7 +187,8 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     keyed = docs.select("doc_id", "text", node(F.col("text")).alias("node"))
     signed = stored(
         keyed.select(F.col("doc_id").cast("long"), "node", shingles(F.col("text")).alias("shingles"))
-        .mapInArrow(banded, "doc_id long, node long, bands array<long>, sketch array<long>"), "near-signed")
+        .mapInArrow(summarised(BANDS * ROWS, band_keys), "doc_id long, node long, summary array<long>")
+        .withColumnRenamed("summary", "bands"), "near-signed")
     members = signed.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
     ends = stored(ends.filter("lo != hi").select("band"), "near-ends")
@@ -198,19 +196,20 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     nodes = stored(shared.select("node").distinct(), "near-nodes")
     needed = stored(
         signed.join(nodes, "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("sketch").alias("sketch")), "near-needed")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "near-needed")
     texts = stored(
-        keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")), "left_semi")
-        .dropDuplicates(["node"]).select("node", "text"), "near-texts")
+        keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
+        .select("k.node", "text", "bands").dropDuplicates(["node"]), "near-texts")
 
-    shared = stored(shared.join(needed.select("node", "sketch"), "node"), "near-sketched")
     links = stored(docs.sparkSession.createDataFrame([], "a long, b long"), "near-links")
-    members, turn, new = undecided(shared, links), 0, None
-    while new is None or not new.isEmpty():
-        new = stored(verified(nearest_leaders(members, turn), texts, similar), "near-links")
+    members, turn, again = undecided(shared, links), 0, True
+    while again:
+        tried = stored(nearest_leaders(members, turn), "near-tried")
+        new = stored(verified(tried, texts, similar), "near-links")
+        again = new.count() > WORTHWHILE * tried.count()
         links, turn = links.union(new), turn + 1
         members = undecided(shared, links)
-    links = links.union(stored(verified(remaining_pairs(members), texts, similar), "near-links"))
+    links = links.union(stored(verified(remaining_pairs(members, texts), texts, similar), "near-links"))
 
     rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))

@@ -11,8 +11,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, classifier, minhash, mixing, quality_rules, secrets
-from wattline.llm.common import fold, stored
+from wattline.llm import bpe, classifier, embeddings, licenses, lm, minhash, mixing, pii, quality_rules, secrets
+from wattline.llm.common import fold, listed, stored
 
 TOKENIZER = "byte_bpe_50k.json"
 GOOD = 0.3  # documents with a lower quality score are rejected
@@ -38,7 +38,7 @@ def secret_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     known = F.filter(s, lambda x: x["rank"] < 3)
     return found.select(
         "doc_id", count(s, 0).alias("n_assign"), count(s, 1).alias("n_access"), count(s, 2).alias("n_hex"),
-        F.sha2(secrets.listed(known), 256).alias("base_sha256"), secrets.listed(s).alias("spans"))
+        F.sha2(listed(known, secrets.KINDS), 256).alias("base_sha256"), listed(s, secrets.KINDS).alias("spans"))
 
 
 def line_cleaning(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,3 +78,32 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return found.select(
         "doc_id", (fold(F.col("doc_id"), 5) == 0).alias("held_out"), F.col("quality_score").alias("score"),
         (F.col("quality_score") >= GOOD).cast("int").alias("predicted"))
+
+
+def near_duplicate_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Links, component and verdict of every embedding."""
+    return embeddings.near_duplicate_vectors(table(spark, data_dir, "embeddings"))
+
+
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unigram and model log probability of every text, learnt outside fold 0 of ten."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = fold(F.col("doc_id"), 10) == 0
+    found = lm.score(docs, docs.filter(~held_out))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Personal data of every document: counts per checked kind, a digest, all spans."""
+    docs = table(spark, data_dir, "documents").select("doc_id", "text")
+    s = F.col("spans")
+    return pii.scan(docs, pii.train(docs)).select(
+        "doc_id", *[count(s, k).alias(f"n_{name}") for k, name in enumerate(pii.KINDS[:4])],
+        F.sha2(listed(F.filter(s, lambda x: x["rank"] < 4), pii.KINDS), 256).alias("base_sha256"), listed(s, pii.KINDS).alias("spans"))
+
+
+def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Licence notices of every document and the families they belong to."""
+    return licenses.scan(table(spark, data_dir, "documents")).select(
+        "doc_id", F.size("notices").cast("long").alias("n_notices"),
+        F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices")

@@ -118,12 +118,6 @@ def secret_spans(text: Column) -> Column:
     ))
 
 
-def listed(spans: Column) -> Column:
-    """Spans as text: ``kind:start:end``, comma-joined."""
-    names = F.array(*[F.lit(k) for k in KINDS])
-    return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", names[s["rank"]], s["start"], s["end"])), ",")
-
-
 def scan(docs: DataFrame) -> DataFrame:
     """Secrets of every document: doc_id and ``secrets`` as :func:`secret_spans`.
 

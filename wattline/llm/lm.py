@@ -24,11 +24,12 @@ from pyspark.sql import functions as F
 
 from wattline.llm.common import stored
 
-FREQUENT = 200_000  # words whose counts are broadcast, at most
+FREQUENT = 100_000  # words whose counts are broadcast, at most
 CLASSES, MEMBERS = 16, 16  # classes of frequent words, and words in each
 ROWS = 4096  # hashed feature rows of either weight table
 STEP, STEP_TOKENS = 0.3, 16_384
-CHUNK = 65_536  # tokens scored at a time
+CHUNK = 32_768  # tokens scored at a time
+TEXTS = 2_000  # texts held as tokens at a time
 END = b""  # the token that ends every text
 
 
@@ -51,9 +52,16 @@ def tokens(text: str | None) -> list[bytes]:
     return [*(text or "").encode().lower().split(), END]
 
 
+def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches cut to a size whose tokens fit in little memory."""
+    for batch in batches:
+        for first in range(0, batch.num_rows, TEXTS):
+            yield batch.slice(first, TEXTS)
+
+
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token counts of each batch of texts."""
-    for batch in batches:
+    for batch in parts(batches):
         c: Counter[bytes] = Counter()
         for text in batch.column("text"):
             c.update(tokens(text.as_py()))
@@ -82,16 +90,15 @@ def examples(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     second = starts + 1
     two[second[second < len(ids)]] = blank
     group = np.minimum(ids // MEMBERS, CLASSES)
-    zero = np.zeros(len(ids), np.int64)
-    by_class = np.stack([zero, hashed(1, one), hashed(2, two), hashed(3, one, two)])
+    by_class = np.stack([hashed(1, one), hashed(2, two), hashed(3, one, two)])
     by_word = np.stack([hashed(4, group), hashed(5, group, one), hashed(6, group, two), hashed(7, group, one, two)])
     return group, ids % MEMBERS, by_class, by_word
 
 
 def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    z = weights[rows[0]]
+    z = weights[0] + weights[rows[0]]
     for r in rows[1:]:
-        z = z + weights[r]
+        z += weights[r]
     z -= z.max(axis=1, keepdims=True)
     return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
@@ -102,6 +109,7 @@ def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, chosen:
     slope[np.arange(len(chosen)), chosen] -= 1
     flat, width = rows.ravel(), weights.shape[1]
     total = np.stack([np.bincount(flat, np.tile(slope[:, k], len(rows)), ROWS) for k in range(width)], axis=1) / len(chosen)
+    total[0] = slope.mean(axis=0)
     squares += total**2
     weights -= (STEP * total / np.sqrt(squares + 1e-12)).astype(weights.dtype)
 
@@ -153,7 +161,7 @@ def trained(training: DataFrame, known) -> tuple[np.ndarray, np.ndarray]:
         by_class, by_word = start(known.value)
         squares = np.zeros(by_class.shape), np.zeros(by_word.shape)
         seen = 0
-        for batch in batches:
+        for batch in parts(batches):
             for _, _, ids, starts in batches_of_ids(batch, known.value, STEP_TOKENS):
                 group, place, class_rows, word_rows = examples(ids, starts)
                 descend(by_class, squares[0], class_rows, group)
@@ -192,7 +200,7 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
         v = known.value
         by_class, by_word = weights.value
         logs = np.append(np.log10(v.counts + 0.1), 0)  # rare words follow by the join
-        for batch in batches:
+        for batch in parts(batches):
             out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "unigram", "model", "others", "rare", "times")}
             for _, texts, ids, starts in batches_of_ids(batch, v, CHUNK):
                 value = np.zeros(len(ids))

@@ -20,7 +20,7 @@ def test_counter_resets_match_brute_force(spark):
     got = sorted(tuple(r) for r in qa.counter_resets(df, bucket_seconds=600).collect())
     want = []
     for sensor in ("a", "b"):
-        seq = sorted((r for r in rows if r[0] == sensor and r[3] == r[3]), key=lambda r: (r[1], r[2]))
+        seq = sorted((r for r in rows if r[0] == sensor and r[3] == r[3]), key=lambda r: (r[1], r[2], r[3]))
         for prev, cur in zip(seq, seq[1:]):
             if cur[3] < prev[3]:
                 want.append((sensor, cur[1], cur[2], prev[3], cur[3]))
@@ -32,3 +32,30 @@ def test_missing_minutes_match_brute_force(spark):
     df = spark.createDataFrame(keys, "sensor_id string, TS double")
     got = sorted(tuple(r) for r in qa.missing_minutes(df).collect())
     assert got == [("a", 120.0), ("a", 180.0), ("a", 240.0), ("a", 420.0), ("a", 480.0)]
+
+
+def test_counter_resets_use_one_order_for_ties_at_a_bucket_edge(spark):
+    rows = [("a", 59.0, 60.0, 10.0), ("a", 59.0, 60.0, 5.0), ("a", 61.0, 62.0, 7.0)]
+    df = spark.createDataFrame(rows, "sensor_id string, TS double, TS_RECV double, FwdWh double")
+    assert [(r.prev_FwdWh, r.FwdWh) for r in qa.counter_resets(df).collect()] == [(10.0, 7.0)]
+
+
+def test_missing_minutes_of_a_clock_set_back_to_1970(spark):
+    df = spark.createDataFrame([("a", 0.0), ("a", 60.0 * 2_500_000)], "sensor_id string, TS double")
+    found = qa.missing_minutes(df)
+    assert found.distinct().count() == found.count() == 2_499_999
+
+
+def test_energy_between_windows(spark):
+    rows = [("a", 10.0, 100.0), ("a", 50.0, 130.0), ("a", 70.0, 135.0), ("a", 300.0, 20.0), ("b", 5.0, 1.0)]
+    df = spark.createDataFrame(rows, "sensor_id string, TS double, FwdWh double").selectExpr(
+        "*", "TS as TS_RECV", "timestamp_micros(cast(TS * 1e6 as bigint)) as eventTime")
+    assert sorted(tuple(r) for r in qa.energy_between_windows(df).collect()) == [
+        ("a", 0.0, 60.0, 5.0), ("a", 60.0, 300.0, -115.0)]
+
+
+def test_duplicates_compare_whole_payloads(spark):
+    rows = [("t", "x", 1), ("t", "x", 1), ("t", "y", 1), ("t", None, 2), ("t", None, 2), ("t", "x", 3)]
+    df = spark.createDataFrame(rows, "topic string, value string, s long").selectExpr("topic", "value", "timestamp_seconds(s) as timestamp")
+    got = {(r.value, r.copies) for r in qa.duplicate_messages(df).collect()}
+    assert got == {("x", 2), (None, 2)}

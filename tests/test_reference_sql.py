@@ -13,7 +13,9 @@ CASES = {
     "message_scan": (batch.message_scan, ref.MESSAGE_SCAN),
     "route_messages": (batch.route_messages, ref.ROUTE_MESSAGES),
     "receive_stamp": (batch.receive_stamp, ref.RECEIVE_STAMP),
-    "topic_minute_counts": (batch.topic_minute_counts, ref.TOPIC_MINUTE_COUNTS),
+    "topic_minute_counts": (streams.topic_minute_counts, ref.TOPIC_MINUTE_COUNTS),
+    "temperature_missing_minutes": (batch.temperature_missing_minutes, ref.TEMPERATURE_MISSING_MINUTES),
+    "energy_between_windows": (batch.energy_between_windows, ref.ENERGY_BETWEEN_WINDOWS),
     "unrouted_topics": (batch.unrouted_topics, ref.UNROUTED_TOPICS),
     "sensor_last_seen": (batch.sensor_last_seen, ref.SENSOR_LAST_SEEN),
     "duplicate_messages": (batch.duplicate_messages, ref.DUPLICATE_MESSAGES),

@@ -20,8 +20,25 @@ def test_slices_keep_latest_row_per_key(spark, scratch):
     tables.write_slice(spark.createDataFrame([("a", 0.0, 5.0)], SCHEMA), 1, path)  # replayed batch
     got = sorted(tuple(r) for r in tables.read_latest(spark, path, ["sensor_id", "TS"]).collect())
     assert got == [("a", 0.0, 5.0), ("b", 0.0, 2.0)]
-    assert tables.next_batch_id(spark, path) == 2
-    assert tables.next_batch_id(spark, os.path.join(scratch, "absent")) == 0
+    assert tables.next_batch_id(spark, os.path.join(scratch, "absent")) == tables.BATCH_RUNS
+
+
+def test_backfilled_rows_survive_later_stream_batches(spark, scratch):
+    path = os.path.join(scratch, "t")
+    row = lambda w: spark.createDataFrame([("a", 0.0, w)], SCHEMA)
+    tables.write_slice(row(1.0), 0, path)
+    assert tables.upsert_batch(row(3.0), path) == tables.BATCH_RUNS
+    tables.write_slice(row(1.0), 1, path)  # the restarted stream's next batch
+    assert [r.W for r in tables.read_latest(spark, path, ["sensor_id", "TS"]).collect()] == [3.0]
+    assert tables.upsert_batch(row(4.0), path) == tables.BATCH_RUNS + 1
+    assert [r.W for r in tables.read_latest(spark, path, ["sensor_id", "TS"]).collect()] == [4.0]
+
+
+def test_a_table_without_slices_is_empty(spark, scratch):
+    path, none = os.path.join(scratch, "t"), spark.createDataFrame([], SCHEMA)
+    tables.write_slice(none, 0, path)
+    assert tables.read_slices(spark, path, none.schema).collect() == []
+    assert tables.read_latest(spark, path, ["sensor_id", "TS"], none.schema).collect() == []
 
 
 def test_jdbc_merge_replaces_by_key(spark):

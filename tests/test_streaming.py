@@ -3,6 +3,7 @@ batch across a restart."""
 
 import datetime
 import os
+import uuid
 import time
 
 from pyspark.sql import functions as F
@@ -101,3 +102,29 @@ def test_topic_counts_stream_appends_finished_windows(spark, scratch):
     # windows are appended once the 1-second watermark has passed their end
     assert (2, 0) in got and (1, 1) in got
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_alert_stream_survives_quiet_batches_and_sends(spark, scratch):
+    landed, sent = os.path.join(scratch, "landed"), os.path.join(scratch, "sent")
+    os.makedirs(sent)
+    topics = spark.createDataFrame([("data/a/dht/1", "cl-1", 7)], "topic string, sensor_id string, channel int")
+
+    def land(name, *temperatures):
+        rows = [("data/a/dht/1", f"{T0},3,{t},40,3.6") for t in temperatures]
+        df = spark.createDataFrame(rows, "topic string, value string").withColumn("timestamp", F.timestamp_seconds(F.lit(T0)))
+        df.coalesce(1).write.parquet(f"{landed}/{name}")
+
+    def run():
+        stream = read_messages(spark, landed + "/*/*.parquet", streaming=True)
+        tables_at = [f"{scratch}/{n}" for n in ("alerts", "rejects", "deliveries", "cp")]
+        sender = lambda url: open(os.path.join(sent, uuid.uuid4().hex), "w").close()
+        jobs.await_all(jobs.start_alerts(stream, topics, *tables_at, "http://alerts.invalid/", sender))
+
+    land("quiet", 20, 21)
+    run()
+    assert os.listdir(sent) == []
+    land("fire", 50, 22)
+    run()
+    land("fault", 90)
+    run()
+    assert tables.read_slices(spark, f"{scratch}/alerts").count() == len(os.listdir(sent)) == 2

@@ -146,6 +146,10 @@ def strict(decoded: DataFrame) -> DataFrame:
     return checked.drop("reason", "payload", "raw")
 
 
+# Timestamps count microseconds in 64 bits.
+LAST_SECOND = 9.2e12
+
+
 def bad_time(
     ts: Column | None = None,
     ts_recv: Column | None = None,
@@ -153,14 +157,14 @@ def bad_time(
 ) -> Column:
     """True when a device time cannot place a reading in a window.
 
-    Null, NaN or infinite times, and times more than ``lead_tolerance`` seconds
+    Null, NaN, infinite or unrepresentable times, and times more than ``lead_tolerance`` seconds
     ahead of the receive time (a fast clock that would drag the watermark of
     the whole fleet forward), are unusable.  ``lead_tolerance=None`` checks
-    only that the time is a finite number.
+    only that the time is a finite number that a timestamp can hold.
     """
     ts = F.col("TS") if ts is None else ts
     ts_recv = F.col("TS_RECV") if ts_recv is None else ts_recv
-    unusable = ts.isNull() | F.isnan(ts) | (F.abs(ts) == F.lit(float("inf")))
+    unusable = ts.isNull() | F.isnan(ts) | (F.abs(ts) > F.lit(LAST_SECOND))
     if lead_tolerance is None:
         return unusable
     return unusable | ((ts - ts_recv) > F.lit(lead_tolerance))

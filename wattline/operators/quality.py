@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from wattline import settings
-from wattline.operators.routing import fits_broadcast
+from wattline.operators.rollup import window_seconds_expr
 
 
 def topic_minute_counts(messages: DataFrame, window: str = settings.WINDOW,
@@ -41,10 +41,7 @@ def _per_topic(messages: DataFrame) -> DataFrame:
 
 def unrouted_topics(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """Message topics that no current registry topic equals, with counts and range."""
-    current = topics.select("topic").distinct()
-    if fits_broadcast(current, settings.BROADCAST_TOPICS_MAX_ROWS):
-        current = F.broadcast(current)
-    return _per_topic(messages).join(current, "topic", "left_anti")
+    return _per_topic(messages).join(topics.select("topic"), "topic", "left_anti")
 
 
 def sensor_last_seen(messages: DataFrame, topics: DataFrame) -> DataFrame:
@@ -59,8 +56,15 @@ def sensor_last_seen(messages: DataFrame, topics: DataFrame) -> DataFrame:
 
 
 def duplicate_messages(messages: DataFrame) -> DataFrame:
-    """Groups of messages equal in topic, value and receive time, with their size."""
-    grouped = messages.groupBy("topic", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    """Groups of messages equal in topic, value and receive time, with their size.
+
+    Payloads are counted by hash first; only the texts of hashes that repeat are
+    shuffled and compared.
+    """
+    keyed = messages.withColumn("value_hash", F.xxhash64("value"))
+    keys = ["topic", "timestamp", "value_hash"]
+    repeated = keyed.groupBy(*keys).count().where("count > 1").select(*keys)
+    grouped = keyed.join(repeated, keys, "left_semi").groupBy("topic", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") >= 2)
 
 
@@ -88,10 +92,10 @@ def reject_reason_counts(quarantine: DataFrame) -> DataFrame:
     )
 
 
-def counter_resets(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame:
+def counter_resets(readings: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     """Readings whose real-energy counter is below the sensor's previous reading.
 
-    Readings are ordered per sensor by ``(TS, TS_RECV)``.  The ordering is
+    Readings are ordered per sensor by ``(TS, TS_RECV, FwdWh)``.  The ordering is
     computed inside time buckets of ``bucket_seconds``; the first reading of a
     bucket is compared with the last reading of the sensor's previous non-empty
     bucket, found from one summary row per bucket.
@@ -101,7 +105,7 @@ def counter_resets(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame
     ).select("sensor_id", "TS", "TS_RECV", "FwdWh",
              F.floor(F.col("TS") / F.lit(float(bucket_seconds))).alias("bucket"))
 
-    in_bucket = Window.partitionBy("sensor_id", "bucket").orderBy("TS", "TS_RECV")
+    in_bucket = Window.partitionBy("sensor_id", "bucket").orderBy("TS", "TS_RECV", "FwdWh")
     ordered = valid.withColumn("prev_FwdWh", F.lag("FwdWh").over(in_bucket))
 
     last_of_bucket = valid.groupBy("sensor_id", "bucket").agg(
@@ -121,19 +125,39 @@ def counter_resets(readings: DataFrame, bucket_seconds: int = 3600) -> DataFrame
 def missing_minutes(keys: DataFrame, window_seconds: int = settings.WINDOW_SECONDS) -> DataFrame:
     """Window starts between a sensor's first and last rollup row that have no row.
 
-    ``keys`` holds the ``(sensor_id, TS)`` keys of a rollup.  Gaps are found
-    between consecutive keys of a sensor, so the work is proportional to the
-    number of keys plus the number of missing minutes.
+    ``keys`` holds the ``(sensor_id, TS)`` keys of a rollup, each once.  Gaps are
+    found between consecutive keys of a sensor, so the work is proportional to the
+    number of keys plus the number of missing minutes.  A gap is cut into a million
+    windows, then a thousand, then one, so that a clock set back by decades makes no
+    large array.
     """
     step = float(window_seconds)
-    distinct = keys.select("sensor_id", "TS").distinct()
     following = Window.partitionBy("sensor_id").orderBy("TS")
-    gaps = distinct.select("sensor_id", "TS", F.lead("TS").over(following).alias("next_TS")).where(
+    gaps = keys.select("sensor_id", "TS", F.lead("TS").over(following).alias("next_TS")).where(
         F.col("next_TS") - F.col("TS") > F.lit(step)
     )
-    starts = F.sequence(
-        (F.col("TS") + F.lit(step)).cast("bigint"), (F.col("next_TS") - F.lit(step)).cast("bigint"),
-        F.lit(int(step)).cast("bigint"),
-    )
-    exploded = gaps.select("sensor_id", F.explode(starts).alias("minute"))
-    return exploded.select("sensor_id", F.col("minute").cast("double").alias("TS"))
+    first = F.col("TS") + F.lit(step)
+    parts = gaps.select("sensor_id", first.alias("TS"), F.round((F.col("next_TS") - first) / F.lit(step)).cast("bigint").alias("windows"))
+    for size in (1_000_000, 1_000, 1):
+        index = F.explode(F.sequence(F.lit(0).cast("bigint"), F.floor((F.col("windows") - 1) / size)))
+        parts = parts.select("sensor_id", "TS", "windows", index.alias("part")).select(
+            "sensor_id", (F.col("TS") + F.col("part") * F.lit(size * step)).alias("TS"),
+            F.least(F.col("windows") - F.col("part") * size, F.lit(size)).alias("windows"))
+    return parts.select("sensor_id", "TS")
+
+
+def energy_between_windows(readings: DataFrame, window: str = settings.WINDOW) -> DataFrame:
+    """Real-energy growth between a sensor's consecutive non-empty windows.
+
+    Together with the growth inside the windows this is the meter's whole
+    consumption; it is negative after a counter reset.  ``readings`` has
+    ``eventTime``.  Only one row per sensor and window is put in order.
+    """
+    reading = F.struct("TS", "TS_RECV", "FwdWh")
+    ends = readings.groupBy("sensor_id", F.window("eventTime", window).alias("w")).agg(
+        F.min(reading).alias("first"), F.max(reading).alias("last"))
+    before = Window.partitionBy("sensor_id").orderBy("start")
+    return ends.select("sensor_id", window_seconds_expr(F.col("w")).alias("start"), "first", "last").select(
+        "sensor_id", F.lag("start").over(before).alias("prev_TS"), F.col("start").alias("TS"),
+        (F.col("first.FwdWh") - F.lag("last.FwdWh").over(before)).alias("between_FwdWh"),
+    ).where(F.col("prev_TS").isNotNull())

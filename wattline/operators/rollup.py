@@ -38,10 +38,12 @@ METER_COUNTERS = ("FwdVAh", "FwdVARhC", "FwdVARhR", "FwdWh")
 
 def event_time(ts: Column | None = None) -> Column:
     """Timestamp of an epoch-second double (default column ``TS``), rounded to
-    the microsecond.  Null for null, NaN, infinite or out-of-range times.
+    the microsecond but never into the next minute.  Null for null, NaN, infinite
+    or out-of-range times.
     """
     ts = F.col("TS") if ts is None else ts
-    micros = F.rint(ts * F.lit(1_000_000.0))
+    last = (F.floor(ts / 60).cast("double") + 1) * F.lit(60_000_000.0) - 1
+    micros = F.least(F.rint(ts * F.lit(1_000_000.0)), last)
     finite = ts.isNotNull() & ~F.isnan(ts) & (F.abs(ts) != F.lit(float("inf")))
     return F.when(finite, F.timestamp_micros(micros.try_cast("bigint")))
 

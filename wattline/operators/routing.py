@@ -1,12 +1,10 @@
 """Attach messages to sensors by topic, and stamp them with the receive time.
 
 Routing is an equi-join of the message envelope ``(topic, value, timestamp)``
-with the current sensor topics.  The topic table has one row per registered
-sensor, so it is broadcast when its row count is under a checked bound; the
-message side then never shuffles, which also keeps a hot topic (one meter can
-carry a large share of all messages) from landing in a single task.  Above the
-bound the join is shuffled on topic and adaptive execution splits skewed
-partitions.
+with the current sensor topics, one row per registered sensor.  Spark broadcasts
+the topics while they are below its own size threshold, so the messages don't
+shuffle; beyond it the join is shuffled on topic and adaptive execution splits
+skewed partitions.
 """
 
 from __future__ import annotations
@@ -16,23 +14,8 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline import settings
 
-
-def fits_broadcast(df: DataFrame, max_rows: int) -> bool:
-    """True when the (batch) DataFrame has at most ``max_rows`` rows.
-
-    Counts at most ``max_rows + 1`` rows, so the check stays cheap even when the
-    answer is no.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def route_messages(
-    messages: DataFrame,
-    topics: DataFrame,
-    broadcast_max_rows: int = settings.BROADCAST_TOPICS_MAX_ROWS,
-) -> DataFrame:
+def route_messages(messages: DataFrame, topics: DataFrame) -> DataFrame:
     """One row per (message, sensor whose current topic equals the message topic).
 
     ``messages`` may be a batch or a streaming envelope; ``topics`` is the
@@ -40,8 +23,6 @@ def route_messages(
     Columns: sensor_id, channel, topic, value, timestamp.
     """
     side = topics.select("topic", "sensor_id", "channel")
-    if fits_broadcast(side, broadcast_max_rows):
-        side = F.broadcast(side)
     return messages.join(side, "topic", "inner").select("sensor_id", "channel", "topic", "value", "timestamp")
 
 
@@ -55,16 +36,9 @@ def select_sensors(routed: DataFrame, sensor_ids: Iterable[str]) -> DataFrame:
     return routed.where(F.col("sensor_id").isin(ids))
 
 
-def select_sensors_by(
-    routed: DataFrame,
-    sensors: DataFrame,
-    broadcast_max_rows: int = settings.BROADCAST_TOPICS_MAX_ROWS,
-) -> DataFrame:
+def select_sensors_by(routed: DataFrame, sensors: DataFrame) -> DataFrame:
     """As :func:`select_sensors` for a list held in a DataFrame column ``sensor_id``."""
-    ids = sensors.select("sensor_id").distinct()
-    if fits_broadcast(ids, broadcast_max_rows):
-        ids = F.broadcast(ids)
-    return routed.join(ids, "sensor_id", "left_semi")
+    return routed.join(sensors.select("sensor_id"), "sensor_id", "left_semi")
 
 
 def receive_seconds(timestamp: str = "timestamp"):

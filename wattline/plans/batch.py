@@ -63,11 +63,6 @@ def receive_stamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return inputs.stamped(inputs.routed(spark, data_dir))
 
 
-def topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw messages per topic and receive-time minute."""
-    return qa.topic_minute_counts(inputs.messages(spark, data_dir))
-
-
 def unrouted_topics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Message topics no current registry entry yields."""
     return qa.unrouted_topics(inputs.messages(spark, data_dir), inputs.topics(spark, data_dir))
@@ -126,8 +121,9 @@ def quarantine(decodes: DataFrame) -> DataFrame:
 def message_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every routed message no decoder accepts, written to a reject table and read back."""
     path = run_dir(spark, "message_quarantine") + "/rejects"
-    tables.write_slice(quarantine(_routed_decodes(spark, data_dir)), 0, path)
-    return tables.read_slices(spark, path)
+    rejects = quarantine(_routed_decodes(spark, data_dir))
+    tables.write_slice(rejects, 0, path)
+    return tables.read_slices(spark, path, rejects.schema)
 
 
 def reject_reason_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -205,7 +201,7 @@ def meter_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = meter_rollup(inputs.stored_readings(spark, data_dir, "meter_readings"))
     path = run_dir(spark, "meter_history_rollup") + "/rollup"
     tables.upsert_batch(rollup, path)
-    return tables.read_latest(spark, path, ["sensor_id", "TS"])
+    return tables.read_latest(spark, path, ["sensor_id", "TS"], rollup.schema)
 
 
 def temperature_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,7 +209,7 @@ def temperature_history_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     rollup = temperature_rollup(inputs.stored_readings(spark, data_dir, "zone_readings"))
     path = run_dir(spark, "temperature_history_rollup") + "/rollup"
     tables.upsert_batch(rollup, path)
-    return tables.read_latest(spark, path, ["sensor_id", "TS"])
+    return tables.read_latest(spark, path, ["sensor_id", "TS"], rollup.schema)
 
 
 def backfill_meter_rollup(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -230,7 +226,7 @@ def meter_rollup_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     table = run_dir(spark, "meter_rollup_backfill") + "/rollup"
     backfill_meter_rollup(spark, data_dir, table)
     written = backfill_meter_rollup(spark, data_dir, table)
-    stored = tables.read_latest(spark, table, ["sensor_id", "TS"])
+    stored = tables.read_latest(spark, table, ["sensor_id", "TS"], written.schema)
     return stored.join(written.select("sensor_id", "TS"), ["sensor_id", "TS"], "left_semi")
 
 
@@ -288,3 +284,13 @@ def kafka_decode(spark: SparkSession, data_dir: str) -> DataFrame:
 def kafka_envelope(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kafka records of topic ``data`` as the message envelope."""
     return _kafka_envelope(inputs.kafka_records(spark, data_dir))
+
+
+def energy_between_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counter growth from each meter window's last reading to the next window's first."""
+    return qa.energy_between_windows(inputs.meter_readings(spark, data_dir))
+
+
+def temperature_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per zone probe, minutes inside its reporting span without a usable reading."""
+    return qa.missing_minutes(temperature_rollup(inputs.zone_readings(spark, data_dir)).select("sensor_id", "TS"))

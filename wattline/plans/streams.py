@@ -13,8 +13,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wattline.operators.alerts import ALERT_COLUMNS
+from wattline.operators.alerts import ALERT_COLUMNS, alert_records
 from wattline.operators.profiles import METER, TEMPERATURE, Profile
+from wattline.operators.quality import topic_minute_counts as count_topics
+from wattline.operators.rollup import meter_rollup, temperature_rollup
 from wattline.plans import inputs
 from wattline.plans.batch import ALERT_BASE_URL
 from wattline.session import run_dir
@@ -29,7 +31,9 @@ def _rollup_stream(spark: SparkSession, data_dir: str, profile: Profile, source:
                                 f"{base}/rollup", f"{base}/rejects", f"{base}/checkpoints",
                                 state_partitions=spark.sparkContext.defaultParallelism)
     jobs.await_all(queries)
-    return tables.read_latest(spark, f"{base}/rollup", list(jobs.ROLLUP_KEYS))
+    rollup, readings = (meter_rollup, inputs.meter_readings) if profile is METER else (temperature_rollup, inputs.zone_readings)
+    schema = rollup(readings(spark, data_dir, source)).schema
+    return tables.read_latest(spark, f"{base}/rollup", list(jobs.ROLLUP_KEYS), schema)
 
 
 def meter_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,16 +69,20 @@ def run_alert_stream(spark: SparkSession, data_dir: str, source: str = "messages
     return base
 
 
+def _alert_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
+    base = run_alert_stream(spark, data_dir, source)
+    schema = alert_records(inputs.climate_readings(spark, data_dir, source)).schema
+    return tables.read_slices(spark, f"{base}/alerts", schema).select(*ALERT_COLUMNS)
+
+
 def climate_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Landed climate messages streamed through the alert rules; the alert table."""
-    base = run_alert_stream(spark, data_dir, "messages")
-    return tables.read_slices(spark, f"{base}/alerts").select(*ALERT_COLUMNS)
+    return _alert_table(spark, data_dir, "messages")
 
 
 def kafka_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kafka climate records streamed through the alert rules; the alert table."""
-    base = run_alert_stream(spark, data_dir, "kafka")
-    return tables.read_slices(spark, f"{base}/alerts").select(*ALERT_COLUMNS)
+    return _alert_table(spark, data_dir, "kafka")
 
 
 def kafka_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,3 +92,21 @@ def kafka_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
                                    f"{base}/archive", f"{base}/checkpoint")
     jobs.await_all([query])
     return spark.read.parquet(f"{base}/archive")
+
+
+def topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw messages per topic and receive-time minute, streamed to a table.
+
+    The stream appends the windows that its watermark has passed.  Those still open
+    when the messages end are counted in a batch run and appended to a second table;
+    the result is both.
+    """
+    base = run_dir(spark, "topic_minute_counts")
+    stream = inputs.messages(spark, data_dir, streaming=True)
+    jobs.await_all([jobs.start_topic_counts(stream, f"{base}/finished", f"{base}/checkpoint",
+                                            state_partitions=spark.sparkContext.defaultParallelism)])
+    counts = count_topics(inputs.messages(spark, data_dir), lateness=None)
+    finished = spark.read.schema(counts.schema).parquet(f"{base}/finished")
+    still_open = counts.join(finished.select("topic", "window_start"), ["topic", "window_start"], "left_anti")
+    still_open.select(*counts.columns).write.mode("append").parquet(f"{base}/open")
+    return finished.union(spark.read.schema(counts.schema).parquet(f"{base}/open"))

@@ -15,9 +15,5 @@ LEAD_TOLERANCE_SECONDS = 60.0
 # Watermark of the raw per-topic message counter (receive time).
 TOPIC_COUNT_LATENESS = "1 second"
 
-# Registries up to this many current topics are broadcast to the routing join;
-# larger ones fall back to a shuffled join.
-BROADCAST_TOPICS_MAX_ROWS = 2_000_000
-
 # Kafka topic that carries all sensor records.
 KAFKA_TOPIC = "data"

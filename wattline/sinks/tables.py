@@ -6,7 +6,9 @@ micro-batch or a batch run) lands as its own Parquet partition
 id replaces exactly that slice and leaves the table's content unchanged.
 Reading the table back keeps, per key, the row of the largest batch id that
 contains the key.  Streaming batch ids belong to one checkpoint: a stream
-started with a new checkpoint needs a new table.
+started with a new checkpoint needs a new table.  Batch runs such as backfills use
+ids from ``BATCH_RUNS`` on, so they never replace a stream's slice, and their rows
+win over the stream's, before and after a restart.
 
 An *append table* (alerts, rejects) is written the same way, slice per batch,
 and read back whole.
@@ -16,11 +18,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+BATCH_RUNS = 1 << 40  # first slice id of batch runs
 
 
 def write_slice(df: DataFrame, batch_id: int, path: str) -> None:
@@ -32,37 +36,35 @@ def write_slice(df: DataFrame, batch_id: int, path: str) -> None:
        .parquet(path))
 
 
-def next_batch_id(spark: SparkSession, path: str) -> int:
-    """One more than the largest slice id of the table (0 for a new table)."""
+def all_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+    """All rows of all slices with their slice id.
+
+    With the ``schema`` of the written rows, a table that is absent or has no slice
+    yet is empty instead of an error.
+    """
     try:
-        top = spark.read.parquet(path).agg(F.max(BATCH)).first()[0]
-    except Exception as err:  # a table that does not exist yet
-        if "PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err):
-            return 0
-        raise
-    return 0 if top is None else int(top) + 1
+        return spark.read.parquet(path)
+    except AnalysisException as err:
+        if schema is None or err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
+            raise
+        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+
+
+def next_batch_id(spark: SparkSession, path: str) -> int:
+    """The slice id for a batch run: after those of all batch runs so far."""
+    top = all_slices(spark, path, T.StructType()).agg(F.max(BATCH)).first()[0]
+    return max(BATCH_RUNS, int(top or 0) + 1)
 
 
 def read_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of all slices, without the slice id.  An absent table is empty."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if schema is not None and ("PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)):
-            return spark.createDataFrame([], schema)
-        raise
-    return df.drop(BATCH)
+    """All rows of all slices, without the slice id."""
+    return all_slices(spark, path, schema).drop(BATCH)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: T.StructType | None = None) -> DataFrame:
     """The latest row per key of an upsert table, in the written column order."""
-    try:
-        df = spark.read.parquet(path)
-    except Exception as err:
-        if schema is not None and ("PATH_NOT_FOUND" in str(err) or "UNABLE_TO_INFER_SCHEMA" in str(err)):
-            return spark.createDataFrame([], schema)
-        raise
+    df = all_slices(spark, path, schema)
     cols = [c for c in df.columns if c != BATCH]
     rest = [c for c in cols if c not in keys]
     latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH).alias("_row"))

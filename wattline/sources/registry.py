@@ -21,9 +21,10 @@ def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
     Fails when the document is not a JSON array.
     """
     doc = spark.read.text(path, wholetext=True)
-    parsed = doc.select(F.from_json("value", ENTRY_SCHEMA).alias("entries"))
+    parsed = doc.select(F.from_json("value", ENTRY_SCHEMA).alias("entries"),
+                        F.json_array_length("value").alias("length"))
     checked = parsed.select(
-        F.when(F.col("entries").isNotNull(), F.col("entries"))
+        F.when(F.col("length").isNotNull() & F.col("entries").isNotNull(), F.col("entries"))
         .otherwise(F.raise_error(F.lit("sensor registry document is not a JSON array")))
         .alias("entries")
     )

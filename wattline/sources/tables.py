@@ -17,18 +17,3 @@ def table_path(data_dir: str, name: str) -> str:
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
-
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a batch input stored in fewer splits than the session has cores.
-
-    A small table in one Parquet row group scans as one task, which would then
-    decode every payload alone.  Such an input is redistributed round-robin
-    over the default parallelism; a large table, which already scans as many
-    splits, is returned unchanged and never shuffled.
-    """
-    if df.isStreaming:
-        return df
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -106,7 +106,7 @@ def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile, table
 def _store_and_deliver(alerts_table: str, deliveries: str, sender: Callable[[str], object] | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.write_slice(batch, batch_id, alerts_table)
-        stored = batch.sparkSession.read.parquet(alerts_table).where(F.col(tables.BATCH) == F.lit(batch_id))
+        stored = tables.all_slices(batch.sparkSession, alerts_table, batch.schema).where(F.col(tables.BATCH) == F.lit(batch_id))
         tables.write_slice(deliver(stored, sender), batch_id, deliveries)
     return handle
 

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = 1 << 62  # the key of a pair that can't merge
-MEMO_PIECES = 600_000
+MEMO_PIECES = 1_000_000
 MEMO_LENGTH = 40
 
 

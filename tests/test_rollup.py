@@ -1,6 +1,9 @@
 """Window rollups: hand-computed meter and temperature cases."""
 
-from wattline.operators.rollup import meter_rollup, temperature_rollup, with_event_time
+from pyspark.sql import functions as F
+
+from wattline.operators.decode import bad_time
+from wattline.operators.rollup import event_time, meter_rollup, temperature_rollup, with_event_time
 from wattline.operators.profiles import METER
 
 T0 = 1704067200.0
@@ -53,3 +56,11 @@ def test_temperature_rollup_hand_case(spark):
                                      "room string, temperature double")
     (r,) = temperature_rollup(with_event_time(df)).collect()
     assert (r["TS"] - T0, r["TS_RECV"] - T0, r["Zone"], r["Lane"], r["room"], r["temperature"]) == (0, 31, 2, 1, "lab", 21.5)
+
+
+def test_times_at_the_edges_of_minutes_and_timestamps(spark):
+    below = 59.9999999  # rounds up to the next minute at microsecond precision
+    df = spark.createDataFrame([(below, below), (60.0, 60.0), (-1e13, 0.0)], "TS double, TS_RECV double")
+    got = df.selectExpr("TS", "TS_RECV").withColumn("bad", bad_time()).withColumn("at", F.unix_micros(event_time())).collect()
+    assert [r.bad for r in got] == [False, False, True]
+    assert [r["at"] for r in got[:2]] == [59_999_999, 60_000_000]

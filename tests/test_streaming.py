@@ -3,8 +3,8 @@ batch across a restart."""
 
 import datetime
 import os
-import uuid
 import time
+import uuid
 
 from pyspark.sql import functions as F
 

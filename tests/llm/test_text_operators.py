@@ -92,6 +92,14 @@ def test_line_cleaning_counts_and_verdicts(spark):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(w), sum(map(len, w)), len(again))
 
 
+def test_very_long_lines_and_candidates(spark):
+    rng = random.Random(7)
+    joined = "-".join(rng.choice(WORDS) for _ in range(20_000))
+    texts = ["## " + prose(rng, 20_000) + ".", "## a && b ** " + prose(rng, 20_000) + ".", joined + "-2024"]
+    assert [r.kept_chars for r in quality_rules.clean(documents(spark, texts)).orderBy("doc_id").collect()] == [1, 0, 1]
+    assert {r.doc_id: r.secrets for r in secrets.scan(documents(spark, texts)).collect()} == {0: [], 1: [], 2: []}
+
+
 def test_near_duplicates_match_brute_force(spark):
     rng = random.Random(3)
     texts = [prose(rng, 80) for _ in range(20)]

@@ -17,7 +17,8 @@ MIN_WORDS = 50
 MAX_REPEATED = 0.5
 MIN_KEPT = 0.5  # share of its characters that a document must keep
 
-# A line fails if one of these matches it.
+# A line fails if one of these matches it.  No unbounded repeat holds a group: such
+# repeats use a stack frame a turn and overflow on lines of a few thousand characters.
 LINE_RULES = {
     # Three or more separators with little text between them: a menu or table row.
     "navigation": r"(?:[|»›•][^|»›•]{0,40}){3}",
@@ -25,7 +26,7 @@ LINE_RULES = {
     "boilerplate": r"(?i)\b(?:all rights reserved|cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)"
                    r"|enable javascript|subscribe to our newsletter|sign in|log in|skip to content|lorem ipsum)\b",
     # Runs of symbols stuck to three words or more.
-    "symbols": r"(?:[#*$%&<>]{2}(?:[^#*$%&<>\n]|[#*$%&<>](?![#*$%&<>]))*){3}",
+    "symbols": r"[#*$%&<>]{2}[^\n]*?[#*$%&<>]{2}[^\n]*?[#*$%&<>]{2}",
     # Three capitalised words in a row, each shouted with exclamation marks.
     "shouting": r"(?:\p{Lu}+[.,]?!{2,}[ \t]*){3}",
     # Twelve words or more without any punctuation mark.

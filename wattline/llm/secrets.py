@@ -45,7 +45,7 @@ CLASSES = (
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$"
     r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
-    r"|^([A-Za-z]+[-_/=+]+)*[A-Za-z]*[-_/=+]*[0-9]{1,8}$"
+    r"|^([A-Za-z][A-Za-z_/=+-]*|[_/=+-]*)[0-9]{1,8}$"
     r"|(?i:abcdefgh|0123456789|123456789|example|placeholder|xxxxxx)"
 )
 

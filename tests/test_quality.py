@@ -59,3 +59,12 @@ def test_duplicates_compare_whole_payloads(spark):
     df = spark.createDataFrame(rows, "topic string, value string, s long").selectExpr("topic", "value", "timestamp_seconds(s) as timestamp")
     got = {(r.value, r.copies) for r in qa.duplicate_messages(df).collect()}
     assert got == {("x", 2), (None, 2)}
+
+
+def test_location_energy_counts_across_hours_and_resets(spark):
+    rows = [("a", 3500.0, 10.0), ("a", 3700.0, 14.0), ("a", 3700.0, 14.0), ("a", 3800.0, 1.0), ("a", 3900.0, 3.0),
+            ("b", 3601.0, 5.0), ("b", 3602.0, 6.0), ("b", 3603.0, float("inf")), ("x", 0.0, 7.0)]
+    readings = spark.createDataFrame(rows, "sensor_id string, TS double, FwdWh double").selectExpr("*", "TS as TS_RECV")
+    registry = spark.createDataFrame([("a", "old", 0), ("a", "hall", 5), ("b", "hall", 1)], "sensor_id string, location string, entry_pos long")
+    got = {(r.location, r.TS): (r.energy_Wh, r.meters) for r in qa.location_energy(readings, registry).collect()}
+    assert got == {("hall", 0.0): (0.0, 1), ("hall", 3600.0): (7.0, 2), (None, 0.0): (0.0, 1)}

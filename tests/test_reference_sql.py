@@ -44,6 +44,9 @@ CASES = {
     "anomalous_temperature_alerts": (batch.anomalous_temperature_alerts, ref.ANOMALOUS_TEMPERATURE_ALERTS),
     "climate_history_alerts": (batch.climate_history_alerts, ref.CLIMATE_HISTORY_ALERTS),
     "alert_requests": (batch.alert_requests, ref.ALERT_REQUESTS),
+    "alert_episodes": (batch.alert_episodes, ref.ALERT_EPISODES),
+    "location_energy_report": (batch.location_energy_report, ref.LOCATION_ENERGY_REPORT),
+    "climate_rollup_stream": (streams.climate_rollup_stream, ref.CLIMATE_ROLLUP),
     "alert_counts": (batch.alert_counts, ref.ALERT_COUNTS),
     "meter_rollup_stream": (streams.meter_rollup_stream, ref.METER_ROLLUP),
     "temperature_rollup_stream": (streams.temperature_rollup_stream, ref.TEMPERATURE_ROLLUP_OF_MESSAGES),

@@ -34,6 +34,25 @@ def test_backfilled_rows_survive_later_stream_batches(spark, scratch):
     assert [r.W for r in tables.read_latest(spark, path, ["sensor_id", "TS"]).collect()] == [4.0]
 
 
+def test_compacted_tables_go_on_like_the_old_one(spark, scratch):
+    old, new, newer = (os.path.join(scratch, n) for n in ("old", "new", "newer"))
+    keys = ["sensor_id", "TS"]
+    rows = lambda *r: spark.createDataFrame(r, SCHEMA)
+    read = lambda path: sorted((r.sensor_id, r.W) for r in tables.read_latest(spark, path, keys).collect())
+    tables.write_slice(rows(("a", 0.0, 1.0), ("b", 0.0, 1.0), ("c", 0.0, None)), 0, old)
+    tables.write_slice(rows(("b", 0.0, 2.0)), 1, old)
+    tables.upsert_batch(rows(("a", 0.0, 9.0)), old)
+    tables.compact(spark, old, keys, new)
+    assert read(new) == read(old) == [("a", 9.0), ("b", 2.0), ("c", None)]
+    assert [f for f in os.listdir(new) if "=" in f] == ["batch_id=-1"] and spark.read.parquet(new).count() == 3
+    tables.write_slice(rows(("b", 0.0, 2.0)), 1, new)  # the stream replays its last batch
+    tables.write_slice(rows(("a", 0.0, 3.0), ("c", 0.0, 3.0)), 2, new)  # the backfilled row stays
+    assert read(new) == [("a", 9.0), ("b", 2.0), ("c", 3.0)]
+    assert tables.upsert_batch(rows(("a", 0.0, 4.0)), new) == tables.BATCH_RUNS + 1
+    tables.compact(spark, new, keys, newer)
+    assert read(newer) == [("a", 4.0), ("b", 2.0), ("c", 3.0)]
+
+
 def test_a_table_without_slices_is_empty(spark, scratch):
     path, none = os.path.join(scratch, "t"), spark.createDataFrame([], SCHEMA)
     tables.write_slice(none, 0, path)

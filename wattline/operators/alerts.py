@@ -11,9 +11,12 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+# Each alert type's level and the value that it judges.
+LEVELS = {"BatteryVoltage": "warn", "FaultyTemperature": "warn", "AnomalousTemperature": "danger"}
+JUDGED = {"BatteryVoltage": "battery_voltage", "FaultyTemperature": "temperature", "AnomalousTemperature": "temperature"}
 ALERT_COLUMNS = ("sensor_id", "TS", "TS_RECV", "target_id", "level", "type", "title", "description")
 
 
@@ -34,9 +37,9 @@ def _known(x: Column) -> Column:
     return x.isNotNull() & ~F.isnan(x)
 
 
-def _alert(target: Column, level: str, kind: str, title: str, text: Column) -> Column:
+def _alert(target: Column, kind: str, title: str, text: Column) -> Column:
     return F.struct(
-        F.lit(level).alias("level"),
+        F.lit(LEVELS[kind]).alias("level"),
         F.lit(kind).alias("type"),
         F.lit(title).alias("title"),
         F.concat(F.lit("["), target, F.lit("]"), text).alias("description"),
@@ -67,15 +70,15 @@ def alert_records(readings: DataFrame, thresholds: Thresholds = Thresholds(),
     reading = F.concat(F.lit("[Temperature:"), F.col("temperature").cast("string"), F.lit("]"))
     candidates = {
         "BatteryVoltage": _alert(
-            target, "warn", "BatteryVoltage", "Sensor Battery Low",
+            target, "BatteryVoltage", "Sensor Battery Low",
             F.lit("The sensor's battery is low. Need to be charged. Please replace the battery and charge it."),
         ),
         "FaultyTemperature": _alert(
-            target, "warn", "FaultyTemperature", "Faulty Temperature Sensor",
+            target, "FaultyTemperature", "Faulty Temperature Sensor",
             F.concat(F.lit("Temperature sensor is giving false value: "), reading),
         ),
         "AnomalousTemperature": _alert(
-            target, "danger", "AnomalousTemperature", "Anomalous Temperature Detected!",
+            target, "AnomalousTemperature", "Anomalous Temperature Detected!",
             F.concat(F.lit("Unusual temperature readings found (might be fire): "), reading),
         ),
     }
@@ -113,3 +116,37 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
         F.min("TS_RECV").alias("first_received"),
         F.max("TS_RECV").alias("last_received"),
     )
+
+
+def alert_episodes(readings: DataFrame, thresholds: Thresholds = Thresholds(), bucket_seconds: int = 60) -> DataFrame:
+    """One row per fault: an unbroken run of device times that raise an alert type.
+
+    A time without that alert ends the run, silence does not; times whose judged
+    value is null or NaN are left out, as are unusable device times.  ``alerts``
+    counts the run's alerts, and ``ongoing`` says whether the target has no later time.
+
+    A run is known by the last quiet time before it.  That time is found inside time
+    buckets and carried between them in one row per bucket, so a busy target's
+    readings are never put in order in one task.
+    """
+    rules = rule_predicates(thresholds)
+    checks = F.array_compact(F.array(*[
+        F.when(_known(F.col(JUDGED[kind])), F.struct(
+            F.lit(kind).alias("type"), F.lit(LEVELS[kind]).alias("level"), rule.cast("bigint").alias("alerts")))
+        for kind, rule in rules.items()]))
+    keys = ["target_id", "type"]
+    times = (
+        readings.where(F.abs("TS") < F.lit(float("inf")))
+        .select(target_id(F.col("sensor_id"), F.col("id")).alias("target_id"), "TS", F.inline(checks))
+        .groupBy(*keys, "level", "TS").agg(F.sum("alerts").alias("alerts"))
+        .withColumn("quiet", F.when(F.col("alerts") == 0, F.col("TS")))
+        .withColumn("bucket", F.floor(F.col("TS") / F.lit(float(bucket_seconds))))
+    )
+    earlier = Window.partitionBy(*keys).orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carried = times.groupBy(*keys, "bucket").agg(F.max("quiet").alias("quiet"), F.max("TS").alias("TS")).select(
+        *keys, "bucket", F.max("quiet").over(earlier).alias("carried"), F.max("TS").over(Window.partitionBy(*keys)).alias("latest"))
+    before = F.max("quiet").over(Window.partitionBy(*keys, "bucket").orderBy("TS"))
+    runs = times.withColumn("before", before).where(F.col("alerts") > 0).join(carried, [*keys, "bucket"])
+    return runs.groupBy(*keys, "level", F.coalesce("before", "carried").alias("after")).agg(
+        F.min("TS").alias("first_TS"), F.max("TS").alias("last_TS"), F.sum("alerts").alias("alerts"),
+        (F.max("TS") == F.max("latest")).alias("ongoing")).drop("after")

@@ -92,10 +92,11 @@ def reject_reason_counts(quarantine: DataFrame) -> DataFrame:
     )
 
 
-def counter_resets(readings: DataFrame, bucket_seconds: int = 60) -> DataFrame:
-    """Readings whose real-energy counter is below the sensor's previous reading.
+def with_previous_counter(readings: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Readings with the real-energy counter of the sensor's previous reading.
 
-    Readings are ordered per sensor by ``(TS, TS_RECV, FwdWh)``.  The ordering is
+    Returns sensor_id, TS, TS_RECV, prev_FwdWh (null for a sensor's first reading) and
+    FwdWh; readings without a time or counter are left out.  Readings are ordered per sensor by ``(TS, TS_RECV, FwdWh)``.  The ordering is
     computed inside time buckets of ``bucket_seconds``; the first reading of a
     bucket is compared with the last reading of the sensor's previous non-empty
     bucket, found from one summary row per bucket.
@@ -117,9 +118,28 @@ def counter_resets(readings: DataFrame, bucket_seconds: int = 60) -> DataFrame:
     )
     joined = ordered.join(carried, ["sensor_id", "bucket"], "left")
     prev = F.coalesce(F.col("prev_FwdWh"), F.col("carried_FwdWh"))
-    return joined.where(F.col("FwdWh") < prev).select(
-        "sensor_id", "TS", "TS_RECV", prev.alias("prev_FwdWh"), "FwdWh"
-    )
+    return joined.select("sensor_id", "TS", "TS_RECV", prev.alias("prev_FwdWh"), "FwdWh")
+
+
+def counter_resets(readings: DataFrame, bucket_seconds: int = 60) -> DataFrame:
+    """Readings whose real-energy counter is below the sensor's previous reading."""
+    return with_previous_counter(readings, bucket_seconds).where(F.col("FwdWh") < F.col("prev_FwdWh"))
+
+
+def location_energy(readings: DataFrame, registry: DataFrame, period_seconds: int = 3600) -> DataFrame:
+    """Energy used per building part and period, across window edges and counter resets.
+
+    A reading adds what the counter grew by since the sensor's previous reading,
+    however long ago; a reset adds nothing.  Sensors that the registry doesn't list
+    share a null location.  Growth is summed per sensor before it meets the registry.
+    """
+    finite = readings.where(F.abs("FwdWh") < F.lit(float("inf")))
+    start = F.floor(F.col("TS") / F.lit(float(period_seconds))).cast("double") * F.lit(float(period_seconds))
+    growth = F.greatest(F.col("FwdWh") - F.coalesce("prev_FwdWh", "FwdWh"), F.lit(0.0))
+    used = with_previous_counter(finite).groupBy("sensor_id", start.alias("TS")).agg(F.sum(growth).alias("energy"))
+    located = registry.groupBy("sensor_id").agg(F.max_by("location", "entry_pos").alias("location"))
+    return used.join(located, "sensor_id", "left").groupBy("location", "TS").agg(
+        F.sum("energy").alias("energy_Wh"), F.count(F.lit(1)).alias("meters"))
 
 
 def missing_minutes(keys: DataFrame, window_seconds: int = settings.WINDOW_SECONDS) -> DataFrame:

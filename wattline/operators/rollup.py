@@ -122,14 +122,23 @@ def temperature_spec() -> RollupSpec:
     return RollupSpec(aggregates, outputs)
 
 
+def climate_spec() -> RollupSpec:
+    """Per-minute climate of a node: mean temperature, humidity and battery voltage."""
+    means = ("temperature", "humidity", "battery_voltage")
+    return RollupSpec(
+        (F.max(F.struct("TS", "TS_RECV")).alias("_last"), *[F.avg(c).alias(c) for c in means]),
+        (F.col("sensor_id"), F.col("id"), F.col("_last.TS_RECV").alias("TS_RECV"), *[F.col(c) for c in means], F.col("TS")))
+
+
 def formula_rollup(
     readings: DataFrame,
     aggregates: Sequence[Column | str],
     outputs: Sequence[Column | str] | None = None,
     window: str = settings.WINDOW,
     lateness: str | None = None,
+    keys: Sequence[str] = ("sensor_id",),
 ) -> DataFrame:
-    """Group readings by sensor and tumbling window and apply formulas.
+    """Group readings by ``keys`` and tumbling window and apply formulas.
 
     ``aggregates`` are aggregate Columns or Spark SQL strings; ``outputs`` (if
     given) are evaluated on the aggregated rows, where ``TS`` holds the window
@@ -140,7 +149,7 @@ def formula_rollup(
     if not aggs:
         raise ValueError("a rollup needs at least one aggregate")
     source = readings.withWatermark("eventTime", lateness) if lateness else readings
-    grouped = source.groupBy("sensor_id", F.window("eventTime", window).alias("window")).agg(*aggs)
+    grouped = source.groupBy(*keys, F.window("eventTime", window).alias("window")).agg(*aggs)
     grouped = grouped.withColumn("TS", window_seconds_expr(F.col("window"))).drop("window")
     if outputs is None:
         return grouped
@@ -166,6 +175,13 @@ def temperature_rollup(readings: DataFrame, window: str = settings.WINDOW,
     return formula_rollup(readings, spec.aggregates, spec.outputs, window, lateness)
 
 
+def climate_rollup(readings: DataFrame, window: str = settings.WINDOW, lateness: str | None = None) -> DataFrame:
+    """The 7-column climate rollup of time-checked readings with ``eventTime``, one row
+    per gateway, node and window."""
+    spec = climate_spec()
+    return formula_rollup(readings, spec.aggregates, spec.outputs, window, lateness, keys=("sensor_id", "id"))
+
+
 def tumbling_window(readings: DataFrame, window: str = settings.WINDOW) -> DataFrame:
     """Each reading with its epoch-aligned, half-open window ``[start, end)``."""
     windowed = readings.select("sensor_id", "TS", F.window("eventTime", window).alias("w"))

@@ -274,6 +274,11 @@ def alert_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return al.alert_counts(alert_records(spark, data_dir))
 
 
+def alert_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alerts of lasting faults condensed into one row per fault."""
+    return al.alert_episodes(inputs.climate_readings(spark, data_dir))
+
+
 # Kafka --------------------------------------------------------------------
 
 def kafka_decode(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -294,3 +299,9 @@ def energy_between_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 def temperature_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per zone probe, minutes inside its reporting span without a usable reading."""
     return qa.missing_minutes(temperature_rollup(inputs.zone_readings(spark, data_dir)).select("sensor_id", "TS"))
+
+
+def location_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy used per building part and hour, from the stored meter readings."""
+    readings = inputs.stored_readings(spark, data_dir, "meter_readings")
+    return qa.location_energy(readings, read_table(spark, data_dir, "sensor_registry"))

@@ -14,9 +14,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from wattline.operators.alerts import ALERT_COLUMNS, alert_records
-from wattline.operators.profiles import METER, TEMPERATURE, Profile
+from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE, Profile
 from wattline.operators.quality import topic_minute_counts as count_topics
-from wattline.operators.rollup import meter_rollup, temperature_rollup
 from wattline.plans import inputs
 from wattline.plans.batch import ALERT_BASE_URL
 from wattline.session import run_dir
@@ -31,9 +30,9 @@ def _rollup_stream(spark: SparkSession, data_dir: str, profile: Profile, source:
                                 f"{base}/rollup", f"{base}/rejects", f"{base}/checkpoints",
                                 state_partitions=spark.sparkContext.defaultParallelism)
     jobs.await_all(queries)
-    rollup, readings = (meter_rollup, inputs.meter_readings) if profile is METER else (temperature_rollup, inputs.zone_readings)
-    schema = rollup(readings(spark, data_dir, source)).schema
-    return tables.read_latest(spark, f"{base}/rollup", list(jobs.ROLLUP_KEYS), schema)
+    rollup, keys = jobs.ROLLUPS[profile]
+    schema = rollup(inputs.windowable(inputs.decoded(spark, data_dir, profile, source))).schema
+    return tables.read_latest(spark, f"{base}/rollup", keys, schema)
 
 
 def meter_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +45,11 @@ def temperature_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return _rollup_stream(spark, data_dir, TEMPERATURE, "messages", "temperature_rollup_stream")
 
 
+def climate_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed messages streamed to the per-node, per-minute climate table."""
+    return _rollup_stream(spark, data_dir, CLIMATE, "messages", "climate_rollup_stream")
+
+
 def kafka_meter_rollup_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Kafka records streamed through the envelope to the meter rollup table."""
     return _rollup_stream(spark, data_dir, METER, "kafka", "kafka_meter_rollup_stream")
@@ -69,20 +73,25 @@ def run_alert_stream(spark: SparkSession, data_dir: str, source: str = "messages
     return base
 
 
-def _alert_table(spark: SparkSession, data_dir: str, source: str) -> DataFrame:
-    base = run_alert_stream(spark, data_dir, source)
+def _alert_table(spark: SparkSession, data_dir: str, source: str, sender: Callable[[str], object] | None) -> DataFrame:
+    base = run_alert_stream(spark, data_dir, source, sender)
     schema = alert_records(inputs.climate_readings(spark, data_dir, source)).schema
     return tables.read_slices(spark, f"{base}/alerts", schema).select(*ALERT_COLUMNS)
 
 
-def climate_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Landed climate messages streamed through the alert rules; the alert table."""
-    return _alert_table(spark, data_dir, "messages")
+def climate_alert_stream(spark: SparkSession, data_dir: str,
+                         sender: Callable[[str], object] | None = None) -> DataFrame:
+    """Landed climate messages streamed through the alert rules; the alert table.
+
+    ``sender`` gets each alert's request URL once the alert is stored.
+    """
+    return _alert_table(spark, data_dir, "messages", sender)
 
 
-def kafka_alert_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+def kafka_alert_stream(spark: SparkSession, data_dir: str,
+                       sender: Callable[[str], object] | None = None) -> DataFrame:
     """Kafka climate records streamed through the alert rules; the alert table."""
-    return _alert_table(spark, data_dir, "kafka")
+    return _alert_table(spark, data_dir, "kafka", sender)
 
 
 def kafka_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,7 +8,10 @@ Reading the table back keeps, per key, the row of the largest batch id that
 contains the key.  Streaming batch ids belong to one checkpoint: a stream
 started with a new checkpoint needs a new table.  Batch runs such as backfills use
 ids from ``BATCH_RUNS`` on, so they never replace a stream's slice, and their rows
-win over the stream's, before and after a restart.
+win over the stream's, before and after a restart.  Every row carries the id it was
+written under as its version.  :func:`compact` copies the latest rows, versions
+included, to a new table of one slice, so later and replayed batches meet them as
+they would have met the old slices.
 
 An *append table* (alerts, rejects) is written the same way, slice per batch,
 and read back whole.
@@ -24,12 +27,15 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch_id"
+VERSION = "version"
 BATCH_RUNS = 1 << 40  # first slice id of batch runs
+COMPACTED = -1  # slice id that no batch replaces
 
 
 def write_slice(df: DataFrame, batch_id: int, path: str) -> None:
     """Write ``df`` as slice ``batch_id`` of the table at ``path``, replacing it."""
-    (df.withColumn(BATCH, F.lit(int(batch_id)).cast("bigint"))
+    written = F.lit(int(batch_id)).cast("bigint")
+    (df.withColumns({VERSION: written, BATCH: written})
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
        .partitionBy(BATCH)
@@ -37,7 +43,7 @@ def write_slice(df: DataFrame, batch_id: int, path: str) -> None:
 
 
 def all_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of all slices with their slice id.
+    """All rows of all slices with their version and slice id.
 
     With the ``schema`` of the written rows, a table that is absent or has no slice
     yet is empty instead of an error.
@@ -47,30 +53,45 @@ def all_slices(spark: SparkSession, path: str, schema: T.StructType | None = Non
     except AnalysisException as err:
         if schema is None or err.getCondition() not in ("PATH_NOT_FOUND", "UNABLE_TO_INFER_SCHEMA"):
             raise
-        return spark.createDataFrame([], T.StructType([*schema.fields, T.StructField(BATCH, T.LongType())]))
+        return spark.createDataFrame([], T.StructType([*schema.fields, *[T.StructField(c, T.LongType()) for c in (VERSION, BATCH)]]))
 
 
 def next_batch_id(spark: SparkSession, path: str) -> int:
     """The slice id for a batch run: after those of all batch runs so far."""
-    top = all_slices(spark, path, T.StructType()).agg(F.max(BATCH)).first()[0]
+    top = all_slices(spark, path, T.StructType()).agg(F.max(VERSION)).first()[0]
     return max(BATCH_RUNS, int(top or 0) + 1)
 
 
 def read_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """All rows of all slices, without the slice id."""
-    return all_slices(spark, path, schema).drop(BATCH)
+    """All rows of all slices, without version and slice id."""
+    return all_slices(spark, path, schema).drop(VERSION, BATCH)
 
 
 def read_latest(spark: SparkSession, path: str, keys: Sequence[str],
                 schema: T.StructType | None = None) -> DataFrame:
     """The latest row per key of an upsert table, in the written column order."""
-    df = all_slices(spark, path, schema)
+    return _latest(all_slices(spark, path, schema), keys).drop(VERSION)
+
+
+def _latest(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     cols = [c for c in df.columns if c != BATCH]
     rest = [c for c in cols if c not in keys]
-    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), BATCH).alias("_row"))
+    latest = df.groupBy(*keys).agg(F.max_by(F.struct(*rest), VERSION).alias("_row"))
     return latest.select(*keys, "_row.*").select(*cols)
 
 
+def compact(spark: SparkSession, path: str, keys: Sequence[str], into: str,
+            schema: T.StructType | None = None) -> None:
+    """Write the latest row per key of the upsert table at ``path`` to a new table.
+
+    ``into`` must not exist yet; it receives a single slice.  The old table stays as it
+    is, so a failure midway loses nothing.  Compact while nothing writes to the table,
+    then start its jobs with the new path and their old checkpoint.
+    """
+    latest = _latest(all_slices(spark, path, schema), keys)
+    latest.withColumn(BATCH, F.lit(COMPACTED).cast("bigint")).write.partitionBy(BATCH).parquet(into)
+
+
 def upsert_batch(df: DataFrame, path: str) -> int:
     """Write a batch job's rows as the next slice of an upsert table; returns its id."""
     batch_id = next_batch_id(df.sparkSession, path)

@@ -6,7 +6,8 @@ streaming queries, each with its own checkpoint under ``checkpoint``:
 
 * rollups run in update mode with a watermark on event time; every
   micro-batch of changed windows becomes a replaceable slice of an upsert
-  table keyed by ``(sensor_id, TS)``, so a replayed batch changes nothing;
+  table keyed by sensor (for climate, also node) and window start, so a replayed
+  batch changes nothing;
 * rejected rows go to a reject table from a second, stateless query;
 * alerts are appended to an alert table and only then delivered, one request
   per alert, at least once;
@@ -30,13 +31,18 @@ from wattline.operators import decode as dec
 from wattline.operators.alerts import ALERT_COLUMNS, alert_records, alert_requests
 from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE, Profile
 from wattline.operators.quality import topic_minute_counts
-from wattline.operators.rollup import meter_rollup, temperature_rollup, with_event_time
+from wattline.operators.rollup import climate_rollup, meter_rollup, temperature_rollup, with_event_time
 from wattline.operators.routing import receive_stamp, route_messages
 from wattline.sinks import tables
 from wattline.sinks.delivery import deliver
 from wattline.sources.kafka import kafka_decode
 
-ROLLUP_KEYS = ("sensor_id", "TS")
+# Each profile's rollup and the keys of its table.
+ROLLUPS = {
+    METER: (meter_rollup, ("sensor_id", "TS")),
+    TEMPERATURE: (temperature_rollup, ("sensor_id", "TS")),
+    CLIMATE: (climate_rollup, ("sensor_id", "id", "TS")),
+}
 
 
 def _trigger(writer, trigger: dict | None):
@@ -82,19 +88,13 @@ def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile, table
                  trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Per-sensor, per-window rollup of a streaming envelope, upserted into ``table``.
 
-    ``profile`` is the meter or the zone-temperature profile.  Rows with an
-    unusable device time are quarantined with the decoding rejects.
+    Rows with an unusable device time are quarantined with the decoding rejects.
     ``state_partitions`` sizes the window state (default: the session's
     shuffle partitions); it cannot change once the checkpoint exists.
     """
-    if profile not in (METER, TEMPERATURE):
-        raise ValueError(f"profile {profile.name} has no rollup")
     checked = dec.with_time_check(_decoded(envelope, topics, profile), lead_tolerance)
-    readings = with_event_time(dec.accepted(checked))
-    if profile is METER:
-        rollup = meter_rollup(readings, window=window, lateness=lateness)
-    else:
-        rollup = temperature_rollup(readings, window=window, lateness=lateness)
+    summarise, _ = ROLLUPS[profile]
+    rollup = summarise(with_event_time(dec.accepted(checked)), window=window, lateness=lateness)
     writer = (rollup.writeStream.outputMode("update")
               .option("checkpointLocation", f"{checkpoint}/rollup")
               .foreachBatch(lambda df, batch_id: tables.write_slice(df, batch_id, table)))

@@ -35,6 +35,7 @@ class CharClass(NamedTuple):
 
 
 WINDOW = 24
+RUN = 256  # matches whose places are summed at a time
 CLASSES = (
     CharClass(r"^[0-9A-Fa-f]+$", "0123456789abcdef", 2.9),
     CharClass(r"^[A-Z2-7=]+$", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567=", 3.7),
@@ -53,8 +54,12 @@ ALLOWED = (
 def located(text: Column, pattern: str) -> Column:
     """Leftmost non-overlapping matches as structs (start, end, found), code points.
 
-    Offsets come from the lengths of the pieces between the matches.
+    Offsets come from the lengths of the pieces between the matches.  They are summed
+    in runs of ``RUN`` matches, then over the runs: arrays that grow by one are copied
+    at each step, which a text with very many matches can't afford in one go.
     """
+    span = "struct<start:int,end:int,found:string>"
+
     def place(at: Column, x: Column) -> Column:
         start = at["at"] + F.length(x["piece"])
         end = start + F.length(x["found"])
@@ -62,11 +67,18 @@ def located(text: Column, pattern: str) -> Column:
             end.alias("at"),
             F.concat(at["out"], F.array(F.struct(start.alias("start"), end.alias("end"), x["found"].alias("found")))).alias("out"))
 
+    def join(at: Column, run: Column) -> Column:
+        return F.struct((at["at"] + run["at"]).alias("at"), F.concat(at["out"], F.array(F.struct(at["at"].alias("by"), run["out"].alias("out")))).alias("out"))
+
+    def summed(pairs: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{span}>").alias("out"))
+        runs = F.transform(F.sequence(F.lit(1), F.size(pairs), F.lit(RUN)), lambda i: F.aggregate(F.slice(pairs, i, F.lit(RUN)), start, place))
+        first = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<struct<by:int,out:array<{span}>>>").alias("out"))
+        return F.flatten(F.transform(F.aggregate(runs, first, join, lambda s: s["out"]), lambda r: F.transform(r["out"], lambda x: F.struct(
+            (x["start"] + r["by"]).alias("start"), (x["end"] + r["by"]).alias("end"), x["found"].alias("found")))))
+
     pairs = F.arrays_zip(F.split(text, pattern, -1).alias("piece"), F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("found"))
-    none = "array<struct<start:int,end:int,found:string>>"
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(none).alias("out"))
-    placed = F.aggregate(F.filter(pairs, lambda x: x["found"].isNotNull()), start, place, lambda s: s["out"])
-    return F.when(text.rlike(pattern), placed).otherwise(F.array().cast(none))
+    return F.when(text.rlike(pattern), let(F.filter(pairs, lambda x: x["found"].isNotNull()), summed)).otherwise(F.array().cast(f"array<{span}>"))
 
 
 def peak_entropy(chars: Column, alphabet: str) -> Column:

@@ -60,6 +60,21 @@ def test_a_table_without_slices_is_empty(spark, scratch):
     assert tables.read_latest(spark, path, ["sensor_id", "TS"], none.schema).collect() == []
 
 
+def test_statements_follow_the_database():
+    columns = ["sensor_id", "TS", "W"]
+    mysql = jdbc_sink.JdbcTable("jdbc:mysql://db/x", "R", ("sensor_id", "TS"))
+    assert jdbc_sink.create_statement(mysql, "S") == (
+        "CREATE TABLE IF NOT EXISTS R (PRIMARY KEY (`sensor_id`, `TS`)) SELECT * FROM S LIMIT 0")
+    assert jdbc_sink.merge_statement(mysql, "S", columns) == (
+        "REPLACE INTO R (`sensor_id`, `TS`, `W`) SELECT `sensor_id`, `TS`, `W` FROM S")
+    standard = jdbc_sink.JdbcTable("jdbc:postgresql://db/x", "R", ("sensor_id", "TS"))
+    assert jdbc_sink.create_statement(standard, "S") == "CREATE TABLE R AS SELECT * FROM S WITH NO DATA"
+    assert jdbc_sink.merge_statement(standard, "S", columns) == (
+        'MERGE INTO R t USING S s ON t."sensor_id" = s."sensor_id" AND t."TS" = s."TS" '
+        'WHEN MATCHED THEN UPDATE SET "W" = s."W" '
+        'WHEN NOT MATCHED THEN INSERT ("sensor_id", "TS", "W") VALUES (s."sensor_id", s."TS", s."W")')
+
+
 def test_jdbc_merge_replaces_by_key(spark):
     url = f"jdbc:derby:memory:t{uuid.uuid4().hex[:10]};create=true"
     target = jdbc_sink.JdbcTable(url, "ROLLUP", ("sensor_id", "TS"),

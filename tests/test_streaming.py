@@ -92,6 +92,19 @@ def test_stream_equals_batch_across_restart(spark, scratch):
     assert_same_rows(tables.read_latest(spark, table, ["sensor_id", "TS"]), want)
 
 
+def test_rollup_stream_into_a_caller_given_sink(spark, scratch):
+    landed, seen = os.path.join(scratch, "landed"), {}
+    _land(spark, landed, [[10, 20], [30, 70]])
+    stream = read_messages(spark, landed + "/*.parquet", streaming=True, max_files_per_trigger=1)
+
+    def upsert(rows, batch_id):  # stands in for a database table
+        seen.update({(r.sensor_id, r.TS - T0): round(r.data_percent * 0.6) for r in rows.collect()})
+
+    jobs.await_all(jobs.start_rollup(stream, sensor_topics(_registry(spark)), METER, upsert,
+                                     os.path.join(scratch, "rejects"), os.path.join(scratch, "cp")))
+    assert seen == {("m1", 0.0): 3, ("m1", 60.0): 1}
+
+
 def test_topic_counts_stream_appends_finished_windows(spark, scratch):
     landed = os.path.join(scratch, "landed")
     _land(spark, landed, [[0, 10, 70], [200], [400]])

@@ -82,12 +82,15 @@ def start_quarantine(decoded: DataFrame, profile: Profile, path: str, checkpoint
     return _trigger(writer, trigger).start()
 
 
-def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile, table: str, rejects: str,
+def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile,
+                 table: str | Callable[[DataFrame, int], None], rejects: str,
                  checkpoint: str, lateness: str = settings.LATENESS, window: str = settings.WINDOW,
                  lead_tolerance: float = settings.LEAD_TOLERANCE_SECONDS,
                  trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
     """Per-sensor, per-window rollup of a streaming envelope, upserted into ``table``.
 
+    ``table`` is the path of an upsert table, or a function that upserts a batch's rows
+    elsewhere, given the rows and the batch id; it may get a batch twice.
     Rows with an unusable device time are quarantined with the decoding rejects.
     ``state_partitions`` sizes the window state (default: the session's
     shuffle partitions); it cannot change once the checkpoint exists.
@@ -97,7 +100,7 @@ def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile, table
     rollup = summarise(with_event_time(dec.accepted(checked)), window=window, lateness=lateness)
     writer = (rollup.writeStream.outputMode("update")
               .option("checkpointLocation", f"{checkpoint}/rollup")
-              .foreachBatch(lambda df, batch_id: tables.write_slice(df, batch_id, table)))
+              .foreachBatch(table if callable(table) else lambda df, batch_id: tables.write_slice(df, batch_id, table)))
     rollup_query = _start_stateful(_trigger(writer, trigger), envelope.sparkSession, state_partitions)
     reject_query = start_quarantine(checked, profile, rejects, f"{checkpoint}/rejects", trigger)
     return [rollup_query, reject_query]

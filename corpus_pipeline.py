@@ -8,7 +8,6 @@ stage's output is a Parquet table in the shared storage, which the next one read
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from wattline.llm import bpe, classifier, minhash, mixing, queries, secrets
 from wattline.llm.common import stored
@@ -16,8 +15,7 @@ from wattline.llm.common import stored
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that the quality classifier rejects."""
-    model = queries.quality_model(spark, docs, sf_dir)
-    return classifier.scored(docs, model).filter(F.col("quality_score") >= queries.GOOD).select(*docs.columns)
+    return classifier.accepted(docs, queries.quality_model(spark, docs, sf_dir), queries.GOOD)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -81,10 +81,12 @@ def test_line_cleaning_counts_and_verdicts(spark):
     rng = random.Random(2)
     good = "\n".join(prose(rng, 12) + "." for _ in range(8))
     menu = "\n".join(" | ".join(rng.sample(WORDS, 12)) for _ in range(8))
-    texts = [good, menu, "a b c d a b c\n\na b c", good + "\n" + menu.split("\n")[0], "short."]
+    mention = prose(rng, 60) + ", then sign in. " + prose(rng, 60) + "."
+    footer = good + "\nPlease sign in. All rights reserved."
+    texts = [good, menu, "a b c d a b c\n\na b c", good + "\n" + menu.split("\n")[0], "short.", mention, footer]
     got = {r.doc_id: r for r in quality_rules.clean(documents(spark, texts)).collect()}
-    assert [got[i].kept for i in range(5)] == [True, False, False, True, False]
-    assert got[3].clean_text == good
+    assert [got[i].kept for i in range(7)] == [True, False, False, True, False, True, True]
+    assert got[3].clean_text == got[6].clean_text == good and got[5].clean_text == mention
     for i, text in enumerate(texts):
         w = text.split()
         windows = Counter(zip(w, w[1:], w[2:]))

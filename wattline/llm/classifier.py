@@ -114,20 +114,30 @@ def train(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE) -> Model:
     return fit(f, found["label"].to_numpy()) if len(f) else Model(*[np.zeros(0, np.float32)] * 4)
 
 
+def with_scores(docs: DataFrame, model: Model) -> DataFrame:
+    """Each input row as the struct ``row``, so that no column name can clash, and its
+    ``quality_score``."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for start in range(0, batch.num_rows, BLOCK):
+                rows = batch.column("row").slice(start, BLOCK)
+                scores = score(shared.value, [t or "" for t in rows.field("text").to_pylist()])
+                yield pa.RecordBatch.from_arrays([rows, pa.array(scores, pa.float64())], ["row", "quality_score"])
+
+    rows = docs.select(F.struct("*").alias("row"))
+    return rows.mapInArrow(run, T.StructType([*rows.schema.fields, T.StructField("quality_score", T.DoubleType())]))
+
+
 def scored(docs: DataFrame, model: Model) -> DataFrame:
     """Add ``quality_score``, the probability of label 1, to every row.
 
     A null text is scored as an empty one.  An input column of that name is replaced.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return with_scores(docs.drop("quality_score"), model).select("row.*", "quality_score")
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for start in range(0, batch.num_rows, BLOCK):
-                part = batch.slice(start, BLOCK)
-                scores = score(shared.value, [t or "" for t in part.column("text").to_pylist()])
-                yield pa.RecordBatch.from_arrays(
-                    [*part.columns, pa.array(scores, pa.float64())], [*part.schema.names, "quality_score"])
 
-    docs = docs.drop("quality_score")
-    return docs.mapInArrow(run, T.StructType([*docs.schema.fields, T.StructField("quality_score", T.DoubleType())]))
+def accepted(docs: DataFrame, model: Model, least: float) -> DataFrame:
+    """The rows whose text scores ``least`` or more, with all their columns as they are."""
+    return with_scores(docs, model).filter(F.col("quality_score") >= least).select("row.*")

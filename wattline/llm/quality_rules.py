@@ -22,7 +22,7 @@ MIN_KEPT = 0.5  # share of its characters that a document must keep
 LINE_RULES = {
     # Three or more separators with little text between them: a menu or table row.
     "navigation": r"(?:[|»›•][^|»›•]{0,40}){3}",
-    # Phrases that web pages carry around their text.
+    # Phrases that web pages carry around their text; a long paragraph may mention one.
     "boilerplate": r"(?i)\b(?:all rights reserved|cookie policy|accept (?:all )?cookies|privacy policy|terms of (?:use|service)"
                    r"|enable javascript|subscribe to our newsletter|sign in|log in|skip to content|lorem ipsum)\b",
     # Runs of symbols stuck to three words or more.
@@ -33,12 +33,14 @@ LINE_RULES = {
     "punctuation": r"^[^\p{P}]*$",
 }
 UNPUNCTUATED = 12
+PARAGRAPH = 40  # words from which a line is too long for boilerplate
 
 
 def fails(line: Column) -> Column:
     """Whether a line is to be removed."""
-    long = F.size(F.split(F.trim(line), SPACE)) >= UNPUNCTUATED
-    rules = [line.rlike(p) & long if name == "punctuation" else line.rlike(p) for name, p in LINE_RULES.items()]
+    length = F.size(F.split(F.trim(line), SPACE))
+    sizes = {"punctuation": length >= UNPUNCTUATED, "boilerplate": length < PARAGRAPH}
+    rules = [line.rlike(p) & sizes[name] if name in sizes else line.rlike(p) for name, p in LINE_RULES.items()]
     any_rule = rules[0]
     for r in rules[1:]:
         any_rule = any_rule | r

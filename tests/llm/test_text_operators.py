@@ -77,6 +77,25 @@ def test_secrets_of_known_formats_and_high_entropy(spark):
     assert clean[1] == "send [SECRET] now" and clean[2] == texts[2]
 
 
+def test_masking_spans_that_overlap(spark):
+    rng = random.Random(9)
+    rows, want = [], {}
+    for i in range(60):
+        text = "".join(rng.choice("abcé🏳") for _ in range(900))
+        starts = sorted(rng.randrange(890) for _ in range(rng.choice([0, 1, 5, 700])))
+        spans = [(a, 0, a + rng.randrange(1, 10)) for a in starts]
+        out, end = "", 0
+        for a, _, b in spans:
+            if a >= end:
+                out += text[end:a] + "[SECRET]"
+            end = max(end, b)
+        rows.append((i, text, spans))
+        want[i] = out + text[end:]
+    df = spark.createDataFrame(rows, "i int, text string, spans array<struct<start:int,rank:int,end:int>>")
+    got = df.select("i", secrets.redacted(df.text, df.spans).alias("clean")).collect()
+    assert {r.i: r.clean for r in got} == want
+
+
 def test_line_cleaning_counts_and_verdicts(spark):
     rng = random.Random(2)
     good = "\n".join(prose(rng, 12) + "." for _ in range(8))

@@ -140,24 +140,33 @@ def scan(docs: DataFrame) -> DataFrame:
 
 
 def redacted(text: Column, spans: Column, mark: str = "[SECRET]") -> Column:
-    """The text with each secret replaced by a mark; overlapping ones share a mark."""
-    grow = lambda done, s: F.when(
-        s["start"] < F.coalesce(F.try_element_at(done, F.lit(-1))["end"], F.lit(0)),
-        F.concat(F.slice(done, 1, F.size(done) - 1), F.array(F.struct(
-            F.try_element_at(done, F.lit(-1))["start"].alias("start"),
-            F.greatest(F.try_element_at(done, F.lit(-1))["end"], s["end"]).alias("end"))))
-    ).otherwise(F.concat(done, F.array(F.struct(s["start"].alias("start"), s["end"].alias("end")))))
-
-    def cut(merged: Column) -> Column:
-        before = F.transform(merged, lambda s, i: F.substring(
-            text, F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0) + 1,
-            s["start"] - F.when(i > 0, F.get(merged, i - 1)["end"]).otherwise(0)))
-        rest = F.substring(text, F.try_element_at(merged, F.lit(-1))["end"] + 1, F.length(text))
-        return F.array_join(F.concat(before, F.array(rest)), mark)
-
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    merged = F.aggregate(spans, none, grow)
-    return F.when(F.size(spans) > 0, let(merged, cut)).otherwise(text)
+    """The text with each secret replaced by a mark; overlapping ones share a mark.
+
+    ``spans`` are sorted by start.  Plain text lies between a span and the furthest end
+    of all spans before it.  Ends are looked up, and the text is cut, in runs of ``RUN``
+    spans: finding a place in a text takes time in proportion to what lies before it.
+    """
+    def in_runs(items: Column) -> Column:
+        return F.transform(F.sequence(F.lit(1), F.size(items), F.lit(RUN)), lambda i: F.slice(items, i, F.lit(RUN)))
+
+    def furthest(ends: Column, n: Column) -> Column:
+        return F.coalesce(F.array_max(F.slice(ends, 1, n)), F.lit(0))
+
+    def gaps(runs: Column) -> Column:
+        tops = F.transform(runs, lambda r: F.array_max(r["end"]))
+        starts = let(tops, lambda t: F.transform(runs, lambda r, k: F.struct(r.alias("run"), furthest(t, k).alias("from"))))
+        return F.flatten(F.transform(starts, lambda x: F.transform(x["run"], lambda s, j: F.struct(
+            F.greatest(x["from"], furthest(x["run"]["end"], j)).alias("from"), s["start"].alias("to")))))
+
+    def cut(run: Column) -> Column:
+        first = run[0]["from"]
+        part = F.substring(text, first + 1, F.array_max(run["to"]) - first)
+        return let(part, lambda p: F.transform(run, lambda g: F.substring(p, g["from"] - first + 1, g["to"] - g["from"])))
+
+    plain = F.filter(let(in_runs(spans), gaps), lambda g: g["to"] >= g["from"])
+    before = F.flatten(F.transform(let(plain, in_runs), cut))
+    rest = F.substring(text, F.array_max(spans["end"]) + 1, F.length(text))
+    return F.when(F.size(spans) > 0, F.array_join(F.concat(before, F.array(rest)), mark)).otherwise(text)
 
 
 def redact(docs: DataFrame) -> DataFrame:

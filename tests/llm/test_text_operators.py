@@ -192,6 +192,19 @@ def test_licence_notices(spark):
     assert got == {0: [("Apache", texts[0].split("\n")[1])], 1: [("MIT", texts[1])], 2: [], 3: [("CC-BY-NC", texts[3])]}
 
 
+def test_licence_notices_inside_long_lines():
+    rng = random.Random(8)
+    model = licenses.train()
+    for family, templates in licenses.TEMPLATES.items():
+        for notice in templates:
+            line = f"{prose(rng, 500)} {notice} {prose(rng, 500)}"
+            got = licenses.notices("First line.\n" + line, model)
+            assert [n["family"] for n in got] == [family] * (family != "none")
+            assert all(n["start"] <= 12 + line.index(notice) and n["end"] - n["start"] < 1000 for n in got)
+    both = f"{prose(rng, 90)} Released under the MIT License. {prose(rng, 20)} Licensed under CC BY 4.0. {prose(rng, 90)}"
+    assert [n["family"] for n in licenses.notices(both, model)] == ["MIT", "CC-BY"]
+
+
 def test_language_model_prefers_the_order_it_has_seen(spark):
     import math
 

@@ -1,15 +1,17 @@
-"""Licence notices: a trained paragraph classifier, confirmed by templates.
+"""Licence notices: a trained passage classifier, confirmed by templates.
 
-A paragraph that mentions licensing is turned into hashed word n-grams and judged by
+The words around each mention of licensing are turned into hashed n-grams and judged by
 a logistic regression over licence families and one class for everything else.  A
-prediction counts if its probability reaches the calibrated limit and the paragraph
-shares enough words with a template of the family.
+prediction counts if its probability reaches the calibrated limit and the passage
+shares enough words with a template of the family.  Passages have a bounded length, so
+a notice is found however long the line around it is.
 """
 
 from __future__ import annotations
 
 import re
 import zlib
+from bisect import bisect_right
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -70,8 +72,11 @@ TEMPLATES = {
 FAMILIES = tuple(TEMPLATES)
 NONE = FAMILIES.index("none")
 MENTION = re.compile(r"(?i)licen[cs]|permission is hereby|redistribut|apache\.org|creative commons|public license|\bCC BY")
+WORD = re.compile(r"[A-Za-z]+|[0-9]")
+# Words on either side of a mention: short notices stand out in few, long ones need many.
+REACHES = (4, 10, 26)
 BUCKETS, COPIES, STEPS = 4096, 60, 300
-SHARED = 0.6  # share of a template's or paragraph's words that both must hold
+SHARED = 0.6  # share of a template's words that a passage must hold
 
 
 class Model(NamedTuple):
@@ -81,12 +86,12 @@ class Model(NamedTuple):
 
 def grams(text: str) -> list[str]:
     """Lower-case words and pairs of neighbouring words; digits count as one."""
-    w = re.findall(r"[a-z]+|[0-9]", text.lower())
+    w = WORD.findall(text.lower())
     return w + [f"{a} {b}" for a, b in zip(w, w[1:], strict=False)]
 
 
 def sparse(text: str) -> np.ndarray:
-    """Hash buckets of a paragraph's n-grams; bucket 0 is always on."""
+    """Hash buckets of a passage's n-grams; bucket 0 is always on."""
     return np.unique([0, *[zlib.crc32(g.encode()) % (BUCKETS - 1) + 1 for g in grams(text)]])
 
 
@@ -127,31 +132,57 @@ def train(seed: int = 11) -> Model:
     return Model(w, float(max(0.5, np.quantile(wrong, 0.99) if len(wrong) else 0.5)))
 
 
-def confirmed(paragraph: str, family: int) -> bool:
-    """Whether the paragraph holds most of the words of one of the family's templates."""
-    have = set(grams(paragraph))
+def confirmed(passage: str, family: int) -> bool:
+    """Whether the passage holds most of the words of one of the family's templates."""
+    have = set(grams(passage))
     return any(len(have & (t := set(grams(text)))) >= SHARED * len(t) for text in TEMPLATES[FAMILIES[family]])
 
 
+def passages(line: str) -> Iterator[list[tuple[int, int]]]:
+    """For each mention of licensing in a line the passages (start, end) around it,
+    one for each reach; a passage that gets to an end of the line includes it."""
+    words = [m.span() for m in WORD.finditer(line)]
+    starts = [s for s, _ in words]
+    for m in MENTION.finditer(line):
+        first, last = bisect_right(starts, m.start()) - 1, bisect_right(starts, m.end() - 1) - 1
+        yield list(dict.fromkeys(
+            (words[first - r][0] if first > r else 0, words[last + r][1] if last + r < len(words) - 1 else len(line)) for r in REACHES))
+
+
 def notices(text: str, model: Model) -> list[dict]:
-    """Licence notices of a text, with their paragraph's place in code points."""
-    found, start = [], 0
-    if MENTION.search(text):
-        for line in text.split("\n"):
-            if MENTION.search(line):
-                p = chances(model.weights, line)
+    """Licence notices of a text, with their place in code points.
+
+    A mention counts for the family of its most probable passage.  Overlapping passages
+    of a family are one notice.
+    """
+    found: list[dict] = []
+    start = 0
+    for line in text.split("\n") if MENTION.search(text) else []:
+        last: dict[int, dict] = {}  # the line's latest notice of each family
+        for around in passages(line):
+            hits = []
+            for s, e in around:
+                p = chances(model.weights, line[s:e])
                 best = int(p.argmax())
-                if best != NONE and p[best] >= model.limit and confirmed(line, best):
-                    found.append({"family": FAMILIES[best], "start": start, "end": start + len(line), "probability": float(p[best])})
-            start += len(line) + 1
-    return found
+                if best != NONE and p[best] >= model.limit and confirmed(line[s:e], best):
+                    hits.append((float(p[best]), best, start + s, start + e))
+            if hits:
+                p, best = max(hits)[:2]
+                s, e = min(h[2] for h in hits if h[1] == best), max(h[3] for h in hits if h[1] == best)
+                if best in last and s <= last[best]["end"]:
+                    last[best].update(start=min(s, last[best]["start"]), end=max(e, last[best]["end"]), probability=max(p, last[best]["probability"]))
+                else:
+                    last[best] = {"family": FAMILIES[best], "start": s, "end": e, "probability": p}
+                    found.append(last[best])
+        start += len(line) + 1
+    return sorted(found, key=lambda n: (n["start"], n["end"]))
 
 
 def scan(docs: DataFrame) -> DataFrame:
     """Licence notices of every document: doc_id and ``notices`` (family, start, end,
     probability), in the order of the text.
 
-    A paragraph is a line.  A null text counts as empty; one row per input row; other
+    A notice lies within a line.  A null text counts as empty; one row per input row; other
     columns aren't read.
     """
     model = docs.sparkSession.sparkContext.broadcast(train())

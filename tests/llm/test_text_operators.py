@@ -218,3 +218,25 @@ def test_language_model_prefers_the_order_it_has_seen(spark):
     total = sum(counts.values())
     want = sum(math.log10((counts[w] + 0.1) / (total + 0.1 * 8)) for w in ("red", "unseen", ""))
     assert (got[2].n_tokens, got[2].n_known, got[2].train_tokens) == (3, 2, total) and got[2].base_score == pytest.approx(want)
+
+
+def test_language_model_tells_rare_words_apart_by_their_context(spark):
+    rng = random.Random(10)
+    pairs = [(f"first{i}", f"then{i}") for i in range(500)]
+    train = documents(spark, [" ".join(w for _ in range(40) for w in rng.choice(pairs)) for _ in range(3000)])
+    right = " ".join(w for p in pairs for w in p)
+    wrong = " ".join(w for (a, _), (_, b) in zip(pairs, pairs[1:] + pairs[:1]) for w in (a, b))
+    got = {r.doc_id: r for r in lm.score(documents(spark, [right, wrong]), train).collect()}
+    assert got[0].base_score == pytest.approx(got[1].base_score)
+    assert got[0].score > got[1].score + 100
+
+
+def test_language_model_tree_gives_every_word_its_share():
+    for n in (0, 1, 14, 15, 16, 17, 1000):
+        counts = np.arange(n, 0, -1).astype(float)
+        v = lm.Vocabulary({str(i).encode(): i for i in range(n)}, counts, int(counts.sum()) + 5, n + 2)
+        ways = lm.tree(v)
+        sums = [ways.shares[ways.nodes[a:b], ways.branches[a:b]].sum() for a, b in zip(ways.first, ways.first[1:])]
+        whole = counts.sum() + 0.1 * n + v.rest()
+        assert np.exp(sums) == pytest.approx(np.append(counts + 0.1, v.rest()) / whole, rel=1e-4)
+    assert lm.Vocabulary({}, counts, 10**9, 1).rows() > 10 * lm.Vocabulary({}, counts, 10**6, 1).rows()

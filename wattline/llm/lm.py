@@ -2,19 +2,24 @@
 
 Token counts of the whole training part give a smoothed unigram score.  The model
 predicts each token from hashed features of the two tokens before it: the last one,
-the one before (a skip feature) and both together.  Its softmax is factored: first the
-token's class, then the word within the class.  Classes hold the most frequent words;
-one more class holds all others, which share it in proportion to their counts.
+the one before (a skip feature) and both together.  Its softmax is factored along a
+Huffman tree whose leaves are the frequent words: each node on the way to a word is a
+softmax over its branches, so every one of these words has a probability that depends
+on its context, at a cost that grows with the logarithm of their number.  One more leaf
+holds all rare words, which share it in proportion to their counts.
 
 Every partition of the training part takes gradient steps from the same start, and the
-results are averaged, weighted by tokens.  Frequent words are broadcast, a bounded
+results are averaged, weighted by how often each partition met a feature.  The number
+of feature rows grows with the training tokens.  Frequent words are broadcast, a bounded
 table; the counts of rare words reach their documents by a shuffled join.
 """
 
 from __future__ import annotations
 
+import heapq
 from collections import Counter
 from collections.abc import Iterator
+from itertools import chain, repeat
 from typing import NamedTuple
 
 import numpy as np
@@ -25,9 +30,12 @@ from pyspark.sql import functions as F
 from wattline.llm.common import stored
 
 FREQUENT = 100_000  # words whose counts are broadcast, at most
-CLASSES, MEMBERS = 16, 16  # classes of frequent words, and words in each
-ROWS = 4096  # hashed feature rows of either weight table
+WAYS = 16  # branches of a node of the word tree
+# Hashed feature rows for each root of the training tokens: contexts that recur grow about
+# with the root, and so does the table that every partition returns.
+ROWS_PER_ROOT = 16
 STEP, STEP_TOKENS = 0.3, 16_384
+BLOCK = 2_048  # decisions whose branches are weighed at a time
 CHUNK = 32_768  # tokens scored at a time
 TEXTS = 2_000  # texts held as tokens at a time
 END = b""  # the token that ends every text
@@ -42,9 +50,53 @@ class Vocabulary(NamedTuple):
     distinct: int
 
     def rest(self) -> float:
-        """Smoothed size of the class that holds all but the most frequent words."""
-        head = self.counts[:CLASSES * MEMBERS]
-        return max(self.tokens - head.sum(), 0) + 0.1 * (max(self.distinct - len(head), 0) + 1)
+        """Smoothed count of all words that are not broadcast, unseen ones included."""
+        return max(self.tokens - self.counts.sum(), 0) + 0.1 * (max(self.distinct - len(self.counts), 0) + 1)
+
+    def rows(self) -> int:
+        """Hashed feature rows: a power of two that grows with the training tokens."""
+        return 1 << int(np.ceil(np.log2(ROWS_PER_ROOT * np.sqrt(self.tokens + 1))))
+
+
+class Tree(NamedTuple):
+    """The way from the root to every word, and the last leaf for all rare words.
+
+    Word i takes the decisions ``first[i]`` to ``first[i + 1]`` - 1: at a node, a branch.
+    ``shares`` holds the log of each branch's share of the training tokens.
+    """
+
+    first: np.ndarray
+    nodes: np.ndarray
+    branches: np.ndarray
+    shares: np.ndarray  # (nodes, WAYS)
+
+
+def tree(vocabulary: Vocabulary) -> Tree:
+    """The Huffman tree over the frequent words and one leaf for the rest."""
+    sizes = [*(vocabulary.counts + 0.1).tolist(), vocabulary.rest()]
+    leaves = len(sizes)
+    heap = [(c, i) for i, c in enumerate(sizes)]
+    heapq.heapify(heap)
+    parent, branch, shares = [0] * leaves, [0] * leaves, []
+    take = (leaves - 2) % (WAYS - 1) + 2  # the first node takes fewer, so that the root is full
+    while len(heap) > 1:
+        below = [heapq.heappop(heap) for _ in range(min(take, len(heap)))]
+        total = sum(c for c, _ in below)
+        for k, (_, i) in enumerate(below):
+            parent[i], branch[i] = len(shares), k
+        shares.append([np.log(c / total) for c, _ in below] + [-np.inf] * (WAYS - len(below)))
+        heapq.heappush(heap, (total, len(parent)))
+        parent.append(0)
+        branch.append(0)
+        take = WAYS
+    first, nodes, branches = [0], [], []
+    for i in range(leaves):
+        while i != len(parent) - 1:
+            nodes.append(parent[i])
+            branches.append(branch[i])
+            i = leaves + parent[i]
+        first.append(len(nodes))
+    return Tree(np.array(first), np.array(nodes, np.int64), np.array(branches, np.int64), np.array(shares, np.float32).reshape(-1, WAYS))
 
 
 def tokens(text: str | None) -> list[bytes]:
@@ -68,17 +120,14 @@ def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_pydict({"word": pa.array(list(c), pa.binary()), "n": pa.array(list(c.values()), pa.int64())})
 
 
-def hashed(*parts: np.ndarray | int) -> np.ndarray:
-    """Feature rows, 1 to ROWS - 1; row 0 is always on."""
-    h = np.array([0x9E3779B97F4A7C15], np.uint64)
-    for p in parts:
-        h = (h ^ np.asarray(p).astype(np.uint64)) * np.uint64(0xFF51AFD7ED558CCD)
-        h = h ^ (h >> np.uint64(32))
-    return (h % np.uint64(ROWS - 1)).astype(np.int64) + 1
+def mixed(x: np.ndarray) -> np.ndarray:
+    x = x * np.uint64(0xFF51AFD7ED558CCD)
+    return x ^ (x >> np.uint64(32))
 
 
-def examples(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Class, place in the class, and feature rows for both of every token.
+def examples(ids: np.ndarray, starts: np.ndarray, words: Tree, rows: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The decisions that lead to every token: the token's position, the node, the
+    branch taken, and the node's feature rows.
 
     ``starts`` are the positions at which texts begin; features don't cross them.
     """
@@ -89,29 +138,69 @@ def examples(ids: np.ndarray, starts: np.ndarray) -> tuple[np.ndarray, np.ndarra
     two[starts] = blank
     second = starts + 1
     two[second[second < len(ids)]] = blank
-    group = np.minimum(ids // MEMBERS, CLASSES)
-    by_class = np.stack([hashed(1, one), hashed(2, two), hashed(3, one, two)])
-    by_word = np.stack([hashed(4, group), hashed(5, group, one), hashed(6, group, two), hashed(7, group, one, two)])
-    return group, ids % MEMBERS, by_class, by_word
+    last = mixed(one.astype(np.uint64) + np.uint64(1 << 50))
+    skip = mixed(two.astype(np.uint64) + np.uint64(1 << 51))
+    steps = words.first[ids + 1] - words.first[ids]
+    at = np.repeat(np.arange(len(ids)), steps)
+    way = np.arange(len(at)) + np.repeat(words.first[ids] - np.cumsum(steps) + steps, steps)
+    nodes = words.nodes[way]
+    salt = mixed(nodes.astype(np.uint64) + np.uint64(1))
+    shift = np.uint64(65 - rows.bit_length())
+    features = np.stack([((h[at] ^ salt) * np.uint64(0x9E3779B97F4A7C15) >> shift).astype(np.int64) for h in (last, skip, mixed(last ^ (skip >> np.uint64(7))))])
+    return at, nodes, words.branches[way], features
+
+
+def odds(weights: np.ndarray, shares: np.ndarray, nodes: np.ndarray, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Every branch's odds at the nodes, and their sums.
+
+    They start as shares that add up to one and move little, so no maximum is taken out.
+    """
+    z = shares.take(nodes, axis=0)
+    for r in rows:
+        z += weights.take(r, axis=0)
+    np.exp(z, out=z)
+    return z, z @ np.ones(WAYS, np.float32)
+
 
+def log_chances(weights: np.ndarray, shares: np.ndarray, nodes: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> np.ndarray:
+    """Log probability of the branches chosen, a block that fits in the cache at a time."""
+    out = np.empty(len(nodes))
+    for i in range(0, len(nodes), BLOCK):
+        cut = slice(i, i + BLOCK)
+        z, total = odds(weights, shares, nodes[cut], rows[:, cut])
+        out[cut] = np.log(z[np.arange(len(z)), chosen[cut]] / total)
+    return out
 
-def log_softmax(weights: np.ndarray, rows: np.ndarray) -> np.ndarray:
-    z = weights[0] + weights[rows[0]]
-    for r in rows[1:]:
-        z += weights[r]
-    z -= z.max(axis=1, keepdims=True)
-    return z - np.log(np.exp(z).sum(axis=1, keepdims=True))
 
+def descend(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, shares: np.ndarray, nodes: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> None:
+    """One adaptive gradient step, in place, on the rows that occur.
 
-def descend(weights: np.ndarray, squares: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> None:
-    """One adaptive gradient step on a softmax, in place."""
-    slope = np.exp(log_softmax(weights, rows))
+    A row met once moves in proportion to its error, one met often by up to ``STEP``.
+    """
+    slope = np.empty((len(nodes), WAYS), np.float32)
+    for i in range(0, len(nodes), BLOCK):
+        cut = slice(i, i + BLOCK)
+        z, total = odds(weights, shares, nodes[cut], rows[:, cut])
+        np.divide(z, total[:, None], out=slope[cut])
     slope[np.arange(len(chosen)), chosen] -= 1
-    flat, width = rows.ravel(), weights.shape[1]
-    total = np.stack([np.bincount(flat, np.tile(slope[:, k], len(rows)), ROWS) for k in range(width)], axis=1) / len(chosen)
-    total[0] = slope.mean(axis=0)
-    squares += total**2
-    weights -= (STEP * total / np.sqrt(squares + 1e-12)).astype(weights.dtype)
+    keys = np.sort(rows.ravel() << 32 | np.arange(rows.size))
+    flat, order = keys >> 32, keys & 0xFFFFFFFF
+    new = np.append(True, flat[1:] != flat[:-1])
+    met = flat[new]
+    group = np.empty(rows.size, np.int64)
+    group[order] = np.cumsum(new) - 1
+    total = np.zeros((len(met), WAYS), np.float32)
+    for k, column in enumerate(np.ascontiguousarray(slope.T, np.float64)):
+        total[:, k] = np.bincount(group, np.tile(column, len(rows)), len(met))
+    seen[met] += np.bincount(group)
+    grown = squares.take(met, axis=0)
+    grown += total * total
+    squares[met] = grown
+    grown += 1
+    np.sqrt(grown, out=grown)
+    total *= STEP
+    total /= grown
+    weights[met] -= total
 
 
 def batches_of_ids(batch: pa.RecordBatch, vocabulary: Vocabulary, most: int) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
@@ -124,20 +213,11 @@ def batches_of_ids(batch: pa.RecordBatch, vocabulary: Vocabulary, most: int) ->
         run.append(tokens(text.as_py()))
         size += len(run[-1])
         if size >= most or k == batch.num_rows - 1:
-            ids = np.fromiter((get(w, other) for t in run for w in t), np.int64, size)
+            ids = np.fromiter(map(get, chain.from_iterable(run), repeat(other)), np.int64, size)
             yield first, run, ids, np.cumsum([0, *map(len, run[:-1])])
             run, size, first = [], 0, k + 1
 
 
-def start(vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
-    """Weights that give every class its share of the training tokens."""
-    by_class, by_word = np.zeros((ROWS, CLASSES + 1), np.float32), np.zeros((ROWS, MEMBERS), np.float32)
-    head = np.zeros(CLASSES * MEMBERS)
-    head[:min(len(head), len(vocabulary.counts))] = vocabulary.counts[:len(head)]
-    by_class[0] = np.log(np.append(head.reshape(CLASSES, -1).sum(axis=1) + 0.1, vocabulary.rest()))
-    return by_class, by_word
-
-
 def vocabulary(training: DataFrame, frequent: int = FREQUENT) -> tuple[Vocabulary, DataFrame]:
     """Counts of all tokens of the training texts: the frequent ones, and the table."""
     words = training.select("text").mapInArrow(counted, "word binary, n long").groupBy("word").agg(F.sum("n").alias("c"))
@@ -148,39 +228,36 @@ def vocabulary(training: DataFrame, frequent: int = FREQUENT) -> tuple[Vocabular
     return Vocabulary(index, top["c"].to_numpy().astype(np.float64), total["n"], total["v"]), words
 
 
-def trained(training: DataFrame, known) -> tuple[np.ndarray, np.ndarray]:
+def trained(training: DataFrame, known) -> np.ndarray:
     """Weights after one pass of distributed gradient updates over the texts.
 
-    ``known`` is the broadcast vocabulary.  Partitions return their weights a row at a
-    time; the average comes from an ordinary aggregation, and the driver receives one
-    table of fixed size.
+    ``known`` is the broadcast vocabulary and its tree.  Partitions return the weights of
+    the rows they met; the average comes from an ordinary aggregation.  There are as many
+    partitions as cores, so that what they return doesn't grow with the number of files.
     """
-    width = CLASSES + 1 + MEMBERS
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        by_class, by_word = start(known.value)
-        squares = np.zeros(by_class.shape), np.zeros(by_word.shape)
-        seen = 0
+        vocabulary, words = known.value
+        weights = np.zeros((vocabulary.rows(), WAYS), np.float32)
+        squares, seen = np.zeros_like(weights), np.zeros(len(weights))
         for batch in parts(batches):
-            for _, _, ids, starts in batches_of_ids(batch, known.value, STEP_TOKENS):
-                group, place, class_rows, word_rows = examples(ids, starts)
-                descend(by_class, squares[0], class_rows, group)
-                if (inside := group < CLASSES).any():
-                    descend(by_word, squares[1], word_rows[:, inside], place[inside])
-                seen += len(ids)
-        if seen:
-            both = np.hstack([by_class, by_word]).astype(np.float64) * seen
+            for _, _, ids, starts in batches_of_ids(batch, vocabulary, STEP_TOKENS):
+                _, nodes, chosen, rows = examples(ids, starts, words, len(weights))
+                if len(nodes):
+                    descend(weights, squares, seen, words.shares, nodes, rows, chosen)
+        met = np.flatnonzero(seen)
+        for i in range(0, len(met), CHUNK):
+            rows = met[i:i + CHUNK]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(np.arange(ROWS)), pa.array(np.full(ROWS, float(seen))), *[pa.array(c) for c in both.T]],
-                ["row", "seen", *[f"w{k}" for k in range(width)]])
+                [pa.array(rows), pa.array(seen[rows]), *[pa.array(c) for c in weights[rows].T]], ["row", "seen", *[f"w{k}" for k in range(WAYS)]])
 
-    columns = ", ".join(f"w{k} double" for k in range(width))
-    sums = training.select("text").mapInArrow(run, f"row long, seen double, {columns}").groupBy("row").agg(
-        *[(F.sum(f"w{k}") / F.sum("seen")).alias(f"w{k}") for k in range(width)]).orderBy("row").toArrow()
-    if not sums.num_rows:
-        return start(known.value)
-    both = np.stack([sums[f"w{k}"].to_numpy() for k in range(width)], axis=1).astype(np.float32)
-    return both[:, :CLASSES + 1].copy(), both[:, CLASSES + 1:].copy()
+    columns = ", ".join(f"w{k} float" for k in range(WAYS))
+    cores = training.sparkSession.sparkContext.defaultParallelism
+    sums = training.select("text").coalesce(cores).mapInArrow(run, f"row long, seen double, {columns}").groupBy("row").agg(
+        *[(F.sum(F.col(f"w{k}") * F.col("seen")) / F.sum("seen")).cast("float").alias(f"w{k}") for k in range(WAYS)]).toArrow()
+    weights = np.zeros((known.value[0].rows(), WAYS), np.float32)
+    for k in range(WAYS):
+        weights[sums["row"].to_numpy(), k] = sums[f"w{k}"].to_numpy()
+    return weights
 
 
 def score(docs: DataFrame, training: DataFrame) -> DataFrame:
@@ -193,34 +270,26 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
     """
     context = docs.sparkSession.sparkContext
     words, table = vocabulary(training)
-    known = context.broadcast(words)
+    known = context.broadcast((words, tree(words)))
     weights = context.broadcast(trained(training, known))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        v = known.value
-        by_class, by_word = weights.value
+        v, ways = known.value
+        table = weights.value
         logs = np.append(np.log10(v.counts + 0.1), 0)  # rare words follow by the join
         for batch in parts(batches):
             out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "unigram", "model", "others", "rare", "times")}
             for _, texts, ids, starts in batches_of_ids(batch, v, CHUNK):
-                value = np.zeros(len(ids))
-                group, place, class_rows, word_rows = examples(ids, starts)
-                for i in range(0, len(ids), CHUNK):
-                    cut = slice(i, i + CHUNK)
-                    g, p = group[cut], place[cut]
-                    part = log_softmax(by_class, class_rows[:, cut])[np.arange(len(g)), g] / np.log(10)
-                    inside = np.flatnonzero(g < CLASSES)
-                    part[inside] += log_softmax(by_word, word_rows[:, cut][:, inside])[np.arange(len(inside)), p[inside]] / np.log(10)
-                    value[cut] = part
-                outside = group == CLASSES
-                value += np.where(outside, logs[ids], 0)
+                at, nodes, chosen, rows = examples(ids, starts, ways, len(table))
+                value = np.bincount(at, log_chances(table, ways.shares, nodes, rows, chosen), len(ids)) / np.log(10)
+                outside = ids == len(v.index)
                 out["n_tokens"] += [len(t) for t in texts]
                 out["n_known"] += np.add.reduceat((ids < len(v.index)).astype(np.int64), starts).tolist()
                 out["unigram"] += np.add.reduceat(logs[ids], starts).tolist()
                 out["model"] += np.add.reduceat(value, starts).tolist()
                 out["others"] += np.add.reduceat(outside.astype(np.int64), starts).tolist()
-                for t in texts:
-                    rare = Counter([w for w in t if w not in v.index])
+                for t, begin in zip(texts, starts.tolist(), strict=True):
+                    rare = Counter([t[k] for k in np.flatnonzero(outside[begin:begin + len(t)]).tolist()])
                     out["rare"].append(list(rare))
                     out["times"].append(list(rare.values()))
             types = {"n_tokens": pa.int64(), "n_known": pa.int64(), "unigram": pa.float64(), "model": pa.float64(),

@@ -141,6 +141,17 @@ def test_near_duplicates_match_brute_force(spark):
     assert sorted(r.doc_id for r in minhash.one_of_each(docs.union(docs)).collect()) == sorted(set(root))
 
 
+def test_sketches_of_short_near_copies_stay_close():
+    rng = np.random.default_rng(12)
+    for shared in (4, 8, 16):
+        sets = []
+        for _ in range(200):  # similarity 0.8
+            hashes = rng.integers(0, 2**62, shared * 5 // 4)
+            sets += [hashes, hashes[:shared]]
+        bits = minhash.sketches(minhash.signatures(sets, minhash.SKETCH_BITS)).view(np.uint64)
+        assert np.bitwise_count(bits[::2] ^ bits[1::2]).sum(axis=1).max() <= minhash.SKETCH_APART
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     texts = [(i, prose(rng, rng.randrange(5, 60)), rng.choice(["a", "a", "a", "b", "c", None]), "") for i in range(3000)]

@@ -92,8 +92,13 @@ def band_keys(signs: np.ndarray) -> np.ndarray:
 
 
 def sketches(signs: np.ndarray) -> np.ndarray:
-    """One bit of every register, packed into 64-bit integers."""
-    return np.packbits((mixed(signs) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
+    """One bit of every register, packed into 64-bit integers.
+
+    The bit depends on the register too: a short text has few shingles, and each of
+    them owns many registers.
+    """
+    salt = mixed(np.arange(1, signs.shape[1] + 1, dtype=np.uint64))
+    return np.packbits((mixed(signs ^ salt) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
 
 
 def summarised(registers: int, summary: Callable) -> Callable:

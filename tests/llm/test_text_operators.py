@@ -152,6 +152,18 @@ def test_sketches_of_short_near_copies_stay_close():
         assert np.bitwise_count(bits[::2] ^ bits[1::2]).sum(axis=1).max() <= minhash.SKETCH_APART
 
 
+def test_near_copies_that_repeat_passages_share_a_band():
+    rng = np.random.default_rng(13)
+    sets = []
+    for _ in range(200):  # set similarity 0.8, a fifth of the shared shingles repeated in one copy
+        hashes = rng.integers(0, 2**62, 100)
+        sets += [hashes, np.append(hashes[:80], np.repeat(hashes[:16], 99))]
+    bands = minhash.all_bands(sets)
+    assert all(len(np.intersect1d(a, b)) for a, b in zip(bands[::2], bands[1::2]))
+    weighted = minhash.band_keys(minhash.signatures(sets, minhash.BANDS * minhash.ROWS))
+    assert all(np.isin(w, b).all() for w, b in zip(weighted, bands))
+
+
 def test_mix_meets_targets(spark):
     rng = random.Random(4)
     texts = [(i, prose(rng, rng.randrange(5, 60)), rng.choice(["a", "a", "a", "b", "c", None]), "") for i in range(3000)]

@@ -91,6 +91,22 @@ def band_keys(signs: np.ndarray) -> np.ndarray:
     return keys.view(np.int64)
 
 
+def all_bands(sets: list[np.ndarray]) -> list[np.ndarray]:
+    """The bands of texts, given the shingle hashes of each.
+
+    Bands over the distinct shingles bring together what verification accepts, however
+    often a copy repeats its lines.  A text with repeated shingles also has the bands
+    of its weighted ones; without repeats both are the same.
+    """
+    distinct = [np.unique(s) for s in sets]
+    keys = list(band_keys(signatures(distinct, BANDS * ROWS)))
+    again = [i for i, s in enumerate(sets) if len(distinct[i]) < len(s)]
+    if again:
+        for i, k in zip(again, band_keys(signatures([sets[i] for i in again], BANDS * ROWS)), strict=True):
+            keys[i] = np.union1d(keys[i], k)
+    return keys
+
+
 def sketches(signs: np.ndarray) -> np.ndarray:
     """One bit of every register, packed into 64-bit integers.
 
@@ -101,9 +117,9 @@ def sketches(signs: np.ndarray) -> np.ndarray:
     return np.packbits((mixed(signs ^ salt) & np.uint64(1)).astype(bool), axis=1).view(np.int64)
 
 
-def summarised(registers: int, summary: Callable) -> Callable:
+def summarised(summary: Callable) -> Callable:
     """A mapInArrow function that turns the column ``shingles`` into ``summary`` of
-    the texts' signatures, or null for a text without any."""
+    the texts' shingle hashes, or null for a text without any."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for start in range(0, batch.num_rows, CHUNK):
@@ -113,8 +129,8 @@ def summarised(registers: int, summary: Callable) -> Callable:
                 filled = np.flatnonzero(np.diff(ends))
                 out = [None] * part.num_rows
                 if len(filled):
-                    signs = signatures([flat[ends[i]:ends[i + 1]] for i in filled], registers)
-                    for i, x in zip(filled, summary(signs), strict=True):
+                    sets = [flat[ends[i]:ends[i + 1]] for i in filled]
+                    for i, x in zip(filled, summary(sets), strict=True):
                         out[i] = x
                 rest = [n for n in part.schema.names if n != "shingles"]
                 yield pa.RecordBatch.from_arrays([*map(part.column, rest), pa.array(out, pa.list_(pa.int64()))], [*rest, "summary"])
@@ -169,7 +185,7 @@ def remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """
     sets = texts.join(stored(members.select("node").distinct(), "near-nodes"), "node", "left_semi").select(
         "node", "bands", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
-    drawn = stored(sets.mapInArrow(summarised(SKETCH_BITS, sketches), "node long, bands array<long>, summary array<long>"), "near-sketches")
+    drawn = stored(sets.mapInArrow(summarised(lambda s: sketches(signatures(s, SKETCH_BITS))), "node long, bands array<long>, summary array<long>"), "near-sketches")
     members = stored(members.join(drawn, "node"), "near-members")
     main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     outside = members.join(stored(main, "near-main"), "band").filter("root != main").drop("main")
@@ -192,7 +208,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     keyed = docs.select("doc_id", "text", node(F.col("text")).alias("node"))
     signed = stored(
         keyed.select(F.col("doc_id").cast("long"), "node", shingles(F.col("text")).alias("shingles"))
-        .mapInArrow(summarised(BANDS * ROWS, band_keys), "doc_id long, node long, summary array<long>")
+        .mapInArrow(summarised(all_bands), "doc_id long, node long, summary array<long>")
         .withColumnRenamed("summary", "bands"), "near-signed")
     members = signed.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))

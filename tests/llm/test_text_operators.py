@@ -197,6 +197,22 @@ def test_personal_data_matches_the_plain_patterns(spark):
         assert pii.checked(text) == sorted(want)
 
 
+def test_disguised_personal_data_is_found(spark):
+    # Made-up addresses and numbers.
+    rng = random.Random(14)
+    number = lambda: f"({rng.randrange(200, 999)}) 555-{rng.randrange(1000, 9999)}"
+    texts = []
+    for _ in range(400):
+        w = rng.choice(WORDS)
+        texts += [f"{prose(rng, 9)} {w}.{rng.randrange(10, 99)}@mail{rng.randrange(10)}.example.org {prose(rng, 9)}", f"{prose(rng, 9)} +1 {number()} {prose(rng, 9)}",
+                  f"{prose(rng, 9)} look at this. Then {prose(rng, 9)} {rng.randrange(10**7, 10**9)} {prose(rng, 5)}"]
+    model = pii.train(documents(spark, texts))
+    hidden = ["ann.lee (at) host (dot) com", "bob(at)mail(dot)host(dot)org", "cy [at] host [dot] net", "(651) 555-8500"]
+    new = [f"{prose(rng, 9)} {h} {prose(rng, 9)}" for h in hidden] + ["we look at this. Then 12345678 follows"]
+    got = {r.doc_id: [new[r.doc_id][s.start:s.end] for s in r.spans] for r in pii.scan(documents(spark, new), model).collect()}
+    assert got == {**{i: [h] for i, h in enumerate(hidden)}, 4: []}
+
+
 def test_boosted_trees_learn_and_calibrate():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 10, (4000, 3)).astype(float)  # counts, like most features of a span

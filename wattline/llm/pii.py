@@ -4,7 +4,8 @@ E-mail addresses, IP addresses, payment cards and telephone numbers in their ful
 form are found by pattern and check.  High-recall generators then propose every
 number-like and address-like span, overlapping ones too.  Boosted trees judge a
 proposal by its format and context; they learn from proposals that do or don't lie
-in a checked match, and a threshold calibrated on held-out documents picks the spans
+in a checked match, and from checked matches rewritten in the forms that the checks
+miss: addresses with "(at)" and "(dot)", telephone numbers without country code.  A threshold calibrated on held-out documents picks the spans
 to add, such as a telephone number without its country code.
 """
 
@@ -85,12 +86,32 @@ def features(text: str, start: int, end: int) -> list[float]:
     groups = re.findall(r"[0-9]+", s)
     return [
         len(s), len(digits), len(groups), max(map(len, groups), default=0), min(map(len, groups), default=0),
-        s.count("."), s.count("-"), s.count(" "), s.count("("), "(at)" in s or "[at]" in s or " at " in s,
+        s.count("."), s.count("-"), s.count(" "), s.count("("), "(at)" in s or "[at]" in s, " at " in s, "(dot)" in s or "[dot]" in s, ". " in s,
         luhn(digits) if digits else 0, before.endswith("+") or before[-3:].startswith("+"),
         *[bool(c.search(before)) for c in CONTEXT],
     ]
 
 
+def disguised(text: str, start: int, kind: int, end: int, way: int) -> list[float] | None:
+    """Features of a checked address or telephone number in a form that the checks
+    miss; ``way`` picks the form.  None if the generators don't propose it."""
+    s = text[start:end]
+    if KINDS[kind] == "email":
+        at, dot = ((" (at) ", " (dot) "), ("(at)", "(dot)"), (" [at] ", " [dot] "), (" (at) ", "."))[way % 4]
+        if way // 4 % 2:  # digits in most of a table's addresses shouldn't become their mark
+            s = re.sub("[0-9]", "", s)
+        name, host = s.split("@")
+        s = name + at + host.replace(".", dot)
+    elif KINDS[kind] == "phone":
+        s = re.sub(r"^\+(?:[0-9]{1,3}[ .-]+(?=[(0-9])|[0-9])", "", s)
+    else:
+        return None
+    before = text[max(0, start - 30):start]
+    place = len(before), len(before) + len(s)
+    around = before + s + text[end:end + 30]
+    return features(around, *place) if place in proposals(around) else None
+
+
 class Trees(NamedTuple):
     """Boosted trees whose levels each ask one question: feature > limit."""
 
@@ -150,7 +171,7 @@ def boost(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> Trees:
 def train(docs: DataFrame, sample: int = SAMPLE) -> Trees:
     """Learn from the proposals in up to ``sample`` documents, picked by hash.
 
-    A proposal counts as personal data if it lies in a checked match.
+    A proposal counts as personal data if it lies in a checked match or is a disguised one.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -161,6 +182,11 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Trees:
                     x.append(features(text, start, end))
                     y.append(any(s <= start and end <= e for s, _, e in sure))
                     fold.append(key % 4 == 0)
+                for i, (start, kind, end) in enumerate(sure[:20]):
+                    if (hidden := disguised(text, start, kind, end, key // 4 + i)) is not None:
+                        x.append(hidden)
+                        y.append(True)
+                        fold.append(key % 4 == 0)
             yield pa.RecordBatch.from_pydict({"x": pa.array(x, pa.list_(pa.float64())), "y": pa.array(y, pa.bool_()), "held": pa.array(fold, pa.bool_())})
 
     keys = docs.filter("text is not null").select(F.xxhash64("doc_id", "text").alias("key"), "text")

@@ -11,10 +11,11 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wattline.llm import bpe, classifier, embeddings, licenses, lm, minhash, mixing, pii, quality_rules, secrets
+from wattline.llm import alignment, bpe, classifier, embeddings, licenses, lm, minhash, mixing, pii, quality_rules, secrets, shared_lines
 from wattline.llm.common import fold, listed, stored
 
 TOKENIZER = "byte_bpe_50k.json"
+OTHER_TOKENIZER = "piece_bpe_32k.model"
 GOOD = 0.3  # documents with a lower quality score are rejected
 
 
@@ -22,9 +23,9 @@ def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The vocabulary file in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER)
+def tokenizer_path(name: str = TOKENIZER) -> str:
+    """A vocabulary file in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def count(spans: Column, rank: int) -> Column:
@@ -107,3 +108,15 @@ def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     return licenses.scan(table(spark, data_dir, "documents")).select(
         "doc_id", F.size("notices").cast("long").alias("n_notices"),
         F.array_join(F.array_sort(F.array_distinct("notices.family")), ",").alias("families"), "notices")
+
+
+def shared_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many lines every document loses to others that share them, and a digest of the rest."""
+    found = shared_lines.without_shared_lines(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def token_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the tokens of two published vocabularies line up on every document."""
+    found = alignment.aligned(table(spark, data_dir, "documents"), tokenizer_path(), tokenizer_path(OTHER_TOKENIZER))
+    return found.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")

@@ -61,6 +61,13 @@ def test_duplicates_compare_whole_payloads(spark):
     assert got == {("x", 2), (None, 2)}
 
 
+def test_duplicates_compare_nulls_as_equal(spark):
+    rows = [(None, "x", 1), (None, "x", 1), ("t", "x", None), ("t", "x", None), ("t", "x", None), (None, None, None), (None, None, None), ("x", None, 1)]
+    df = spark.createDataFrame(rows, "topic string, value string, s long").selectExpr("topic", "value", "timestamp_seconds(s) as timestamp")
+    got = {(r.topic, r.value, r.timestamp is None): r.copies for r in qa.duplicate_messages(df).collect()}
+    assert got == {(None, "x", False): 2, ("t", "x", True): 3, (None, None, True): 2}
+
+
 def test_location_energy_counts_across_hours_and_resets(spark):
     rows = [("a", 3500.0, 10.0), ("a", 3700.0, 14.0), ("a", 3700.0, 14.0), ("a", 3800.0, 1.0), ("a", 3900.0, 3.0),
             ("b", 3601.0, 5.0), ("b", 3602.0, 6.0), ("b", 3603.0, float("inf")), ("x", 0.0, 7.0)]

@@ -44,7 +44,7 @@ def test_compacted_tables_go_on_like_the_old_one(spark, scratch):
     tables.upsert_batch(rows(("a", 0.0, 9.0)), old)
     tables.compact(spark, old, keys, new)
     assert read(new) == read(old) == [("a", 9.0), ("b", 2.0), ("c", None)]
-    assert [f for f in os.listdir(new) if "=" in f] == ["batch_id=-1"] and spark.read.parquet(new).count() == 3
+    assert [f for f in os.listdir(new) if "=" in f] == [f"batch_id=-{tables.BATCH_RUNS}"] and spark.read.parquet(new).count() == 3
     tables.write_slice(rows(("b", 0.0, 2.0)), 1, new)  # the stream replays its last batch
     tables.write_slice(rows(("a", 0.0, 3.0), ("c", 0.0, 3.0)), 2, new)  # the backfilled row stays
     assert read(new) == [("a", 9.0), ("b", 2.0), ("c", 3.0)]
@@ -53,6 +53,20 @@ def test_compacted_tables_go_on_like_the_old_one(spark, scratch):
     assert read(newer) == [("a", 4.0), ("b", 2.0), ("c", 3.0)]
 
 
+def test_one_slice_of_very_many(spark, scratch):
+    path = os.path.join(scratch, "t")
+    row = spark.createDataFrame([("a", 0.0, 1.0)], SCHEMA)
+    for i in range(1_000):  # folders that any read of rows would stumble over
+        os.makedirs(os.path.join(path, f"batch_id={i}"))
+        with open(os.path.join(path, f"batch_id={i}", "part-0.parquet"), "w") as f:
+            f.write("not Parquet")
+    assert tables.upsert_batch(row, path) == tables.BATCH_RUNS
+    assert tables.upsert_batch(row, path) == tables.BATCH_RUNS + 1
+    assert len(tables.slice_ids(spark, path)) == 1_002
+    assert [tuple(r) for r in tables.read_slice(spark, path, tables.BATCH_RUNS, row.schema).collect()] == [("a", 0.0, 1.0)]
+    assert tables.read_slice(spark, path, 5_000, row.schema).collect() == []
+
+
 def test_a_table_without_slices_is_empty(spark, scratch):
     path, none = os.path.join(scratch, "t"), spark.createDataFrame([], SCHEMA)
     tables.write_slice(none, 0, path)

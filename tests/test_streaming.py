@@ -12,6 +12,7 @@ from wattline.operators.profiles import METER
 from wattline.operators.registry import sensor_topics
 from wattline.operators.rollup import meter_rollup
 from wattline.plans import inputs
+from wattline.plans.streams import add_open_counts
 from wattline.sinks import tables
 from wattline.sources.messages import ENVELOPE, read_messages
 from wattline.streaming import jobs
@@ -108,12 +109,19 @@ def test_rollup_stream_into_a_caller_given_sink(spark, scratch):
 def test_topic_counts_stream_appends_finished_windows(spark, scratch):
     landed = os.path.join(scratch, "landed")
     _land(spark, landed, [[0, 10, 70], [200], [400]])
-    stream = read_messages(spark, landed + "/*.parquet", streaming=True, max_files_per_trigger=1)
+    spark.createDataFrame([(None, "x", datetime.datetime.fromtimestamp(T0 + s)) for s in (5, 395, 401)], ENVELOPE).coalesce(1).write.parquet(f"{landed}/x")
+    for f in os.listdir(f"{landed}/x"):  # messages without a topic come last
+        if f.endswith(".parquet"):
+            os.rename(f"{landed}/x/{f}", f"{landed}/last.parquet")
+    stream = read_messages(spark, landed + "/*.parquet", streaming=True)
     out = os.path.join(scratch, "counts")
     jobs.await_all([jobs.start_topic_counts(stream, out, os.path.join(scratch, "cp"), state_partitions=2)])
-    got = sorted((r["messages"], r["window_start"].minute) for r in spark.read.parquet(out).collect())
+    counts = lambda df: sorted((r.topic or "", r.window_start.minute, r.messages) for r in df.collect())
     # windows are appended once the 1-second watermark has passed their end
-    assert (2, 0) in got and (1, 1) in got
+    closed = [("", 0, 1), (TOPIC, 0, 2), (TOPIC, 1, 1), (TOPIC, 3, 1)]
+    assert counts(spark.read.parquet(out)) == closed
+    messages = read_messages(spark, landed + "/*.parquet")
+    assert counts(add_open_counts(messages, out, f"{scratch}/open")) == sorted([*closed, ("", 6, 2), (TOPIC, 6, 1)])
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 

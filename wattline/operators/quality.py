@@ -58,13 +58,12 @@ def sensor_last_seen(messages: DataFrame, topics: DataFrame) -> DataFrame:
 def duplicate_messages(messages: DataFrame) -> DataFrame:
     """Groups of messages equal in topic, value and receive time, with their size.
 
-    Payloads are counted by hash first; only the texts of hashes that repeat are
-    shuffled and compared.
+    Nulls count as equal.  Messages are counted by one hash first; only those whose hash
+    repeats are shuffled and compared.
     """
-    keyed = messages.withColumn("value_hash", F.xxhash64("value"))
-    keys = ["topic", "timestamp", "value_hash"]
-    repeated = keyed.groupBy(*keys).count().where("count > 1").select(*keys)
-    grouped = keyed.join(repeated, keys, "left_semi").groupBy("topic", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
+    keyed = messages.withColumn("hash", F.xxhash64("topic", "timestamp", "value"))
+    repeated = keyed.groupBy("hash").count().where("count > 1").select("hash")
+    grouped = keyed.join(repeated, "hash", "left_semi").groupBy("topic", "value", "timestamp").agg(F.count(F.lit(1)).alias("copies"))
     return grouped.where(F.col("copies") >= 2)
 
 

@@ -12,6 +12,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from wattline.operators.alerts import ALERT_COLUMNS, alert_records
 from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE, Profile
@@ -107,15 +108,24 @@ def topic_minute_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw messages per topic and receive-time minute, streamed to a table.
 
     The stream appends the windows that its watermark has passed.  Those still open
-    when the messages end are counted in a batch run and appended to a second table;
-    the result is both.
+    when the messages end start after the last finished one, so a batch run counts only
+    the messages from there on and writes a second table; the result is both.
     """
     base = run_dir(spark, "topic_minute_counts")
     stream = inputs.messages(spark, data_dir, streaming=True)
     jobs.await_all([jobs.start_topic_counts(stream, f"{base}/finished", f"{base}/checkpoint",
                                             state_partitions=spark.sparkContext.defaultParallelism)])
-    counts = count_topics(inputs.messages(spark, data_dir), lateness=None)
-    finished = spark.read.schema(counts.schema).parquet(f"{base}/finished")
-    still_open = counts.join(finished.select("topic", "window_start"), ["topic", "window_start"], "left_anti")
-    still_open.select(*counts.columns).write.mode("append").parquet(f"{base}/open")
-    return finished.union(spark.read.schema(counts.schema).parquet(f"{base}/open"))
+    return add_open_counts(inputs.messages(spark, data_dir), f"{base}/finished", f"{base}/open")
+
+
+def add_open_counts(messages: DataFrame, finished_path: str, open_path: str) -> DataFrame:
+    """The finished windows of a topic count stream with those that it still holds open.
+
+    Messages without a receive time belong to no window.
+    """
+    spark, schema = messages.sparkSession, count_topics(messages).schema
+    finished = spark.read.schema(schema).parquet(finished_path)
+    until = finished.agg(F.max("window_end")).first()[0]
+    rest = messages if until is None else messages.where(F.col("timestamp") >= F.lit(until))
+    count_topics(rest, lateness=None).write.parquet(open_path)
+    return finished.union(spark.read.schema(schema).parquet(open_path))

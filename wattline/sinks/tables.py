@@ -11,7 +11,8 @@ ids from ``BATCH_RUNS`` on, so they never replace a stream's slice, and their ro
 win over the stream's, before and after a restart.  Every row carries the id it was
 written under as its version.  :func:`compact` copies the latest rows, versions
 included, to a new table of one slice, so later and replayed batches meet them as
-they would have met the old slices.
+they would have met the old slices.  Slice ids are read from folder names, never from
+rows, so going on with a table costs the same however much it holds.
 
 An *append table* (alerts, rejects) is written the same way, slice per batch,
 and read back whole.
@@ -19,6 +20,7 @@ and read back whole.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
@@ -29,7 +31,6 @@ from pyspark.sql import types as T
 BATCH = "batch_id"
 VERSION = "version"
 BATCH_RUNS = 1 << 40  # first slice id of batch runs
-COMPACTED = -1  # slice id that no batch replaces
 
 
 def write_slice(df: DataFrame, batch_id: int, path: str) -> None:
@@ -56,10 +57,28 @@ def all_slices(spark: SparkSession, path: str, schema: T.StructType | None = Non
         return spark.createDataFrame([], T.StructType([*schema.fields, *[T.StructField(c, T.LongType()) for c in (VERSION, BATCH)]]))
 
 
+def slice_ids(spark: SparkSession, path: str) -> set[int]:
+    """Ids of a table's slices, from one listing of its folder; none for an absent table."""
+    hadoop, lang = spark._jvm.org.apache.hadoop.fs, spark._jvm.org.apache.commons.lang3
+    folder = hadoop.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not files.exists(folder):
+        return set()
+    names = lang.ArrayUtils.toString(hadoop.FileUtil.stat2Paths(files.listStatus(folder)))  # one text instead of a call per folder
+    return {int(i) for i in re.findall(rf"/{BATCH}=(-?\d+)(?=[,}}])", names)}
+
+
 def next_batch_id(spark: SparkSession, path: str) -> int:
-    """The slice id for a batch run: after those of all batch runs so far."""
-    top = all_slices(spark, path, T.StructType()).agg(F.max(VERSION)).first()[0]
-    return max(BATCH_RUNS, int(top or 0) + 1)
+    """The slice id for a batch run: after those of all batch runs so far.
+
+    A compacted slice is named after the last batch run in it, with a minus sign.
+    """
+    return max(BATCH_RUNS, max(map(abs, slice_ids(spark, path)), default=0) + 1)
+
+
+def read_slice(spark: SparkSession, path: str, batch_id: int, schema: T.StructType) -> DataFrame:
+    """The rows of one slice; no other slice is listed or read."""
+    return all_slices(spark, f"{path}/{BATCH}={batch_id}", schema).drop(VERSION, BATCH)
 
 
 def read_slices(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
@@ -89,7 +108,8 @@ def compact(spark: SparkSession, path: str, keys: Sequence[str], into: str,
     then start its jobs with the new path and their old checkpoint.
     """
     latest = _latest(all_slices(spark, path, schema), keys)
-    latest.withColumn(BATCH, F.lit(COMPACTED).cast("bigint")).write.partitionBy(BATCH).parquet(into)
+    last_run = next_batch_id(spark, path) - 1
+    latest.withColumn(BATCH, F.lit(-last_run).cast("bigint")).write.partitionBy(BATCH).parquet(into)
 
 
 def upsert_batch(df: DataFrame, path: str) -> int:

@@ -32,8 +32,3 @@ def read_registry_document(spark: SparkSession, path: str) -> DataFrame:
         F.col("pos").cast("bigint").alias("pos"),
         "e.sensor_id", "e.location", "e.channel", "e.mac_id",
     )
-
-
-def registry_entries(document_rows: DataFrame) -> DataFrame:
-    """Document rows in the registry table layout (``entry_pos`` from ``pos``)."""
-    return document_rows.select(F.col("pos").alias("entry_pos"), "sensor_id", "location", "channel", "mac_id")

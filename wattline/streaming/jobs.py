@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattline import settings
 from wattline.operators import decode as dec
-from wattline.operators.alerts import ALERT_COLUMNS, alert_records, alert_requests
+from wattline.operators.alerts import alert_records, alert_requests
 from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE, Profile
 from wattline.operators.quality import topic_minute_counts
 from wattline.operators.rollup import climate_rollup, meter_rollup, temperature_rollup, with_event_time
@@ -109,7 +109,7 @@ def start_rollup(envelope: DataFrame, topics: DataFrame, profile: Profile,
 def _store_and_deliver(alerts_table: str, deliveries: str, sender: Callable[[str], object] | None):
     def handle(batch: DataFrame, batch_id: int) -> None:
         tables.write_slice(batch, batch_id, alerts_table)
-        stored = tables.all_slices(batch.sparkSession, alerts_table, batch.schema).where(F.col(tables.BATCH) == F.lit(batch_id))
+        stored = tables.read_slice(batch.sparkSession, alerts_table, batch_id, batch.schema)
         tables.write_slice(deliver(stored, sender), batch_id, deliveries)
     return handle
 
@@ -159,7 +159,3 @@ def await_all(queries: list[StreamingQuery]) -> None:
         q.awaitTermination()
         if q.exception() is not None:
             raise q.exception()
-
-
-def alert_table_rows(alerts: DataFrame) -> DataFrame:
-    return alerts.select(*ALERT_COLUMNS)

@@ -10,6 +10,7 @@ from wattline.session import run_dir
 # A word is a run of characters other than blanks, tabs and line breaks.
 WORD = r"[^ \x09-\x0D]+"
 SPACE = r"[ \x09-\x0D]+"
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -17,11 +18,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 
     This cuts the lineage, survives lost executors and tells the optimizer the
     table's true size, so that small sides of joins are broadcast by Spark's own
-    threshold.
+    threshold.  The shuffle files behind the table go once it is written.
     """
     spark = df.sparkSession
     path = run_dir(spark, job)
-    df.write.parquet(path)
+    before = spark.conf.get(SHUFFLE_CLEANUP, "false")
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -18,7 +18,6 @@ def star(links: DataFrame, large: bool) -> DataFrame:
     both = links.union(links.select("b", "a"))
     near = both if large else both.filter("b < a")
     low = near.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    low = stored(low, "component-minima")
     moved = near.join(low, "a")
     if large:
         return moved.filter("b > a").select(F.col("b").alias("a"), F.col("m").alias("b"))

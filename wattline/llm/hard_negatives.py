@@ -31,7 +31,7 @@ from wattline.llm.common import stored
 SCALE = 256
 POSITIVES, NEGATIVES = 5, 10
 BAND = (30, 90)  # percent of the positive's score
-ANCHORS, ROWS = 4_096, 65_536  # anchors and rows in a task on average
+ANCHORS, ROWS = 4_096, 16_384  # anchors and rows in a task on average
 PART = 8_192  # rows weighed at a time
 LAYERS = 5  # codes of a row; each leaves over about 0.6 of the length before
 PLANES = 8  # bit planes of an anchor

@@ -9,9 +9,10 @@ texts agree in a register with their probability Jaccard similarity.
 Bands of registers bring candidates together, and the Jaccard similarity of the
 shingle sets verifies them.  Texts are linked first to the leader with which they
 share most bands, in rounds with other leaders while that links many.  Only texts
-still outside their band's main class are then compared with each member, by long
-sketches first.  A group of thousands of copies thus costs a few comparisons a text
-instead of all its pairs.
+still outside their band's main class are then compared with each member: by short
+sketches inside the band, and the pairs left by long ones, which are kept once a text.
+A group of thousands of copies thus costs a few comparisons a text instead of all its
+pairs.
 """
 
 from __future__ import annotations
@@ -34,6 +35,7 @@ WORTHWHILE = 0.01  # share of texts that a round must link for another one
 # Two sketches of texts of similarity 0.8 differ in 205 of 2,048 bits on average, and
 # in more than 270 for one pair in a million; at similarity 0.7 they differ in 307.
 SKETCH_BITS, SKETCH_APART = 2048, 270
+SHORT_BITS, SHORT_APART = 256, 52  # the sketch's beginning, with a smaller loss
 CHUNK = 2_000  # texts signed at a time
 
 
@@ -181,19 +183,22 @@ def remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
     """Pairs (a, b) of a text outside its band's main class and any other member of
     another class, unless their sketches are clearly different.
 
-    A pair is made in the first of its common bands only.
+    Rows of a band carry the short sketch only; the long ones meet the pairs that it leaves.
     """
     sets = texts.join(stored(members.select("node").distinct(), "near-nodes"), "node", "left_semi").select(
-        "node", "bands", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
-    drawn = stored(sets.mapInArrow(summarised(lambda s: sketches(signatures(s, SKETCH_BITS))), "node long, bands array<long>, summary array<long>"), "near-sketches")
-    members = stored(members.join(drawn, "node"), "near-members")
+        "node", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
+    drawn = stored(sets.mapInArrow(summarised(lambda s: sketches(signatures(s, SKETCH_BITS))), "node long, summary array<long>"), "near-sketches")
+    short = [F.get("summary", F.lit(i)).alias(f"bits{i}") for i in range(SHORT_BITS // 64)]
+    members = stored(members.join(drawn.select("node", *short), "node"), "near-members")
     main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
     outside = members.join(stored(main, "near-main"), "band").filter("root != main").drop("main")
     a, b = outside.alias("a"), members.alias("b")
-    bits = [F.bit_count(F.get("a.summary", F.lit(i)).bitwiseXOR(F.get("b.summary", F.lit(i)))) for i in range(SKETCH_BITS // 64)]
-    close = F.when(sum(bits[1:], bits[0]) <= SKETCH_APART, F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band"))
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & close)
-    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
+    apart = sum(F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(SHORT_BITS // 64))
+    met = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & (apart <= SHORT_APART))
+    met = stored(met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), "near-met")
+    a, b = (drawn.select(F.col("node").alias(c), F.col("summary").alias(f"bits_{c}")) for c in "ab")
+    apart = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    return met.join(a, "a").join(b, "b").filter(apart <= SKETCH_APART).select("a", "b")
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -217,10 +222,10 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     nodes = stored(shared.select("node").distinct(), "near-nodes")
     needed = stored(
         signed.join(nodes, "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id"), F.first("bands").alias("bands")), "near-needed")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed")
     texts = stored(
         keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
-        .select("k.node", "text", "bands").dropDuplicates(["node"]), "near-texts")
+        .select("k.node", "text").dropDuplicates(["node"]), "near-texts")
 
     links = stored(docs.sparkSession.createDataFrame([], "a long, b long"), "near-links")
     members, turn, again = undecided(shared, links), 0, True

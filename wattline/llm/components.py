@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import stored
+from wattline.llm.common import discard, stored
 
 
 def star(links: DataFrame, large: bool) -> DataFrame:
@@ -36,7 +36,8 @@ def components(links: DataFrame) -> DataFrame:
     now = stored(links.distinct(), "component-links")
     while not settled(now):
         for large in (True, False):
-            now = stored(star(now, large).filter("a != b").distinct(), "component-links")
+            before, now = now, stored(star(now, large).filter("a != b").distinct(), "component-links")
+            discard(before)
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b")).distinct()
 
 

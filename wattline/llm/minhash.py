@@ -9,10 +9,9 @@ texts agree in a register with their probability Jaccard similarity.
 Bands of registers bring candidates together, and the Jaccard similarity of the
 shingle sets verifies them.  Texts are linked first to the leader with which they
 share most bands, in rounds with other leaders while that links many.  Only texts
-still outside their band's main class are then compared with each member: by short
-sketches inside the band, and the pairs left by long ones, which are kept once a text.
-A group of thousands of copies thus costs a few comparisons a text instead of all its
-pairs.
+still outside their band's main class are then compared with each member.  Long sketches,
+drawn once a text, rule pairs out before their texts are read.  A group of thousands of
+copies thus costs a few comparisons a text instead of all its pairs.
 """
 
 from __future__ import annotations
@@ -24,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import let, stored, words
+from wattline.llm.common import discard, let, stored, words
 from wattline.llm.components import components
 
 SHINGLE = 5
@@ -35,7 +34,6 @@ WORTHWHILE = 0.01  # share of texts that a round must link for another one
 # Two sketches of texts of similarity 0.8 differ in 205 of 2,048 bits on average, and
 # in more than 270 for one pair in a million; at similarity 0.7 they differ in 307.
 SKETCH_BITS, SKETCH_APART = 2048, 270
-SHORT_BITS, SHORT_APART = 256, 52  # the sketch's beginning, with a smaller loss
 CHUNK = 2_000  # texts signed at a time
 
 
@@ -163,9 +161,27 @@ def undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
     """Members of bands that hold several classes under the links found so far."""
     roots = stored(components(links), "near-classes")
     members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    members = stored(members, "near-members")
     bands = members.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-    return members.join(stored(bands.filter("lo != hi").select("band"), "near-bands"), "band", "left_semi")
+    left = stored(members.join(bands.filter("lo != hi").select("band"), "band", "left_semi"), "near-members")
+    discard(roots)
+    return left
+
+
+def drawn(texts: DataFrame) -> DataFrame:
+    """The sketch of every text over its distinct shingles: columns node and summary."""
+    sets = texts.select("node", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
+    return sets.mapInArrow(summarised(lambda s: sketches(signatures(s, SKETCH_BITS))), "node long, summary array<long>")
+
+
+def apart(a: str, b: str) -> Column:
+    """In how many bits two sketches differ."""
+    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64))
+
+
+def likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
+    """The pairs (a, b) whose sketches are not clearly different."""
+    a, b = (sketched.select(F.col("node").alias(c), F.col("summary").alias(f"bits_{c}")) for c in "ab")
+    return pairs.join(a, "a").join(b, "b").filter(apart("bits_a", "bits_b") <= SKETCH_APART).select("a", "b")
 
 
 def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
@@ -174,31 +190,21 @@ def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
     A band's leader is the member that a hash, salted by the turn, puts first.
     """
     first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")).alias("lead")
-    leaders = stored(members.groupBy("band").agg(first).select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root")), "near-leaders")
+    leaders = members.groupBy("band").agg(first).select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root"))
     met = members.join(leaders, "band").filter("root != lead_root").groupBy(F.col("node").alias("a"), "b").count()
     return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def remaining_pairs(members: DataFrame, texts: DataFrame) -> DataFrame:
+def remaining_pairs(members: DataFrame, sketched: DataFrame) -> DataFrame:
     """Pairs (a, b) of a text outside its band's main class and any other member of
     another class, unless their sketches are clearly different.
-
-    Rows of a band carry the short sketch only; the long ones meet the pairs that it leaves.
     """
-    sets = texts.join(stored(members.select("node").distinct(), "near-nodes"), "node", "left_semi").select(
-        "node", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
-    drawn = stored(sets.mapInArrow(summarised(lambda s: sketches(signatures(s, SKETCH_BITS))), "node long, summary array<long>"), "near-sketches")
-    short = [F.get("summary", F.lit(i)).alias(f"bits{i}") for i in range(SHORT_BITS // 64)]
-    members = stored(members.join(drawn.select("node", *short), "node"), "near-members")
     main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    outside = members.join(stored(main, "near-main"), "band").filter("root != main").drop("main")
+    members = stored(members.join(sketched, "node"), "near-sketched")
+    outside = members.join(stored(main, "near-main"), "band").filter("root != main")
     a, b = outside.alias("a"), members.alias("b")
-    apart = sum(F.bit_count(F.col(f"a.bits{i}").bitwiseXOR(F.col(f"b.bits{i}"))) for i in range(SHORT_BITS // 64))
-    met = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & (apart <= SHORT_APART))
-    met = stored(met.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct(), "near-met")
-    a, b = (drawn.select(F.col("node").alias(c), F.col("summary").alias(f"bits_{c}")) for c in "ab")
-    apart = sum(F.bit_count(F.get("bits_a", F.lit(i)).bitwiseXOR(F.get("bits_b", F.lit(i)))) for i in range(SKETCH_BITS // 64))
-    return met.join(a, "a").join(b, "b").filter(apart <= SKETCH_APART).select("a", "b")
+    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & (apart("a.summary", "b.summary") <= SKETCH_APART))
+    return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
@@ -227,15 +233,17 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
         .select("k.node", "text").dropDuplicates(["node"]), "near-texts")
 
-    links = stored(docs.sparkSession.createDataFrame([], "a long, b long"), "near-links")
-    members, turn, again = undecided(shared, links), 0, True
+    sketched = stored(drawn(texts), "near-sketches")
+    links, members = None, shared.withColumn("root", F.col("node"))
+    turn, again = 0, True
     while again:
         tried = stored(nearest_leaders(members, turn), "near-tried")
-        new = stored(verified(tried, texts, similar), "near-links")
+        new = stored(verified(stored(likely(tried, sketched), "near-likely"), texts, similar), "near-links")
         again = new.count() > WORTHWHILE * tried.count()
-        links, turn = links.union(new), turn + 1
-        members = undecided(shared, links)
-    links = links.union(stored(verified(remaining_pairs(members, texts), texts, similar), "near-links"))
+        links, turn = links.union(new) if links else new, turn + 1
+        before, members = members, undecided(shared, links)
+        discard(before, tried)
+    links = links.union(stored(verified(stored(remaining_pairs(members, sketched), "near-likely"), texts, similar), "near-links"))
 
     rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes"), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))

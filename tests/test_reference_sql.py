@@ -47,6 +47,9 @@ CASES = {
     "alert_episodes": (batch.alert_episodes, ref.ALERT_EPISODES),
     "location_energy_report": (batch.location_energy_report, ref.LOCATION_ENERGY_REPORT),
     "climate_rollup_stream": (streams.climate_rollup_stream, ref.CLIMATE_ROLLUP),
+    "debounced_alert_stream": (streams.debounced_alert_stream, ref.DEBOUNCED_ALERTS),
+    "peak_demand": (batch.peak_demand, ref.PEAK_DEMAND),
+    "climate_at_reading": (batch.climate_at_reading, ref.CLIMATE_AT_READING),
     "alert_counts": (batch.alert_counts, ref.ALERT_COUNTS),
     "meter_rollup_stream": (streams.meter_rollup_stream, ref.METER_ROLLUP),
     "temperature_rollup_stream": (streams.temperature_rollup_stream, ref.TEMPERATURE_ROLLUP_OF_MESSAGES),

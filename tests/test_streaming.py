@@ -6,6 +6,7 @@ import os
 import time
 import uuid
 
+import numpy as np
 from pyspark.sql import functions as F
 
 from wattline.operators.profiles import METER
@@ -16,6 +17,7 @@ from wattline.plans.streams import add_open_counts
 from wattline.sinks import tables
 from wattline.sources.messages import ENVELOPE, read_messages
 from wattline.streaming import jobs
+from wattline.streaming.notices import settle
 from support import assert_same_rows, data_dir
 
 T0 = 1704067200
@@ -149,3 +151,43 @@ def test_alert_stream_survives_quiet_batches_and_sends(spark, scratch):
     land("fault", 90)
     run()
     assert tables.read_slices(spark, f"{scratch}/alerts").count() == len(os.listdir(sent)) == 2
+
+
+def test_notices_of_lasting_faults():
+    def told(*readings, hold=60.0):
+        times, raised = np.array([t for t, _ in readings], float), np.array([r for _, r in readings], bool)
+        whole, _ = settle(times, raised, hold, (None, None, False, False))
+        state, parts = (None, None, False, False), []
+        for i in range(len(times)):  # one reading at a time gives the same
+            found, state = settle(times[i:i + 1], raised[i:i + 1], hold, state)
+            parts += found
+        assert parts == whole
+        return whole
+
+    assert told((0, 1), (59, 1), (60, 1), (500, 1)) == [("started", 0.0, 60.0)]
+    assert told((0, 1), (59, 1), (60, 0), (61, 1), (120, 1)) == []  # no run lasts
+    assert told((0, 0), (90, 0), (100, 1), (170, 1), (180, 0), (190, 1), (260, 1), (300, 0), (400, 0)) == [
+        ("started", 100.0, 170.0), ("ended", 300.0, 400.0)]
+    assert told((5, 1), (6, 0), hold=0.0) == [("started", 5.0, 5.0), ("ended", 6.0, 6.0)]
+
+
+def test_notices_survive_a_restart_and_disorder(spark, scratch):
+    landed = os.path.join(scratch, "landed")
+    topics = spark.createDataFrame([("data/a/dht/1", "cl-1", 7)], "topic string, sensor_id string, channel int")
+
+    def run(name, *readings):
+        rows = [("data/a/dht/1", f"{T0 + t},3,{temperature},40,3.6") for t, temperature in readings]
+        df = spark.createDataFrame(rows, "topic string, value string").withColumn("timestamp", F.timestamp_seconds(F.lit(T0)))
+        df.coalesce(1).write.parquet(f"{landed}/{name}")
+        stream = read_messages(spark, landed + "/*/*.parquet", streaming=True)
+        tables_at = [f"{scratch}/{n}" for n in ("notices", "rejects", "deliveries", "cp")]
+        jobs.await_all(jobs.start_notices(stream, topics, *tables_at, "http://alerts.invalid/", None, lateness="30 seconds", state_partitions=2))
+
+    run("a", (30, 50), (0, 50), (0, 20), (20, 50))
+    run("b", (10, 50), (10, 50), (100, 50), (95, 50))  # the fault goes on after a restart; 10 comes late but in time
+    run("c", (200, 20), (300, 20), (400, 20))
+    got = sorted((r.event, r.since - T0, r.TS - T0, r.url) for r in tables.read_slices(spark, f"{scratch}/notices").collect())
+    url = "http://alerts.invalid/?target_id=cl-1_3.0&level=danger&type=AnomalousTemperature&event="
+    assert [g[:3] for g in got] == [("ended", 200.0, 300.0), ("started", 0.0, 95.0)]
+    assert got[1][3].startswith(url + "started&since=")
+    assert tables.read_slices(spark, f"{scratch}/deliveries").count() == 2

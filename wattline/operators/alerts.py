@@ -118,6 +118,26 @@ def alert_counts(alerts: DataFrame) -> DataFrame:
     )
 
 
+def judged_readings(readings: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Every reading judged by each alert type: target_id, TS, type, level and alerts (1 or 0).
+
+    Null and NaN values are not judged, and readings without a finite device time are left out.
+    """
+    checks = F.array_compact(F.array(*[
+        F.when(_known(F.col(JUDGED[kind])), F.struct(
+            F.lit(kind).alias("type"), F.lit(LEVELS[kind]).alias("level"), rule.cast("bigint").alias("alerts")))
+        for kind, rule in rule_predicates(thresholds).items()]))
+    return readings.where(F.abs("TS") < F.lit(float("inf"))).select(
+        target_id(F.col("sensor_id"), F.col("id")).alias("target_id"), "TS", F.inline(checks))
+
+
+def notice_requests(notices: DataFrame, base: str) -> DataFrame:
+    """Each notice of a fault's start or end with the GET request that reports it."""
+    url = F.concat(F.lit(base), F.lit("?target_id="), form_encode(F.col("target_id")), *[
+        part for c in ("level", "type", "event", "since") for part in (F.lit(f"&{c}="), F.col(c).cast("string"))])
+    return notices.withColumn("url", url)
+
+
 def alert_episodes(readings: DataFrame, thresholds: Thresholds = Thresholds(), bucket_seconds: int = 60) -> DataFrame:
     """One row per fault: an unbroken run of device times that raise an alert type.
 
@@ -129,15 +149,9 @@ def alert_episodes(readings: DataFrame, thresholds: Thresholds = Thresholds(), b
     buckets and carried between them in one row per bucket, so a busy target's
     readings are never put in order in one task.
     """
-    rules = rule_predicates(thresholds)
-    checks = F.array_compact(F.array(*[
-        F.when(_known(F.col(JUDGED[kind])), F.struct(
-            F.lit(kind).alias("type"), F.lit(LEVELS[kind]).alias("level"), rule.cast("bigint").alias("alerts")))
-        for kind, rule in rules.items()]))
     keys = ["target_id", "type"]
     times = (
-        readings.where(F.abs("TS") < F.lit(float("inf")))
-        .select(target_id(F.col("sensor_id"), F.col("id")).alias("target_id"), "TS", F.inline(checks))
+        judged_readings(readings, thresholds)
         .groupBy(*keys, "level", "TS").agg(F.sum("alerts").alias("alerts"))
         .withColumn("quiet", F.when(F.col("alerts") == 0, F.col("TS")))
         .withColumn("bucket", F.floor(F.col("TS") / F.lit(float(bucket_seconds))))

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from wattline.operators import alerts as al
 from wattline.operators import decode as dec
+from wattline.operators import demand as de
 from wattline.operators import quality as qa
 from wattline.operators import registry as reg
 from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE
@@ -301,6 +302,17 @@ def temperature_missing_minutes(spark: SparkSession, data_dir: str) -> DataFrame
     return qa.missing_minutes(temperature_rollup(inputs.zone_readings(spark, data_dir)).select("sensor_id", "TS"))
 
 
+def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per meter and day, the highest mean load of 15 minutes in a row."""
+    return de.peak_demand(meter_rollup_of_messages(spark, data_dir).select("sensor_id", "TS", "W"))
+
+
+def climate_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stored meter readings with the temperature last measured in their building part."""
+    meters, climate = (inputs.stored_readings(spark, data_dir, t) for t in ("meter_readings", "climate_readings"))
+    return de.climate_at_reading(meters, climate, read_table(spark, data_dir, "sensor_registry"))
+
+
 def location_energy_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Energy used per building part and hour, from the stored meter readings."""
     readings = inputs.stored_readings(spark, data_dir, "meter_readings")

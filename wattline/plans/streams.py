@@ -13,6 +13,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from wattline.operators.alerts import ALERT_COLUMNS, alert_records
 from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE, Profile
@@ -22,6 +23,7 @@ from wattline.plans.batch import ALERT_BASE_URL
 from wattline.session import run_dir
 from wattline.sinks import tables
 from wattline.streaming import jobs
+from wattline.streaming.notices import NOTICE
 
 
 def _rollup_stream(spark: SparkSession, data_dir: str, profile: Profile, source: str, job: str) -> DataFrame:
@@ -95,6 +97,20 @@ def kafka_alert_stream(spark: SparkSession, data_dir: str,
     return _alert_table(spark, data_dir, "kafka", sender)
 
 
+def debounced_alert_stream(spark: SparkSession, data_dir: str, sender: Callable[[str], object] | None = None,
+                           base_url: str = ALERT_BASE_URL) -> DataFrame:
+    """Landed climate messages streamed to notices of lasting faults; the notice table.
+
+    The folder holds every message, so none has to be waited for.
+    """
+    base = run_dir(spark, "debounced_alert_stream")
+    jobs.await_all(jobs.start_notices(
+        inputs.messages(spark, data_dir, streaming=True), inputs.topics(spark, data_dir), f"{base}/notices", f"{base}/rejects",
+        f"{base}/deliveries", f"{base}/checkpoints", base_url, sender, lateness="0 seconds", state_partitions=spark.sparkContext.defaultParallelism))
+    schema = T.StructType.fromDDL(f"{NOTICE}, url string")
+    return tables.read_slices(spark, f"{base}/notices", schema).drop("url")
+
+
 def kafka_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Kafka record archived unparsed as key and value text."""
     base = run_dir(spark, "kafka_raw_archive")

@@ -12,6 +12,9 @@ LATENESS = "5 minutes"
 # receive time is rejected as 'bad_time' before it can move the watermark.
 LEAD_TOLERANCE_SECONDS = 60.0
 
+# How long a fault must last, and be gone, before its start and its end are reported.
+HOLD_SECONDS = 60.0
+
 # Watermark of the raw per-topic message counter (receive time).
 TOPIC_COUNT_LATENESS = "1 second"
 

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wattline import settings
 from wattline.operators import decode as dec
-from wattline.operators.alerts import alert_records, alert_requests
+from wattline.operators.alerts import alert_records, alert_requests, judged_readings, notice_requests
 from wattline.operators.profiles import CLIMATE, METER, TEMPERATURE, Profile
 from wattline.operators.quality import topic_minute_counts
 from wattline.operators.rollup import climate_rollup, meter_rollup, temperature_rollup, with_event_time
@@ -36,6 +36,7 @@ from wattline.operators.routing import receive_stamp, route_messages
 from wattline.sinks import tables
 from wattline.sinks.delivery import deliver
 from wattline.sources.kafka import kafka_decode
+from wattline.streaming.notices import fault_notices
 
 # Each profile's rollup and the keys of its table.
 ROLLUPS = {
@@ -134,6 +135,27 @@ def start_alerts(envelope: DataFrame, topics: DataFrame, alerts_table: str, reje
     return [alert_query, reject_query]
 
 
+def start_notices(envelope: DataFrame, topics: DataFrame, notices_table: str, rejects: str, deliveries: str,
+                  checkpoint: str, base_url: str, sender: Callable[[str], object] | None,
+                  hold_seconds: float = settings.HOLD_SECONDS, lateness: str = settings.LATENESS,
+                  trigger: dict | None = None, state_partitions: int | None = None) -> list[StreamingQuery]:
+    """Debounced alert job: one notice when a lasting fault starts and one when it ends.
+
+    A change counts once it has lasted ``hold_seconds`` of device time.  Readings wait
+    until the watermark, ``lateness`` behind the latest device time, has reached them, so
+    the order in which they arrive doesn't matter.  Notices are stored and delivered like
+    alerts; the state of running faults lives in the checkpoint.
+    """
+    decoded = _decoded(envelope, topics, CLIMATE)
+    timed = with_event_time(judged_readings(dec.accepted(decoded))).withWatermark("eventTime", lateness)
+    requests = notice_requests(fault_notices(timed, hold_seconds), base_url)
+    writer = (requests.writeStream.outputMode("append")
+              .option("checkpointLocation", f"{checkpoint}/notices")
+              .foreachBatch(_store_and_deliver(notices_table, deliveries, sender)))
+    notice_query = _start_stateful(_trigger(writer, trigger), envelope.sparkSession, state_partitions)
+    return [notice_query, start_quarantine(decoded, CLIMATE, rejects, f"{checkpoint}/rejects", trigger)]
+
+
 def start_raw_archive(records: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Copy every Kafka record, unparsed, to the archive at ``path`` (exactly once)."""

@@ -48,6 +48,7 @@ CASES = {
     "location_energy_report": (batch.location_energy_report, ref.LOCATION_ENERGY_REPORT),
     "climate_rollup_stream": (streams.climate_rollup_stream, ref.CLIMATE_ROLLUP),
     "debounced_alert_stream": (streams.debounced_alert_stream, ref.DEBOUNCED_ALERTS),
+    "silent_device_stream": (streams.silent_device_stream, ref.SILENT_DEVICES),
     "peak_demand": (batch.peak_demand, ref.PEAK_DEMAND),
     "climate_at_reading": (batch.climate_at_reading, ref.CLIMATE_AT_READING),
     "alert_counts": (batch.alert_counts, ref.ALERT_COUNTS),

@@ -191,3 +191,21 @@ def test_notices_survive_a_restart_and_disorder(spark, scratch):
     assert [g[:3] for g in got] == [("ended", 200.0, 300.0), ("started", 0.0, 95.0)]
     assert got[1][3].startswith(url + "started&since=")
     assert tables.read_slices(spark, f"{scratch}/deliveries").count() == 2
+
+
+def test_silences_are_reported_at_once_and_completed_later(spark, scratch):
+    landed, table = os.path.join(scratch, "landed"), os.path.join(scratch, "silences")
+    topics = spark.createDataFrame([("a", "s1", 3), ("b", "s2", 3)], "topic string, sensor_id string, channel int")
+
+    def run(name, *messages):
+        df = spark.createDataFrame([(topic, None, T0 + t) for topic, t in messages], "topic string, value string, t long")
+        df.select("topic", "value", F.timestamp_seconds("t").alias("timestamp")).coalesce(1).write.parquet(f"{landed}/{name}")
+        stream = read_messages(spark, landed + "/*/*.parquet", streaming=True)
+        jobs.await_all([jobs.start_silences(stream, topics, table, f"{scratch}/cp", lateness="0 seconds", state_partitions=2)])
+        found = tables.read_latest(spark, table, ["sensor_id", "last_received"], silent).select("sensor_id", F.unix_timestamp("last_received") - T0, F.unix_timestamp("resumed") - T0)
+        return sorted(map(tuple, found.collect()))
+
+    silent = spark.createDataFrame([], "sensor_id string, topic string, last_received timestamp, resumed timestamp").schema
+    assert run("a", ("a", 0), ("b", 300), ("b", 300), ("a", 0)) == []  # exactly the limit
+    assert run("b", ("unknown", 302)) == [("s1", 0, None)]
+    assert run("c", ("a", 400), ("a", 900)) == [("s1", 0, 400), ("s1", 400, 900), ("s2", 300, None)]

@@ -111,6 +111,16 @@ def debounced_alert_stream(spark: SparkSession, data_dir: str, sender: Callable[
     return tables.read_slices(spark, f"{base}/notices", schema).drop("url")
 
 
+def silent_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed messages streamed to the silences of registered sensors, lasting ones included."""
+    base = run_dir(spark, "silent_device_stream")
+    jobs.await_all([jobs.start_silences(
+        inputs.messages(spark, data_dir, streaming=True), inputs.topics(spark, data_dir), f"{base}/silences", f"{base}/checkpoint",
+        lateness="0 seconds", state_partitions=spark.sparkContext.defaultParallelism)])
+    schema = T.StructType.fromDDL("sensor_id string, topic string, last_received timestamp, resumed timestamp")
+    return tables.read_latest(spark, f"{base}/silences", ["sensor_id", "last_received"], schema)
+
+
 def kafka_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Kafka record archived unparsed as key and value text."""
     base = run_dir(spark, "kafka_raw_archive")

@@ -15,6 +15,9 @@ LEAD_TOLERANCE_SECONDS = 60.0
 # How long a fault must last, and be gone, before its start and its end are reported.
 HOLD_SECONDS = 60.0
 
+# A registered device counts as silent after this many seconds without a message.
+SILENCE_SECONDS = 300.0
+
 # Watermark of the raw per-topic message counter (receive time).
 TOPIC_COUNT_LATENESS = "1 second"
 

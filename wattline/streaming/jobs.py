@@ -37,6 +37,7 @@ from wattline.sinks import tables
 from wattline.sinks.delivery import deliver
 from wattline.sources.kafka import kafka_decode
 from wattline.streaming.notices import fault_notices
+from wattline.streaming.silences import silences
 
 # Each profile's rollup and the keys of its table.
 ROLLUPS = {
@@ -156,6 +157,20 @@ def start_notices(envelope: DataFrame, topics: DataFrame, notices_table: str, re
     return [notice_query, start_quarantine(decoded, CLIMATE, rejects, f"{checkpoint}/rejects", trigger)]
 
 
+def start_silences(envelope: DataFrame, topics: DataFrame, table: str, checkpoint: str,
+                   silence_seconds: float = settings.SILENCE_SECONDS, lateness: str = settings.TOPIC_COUNT_LATENESS,
+                   trigger: dict | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    """Upsert the silences of registered sensors into ``table``, keyed by sensor_id and last_received.
+
+    Any routed message is a sign of life, and any message at all moves time on.
+    """
+    routed = route_messages(envelope.withWatermark("timestamp", lateness), topics)
+    writer = (silences(routed, silence_seconds).writeStream.outputMode("append")
+              .option("checkpointLocation", checkpoint)
+              .foreachBatch(lambda df, batch_id: tables.write_slice(df, batch_id, table)))
+    return _start_stateful(_trigger(writer, trigger), envelope.sparkSession, state_partitions)
+
+
 def start_raw_archive(records: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Copy every Kafka record, unparsed, to the archive at ``path`` (exactly once)."""

@@ -42,13 +42,17 @@ CLASSES = (
     CharClass(r"", "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789+/_=-", 3.8),
 )
 # Candidates that are no secrets: without a digit or without a letter, UUIDs,
-# dated or counted names, runs of the alphabet, and placeholders.
+# and dated or counted names.
 ALLOWED = (
     r"^[^0-9]*$|^[^A-Za-z]*$"
     r"|^[0-9a-fA-F]{8}(-[0-9a-fA-F]{4}){3}-[0-9a-fA-F]{12}$"
     r"|^([A-Za-z][A-Za-z_/=+-]*|[_/=+-]*)[0-9]{1,8}$"
-    r"|(?i:abcdefgh|0123456789|123456789|example|placeholder|xxxxxx)"
 )
+# Runs of the alphabet and placeholders excuse the part of a candidate in which they stand.
+HARMLESS = r"[A-Za-z0-9]{0,40}(?i:abcdefgh|0123456789|123456789|example|placeholder|xxxxxx)[A-Za-z0-9]{0,40}"
+# Random keys mix letters and digits within a part; the words and numbers between the
+# separators of web addresses and file paths don't.
+MIXED = r"[A-Za-z][0-9]+[A-Za-z]|[0-9][A-Za-z]+[0-9]"
 
 
 def located(text: Column, pattern: str) -> Column:
@@ -104,13 +108,14 @@ def peak_entropy(chars: Column, alphabet: str) -> Column:
 
 def is_random(candidate: Column) -> Column:
     """Whether a candidate's entropy marks it as a key; decided by its first class."""
+    candidate = F.regexp_replace(candidate, HARMLESS, "")
     verdict = None
     for c in CLASSES:
         shown = F.lower(candidate) if c.alphabet.islower() else candidate
         hit = let(F.split(shown, ""), lambda chars: peak_entropy(chars, c.alphabet)) >= c.limit
         own = candidate.rlike(c.pattern)
         verdict = F.when(own, hit) if verdict is None else verdict.when(own, hit)
-    return F.when(candidate.rlike(ALLOWED), False).otherwise(verdict)
+    return F.when(candidate.rlike(ALLOWED) | ~candidate.rlike(MIXED), False).otherwise(verdict)
 
 
 def secret_spans(text: Column) -> Column:

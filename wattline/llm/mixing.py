@@ -1,15 +1,15 @@
 """Mixing sources to target weights by Pareto order sampling.
 
-Every source gets a target number of words.  A document's expected number of
-copies is its source's target over its source's size (times an optional
-preference); whole copies are certain, and the fraction left over is an
+Every source gets a target number of words.  Within it, a document's expected number
+of copies is in proportion to its preference and at most the allowed number, at the
+rate that meets the target.  Whole copies are certain, and the fraction left over is an
 inclusion probability.  Documents are then ranked by their random odds divided
 by their inclusion odds, and each source takes extra copies in that order until
 its target is met: a fixed-size sample with unequal probabilities.
 
-The cut in each source's order is found from a histogram of the ranking key and
-an exact look into a single bin, so a source holding most of the rows is never
-sorted in one task.
+The cut in each source's order is found from a histogram of the ranking key, a second
+histogram inside one of its bins and an exact look into a single bin of that, so a
+source holding most of the rows is never sorted in one task.
 """
 
 from __future__ import annotations
@@ -17,9 +17,22 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wattline.llm.common import WORD, stored
+from wattline.llm.common import WORD, let, stored, words
 
-BINS = 4096
+BITS = 12  # bits of the ranking key that each histogram tells apart
+# Preferences count in these steps, from one step to LEVELS steps.
+STEP, LEVELS = 1 / 16, 256
+
+
+def variety(text: Column) -> Column:
+    """How many different words a text has for its length: about 2 in ordinary prose,
+    less where it repeats itself; between 0.5 and 3.
+
+    Vocabulary grows more slowly than a text, so the count is set against the length
+    to the power of 3/4, and long texts aren't put at a disadvantage.
+    """
+    share = let(words(text), lambda w: F.size(F.array_distinct(w)) / F.pow(F.greatest(F.size(w), F.lit(1)), F.lit(0.75)))
+    return F.least(F.greatest(share, F.lit(0.5)), F.lit(3.0))
 
 
 def measured(docs: DataFrame, preference: Column | None = None, seed: int = 17) -> DataFrame:
@@ -28,20 +41,23 @@ def measured(docs: DataFrame, preference: Column | None = None, seed: int = 17)
     The draw depends on the id and the text only, so reruns agree and repeated
     rows share their fate.  A null text has size 0.  The input row travels in the
     struct ``row``, so no input column can clash with the new ones.
+    ``preference`` weighs documents against others of their source, by default the
+    :func:`variety` of their words.
     """
+    level = F.round((preference if preference is not None else variety(F.col("text"))).cast("double") / STEP)
     draw = F.xxhash64(F.lit(seed), F.col("doc_id"), F.col("text"))
     return docs.select(
         F.struct("*").alias("row"),
         F.col("source"),
         F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
-        F.greatest((preference if preference is not None else F.lit(1.0)).cast("double"), F.lit(1e-9)).alias("preference"),
+        (F.least(F.greatest(F.coalesce(level, F.lit(1.0)), F.lit(1.0)), F.lit(float(LEVELS))) * STEP).alias("preference"),
         draw.alias("tie"),
         ((F.shiftrightunsigned(draw, 11) + 0.5) / float(1 << 53)).alias("draw"),
     )
 
 
 def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, most: float) -> DataFrame:
-    """Target words of each source, from rows of (source, source_size, preferred).
+    """Target words of each source, from rows of (source, source_size).
 
     Sources in code-point order, null last, have the given weights in turn.  They
     split ``share`` times all words by weight; a target never exceeds ``most``
@@ -63,68 +79,101 @@ def source_targets(sizes: DataFrame, weights: tuple[float, ...], share: float, m
         .withColumn("full", F.col("poured") <= F.col("total"))
         .withColumn("level", (F.col("total") - F.sum(F.when(F.col("full"), F.col("room")).otherwise(0.0)).over(everything))
                     / F.sum(F.when(~F.col("full"), F.col("weight"))).over(everything))
-        .select("source", "source_size", "preferred",
+        .select("source", "source_size",
                 F.when(F.col("full"), F.col("room")).otherwise(F.least("room", F.col("level") * F.col("weight"))).alias("target"))
     )
 
 
+def with_rates(groups: DataFrame, targets: DataFrame, most: float) -> DataFrame:
+    """Add each source's ``rate``: the expected copies of a document of preference 1.
+
+    ``groups`` has the words of each source and preference (source, preference, words).
+    Preferred documents reach ``most`` copies first; running sums from the highest
+    preference down tell how far that goes before the target is met.
+    """
+    t = targets.withColumnRenamed("source", "of_source")
+    source = Window.partitionBy("source")
+    down = source.orderBy(F.desc("preference")).rowsBetween(Window.unboundedPreceding, 0)
+    wanted = F.col("words") * F.col("preference")
+    return (
+        groups.join(t, F.col("source").eqNullSafe(F.col("of_source")))
+        .withColumn("poured", most * F.sum("words").over(down)
+                    + most / F.col("preference") * (F.sum(wanted).over(source) - F.sum(wanted).over(down)))
+        .withColumn("full", F.col("poured") <= F.col("target") * (1 + 1e-12))
+        .groupBy("source", "source_size", "target")
+        .agg(F.sum(F.when(F.col("full"), F.col("words") * most).otherwise(0)).alias("certain"),
+             F.sum(F.when(~F.col("full"), wanted)).alias("open"))
+        .select("source", "source_size", "target",
+                F.when(F.col("target") <= 0, 0.0).when(F.col("open") > 0, (F.col("target") - F.col("certain")) / F.col("open"))
+                .otherwise(most / STEP).alias("rate"))
+    )
+
+
 def ranked(docs: DataFrame, targets: DataFrame, most: float) -> DataFrame:
     """Join documents to their source's target: certain copies and ranking key.
 
     ``rank`` is the random odds over the inclusion odds, squeezed into 0 to 1; a
-    document that may not be copied again has none.
+    document that may not be copied again has none.  ``bin`` holds its first bits.
     """
     t = targets.withColumnRenamed("source", "of_source")
-    expected = F.col("target") * F.col("preference") / F.greatest("preferred", F.lit(1e-9))
     chance = F.greatest(F.col("expected") - F.col("whole"), F.lit(1e-12))
     odds = F.col("draw") / (1 - F.col("draw")) / (chance / (1 - F.least(chance, F.lit(1 - 1e-12))))
     return (
         docs.join(t, F.col("source").eqNullSafe(F.col("of_source")))
         .drop("of_source")
-        .withColumn("expected", F.least(expected, F.lit(float(most))))
-        .withColumn("whole", F.floor("expected"))
+        .withColumn("expected", F.least(F.col("rate") * F.col("preference"), F.lit(float(most))))
+        .withColumn("whole", F.floor(F.col("expected") + 1e-9))  # rounding doesn't turn a certain copy into a likely one
         .withColumn("rank", F.when(F.col("whole") < most, odds / (1 + odds)))
-        .withColumn("bin", F.floor(F.col("rank") * BINS))
+        .withColumn("bin", F.floor(F.col("rank") * (1 << 2 * BITS)))
+    )
+
+
+def cut(bins: DataFrame) -> DataFrame:
+    """The bin of each source in which its words reach ``need``, and the words before it.
+
+    ``bins`` has the columns source, bin, words, need and start, the words before its
+    first bin.
+    """
+    upto = Window.partitionBy("source").orderBy("bin").rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        bins.withColumn("before", F.col("start") + F.sum("words").over(upto) - F.col("words"))
+        .filter(F.col("before") < F.col("need"))
+        .groupBy("source")
+        .agg(F.max(F.struct("bin", "before", "need")).alias("cut"))
+        .select(F.col("source").alias("of_source"), F.col("cut.bin").alias("cut_bin"), F.col("cut.before").alias("start"), F.col("cut.need").alias("need"))
     )
 
 
 def plan(sizes: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5, most: int = 2) -> DataFrame:
-    """Per source: its size and target, and the cut in its ranking order.
+    """Per source: its size, target and rate, and the cut in its ranking order.
 
     ``sizes`` holds the columns source, size, preference, tie and draw of
     :func:`measured`.  The result has one row per source.
     """
-    per_source = sizes.groupBy("source").agg(
-        F.sum("size").alias("source_size"), F.sum(F.col("size") * F.col("preference")).alias("preferred"))
-    targets = stored(source_targets(per_source, weights, share, most), "mix-targets")
+    groups = stored(sizes.groupBy("source", "preference").agg(F.sum("size").alias("words")), "mix-groups")
+    per_source = groups.groupBy("source").agg(F.sum("words").alias("source_size"))
+    targets = stored(with_rates(groups, source_targets(per_source, weights, share, most), most), "mix-targets")
     rows = ranked(sizes, targets, most)
-    bins = rows.groupBy("source", "target", "bin").agg(
+    same = F.col("source").eqNullSafe(F.col("of_source"))
+    coarse = F.shiftright("bin", BITS)
+    bins = rows.groupBy("source", "target", coarse.alias("bin")).agg(
         F.sum("size").alias("words"), F.sum(F.col("size") * F.col("whole")).alias("certain"))
-    source = Window.partitionBy("source")
-    upto = source.orderBy(F.col("bin").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, 0)
-    cut_bins = (
-        bins.withColumn("need", F.col("target") - F.sum("certain").over(source))
-        .withColumn("before", F.sum("words").over(upto) - F.col("words"))
-        .filter(F.col("bin").isNotNull() & (F.col("before") < F.col("need")))
-        .groupBy("source")
-        .agg(F.max_by(F.struct("bin", "before", "need"), "bin").alias("cut"))
-        .select("source", F.col("cut.bin").alias("cut_bin"), F.col("cut.before").alias("before"), F.col("cut.need").alias("need"))
-    )
-    cut_bins = stored(cut_bins, "mix-bins")
-    inside = cut_bins.withColumnRenamed("source", "of_source")
+    need = F.col("target") - F.sum("certain").over(Window.partitionBy("source"))
+    first = stored(cut(bins.withColumn("need", need).withColumn("start", F.lit(0)).filter("bin is not null")), "mix-bins")
+    inside = rows.join(first, same & (coarse == F.col("cut_bin"))).groupBy("source", "bin", "start", "need").agg(F.sum("size").alias("words"))
+    second = stored(cut(inside), "mix-inner-bins")
     order = Window.partitionBy("source").orderBy("rank", "tie")
     last = (
-        rows.join(inside, F.col("source").eqNullSafe(F.col("of_source")) & (F.col("bin") == F.col("cut_bin")))
-        .withColumn("reached", F.col("before") + F.sum("size").over(order))
+        rows.join(second, same & (F.col("bin") == F.col("cut_bin")))
+        .withColumn("reached", F.col("start") + F.sum("size").over(order))
         .filter(F.col("reached") - F.col("size") / 2 <= F.col("need"))
-        .groupBy("of_source")
+        .groupBy(F.col("source").alias("last_source"))
         .agg(F.max(F.struct("rank", "tie")).alias("last"))
     )
-    t, c = targets.alias("t"), cut_bins.select(F.col("source").alias("cut_source"), "cut_bin")
     return stored(
-        t.join(c, F.col("source").eqNullSafe(F.col("cut_source")), "left")
-        .join(last, F.col("source").eqNullSafe(F.col("of_source")), "left")
-        .select("t.*", "cut_bin", "last"),
+        targets.join(second.select("of_source", "cut_bin"), same, "left")
+        .join(last, F.col("source").eqNullSafe(F.col("last_source")), "left")
+        .drop("of_source", "last_source"),
         "mix-cuts",
     )
 

@@ -12,7 +12,9 @@ to add, such as a telephone number without its country code.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
+from itertools import accumulate
 from typing import NamedTuple
 
 import numpy as np
@@ -42,6 +44,7 @@ CONTEXT = (
     re.compile(r"(?i)isbn|issn|order|invoice|version|page|vol|fig|no\."),
 )
 SAMPLE = 20_000  # documents that training reads, at most
+PER_TEXT = 20  # proposals and matches that training takes from a text, spread over all of it
 TREES, DEPTH, RATE, PRECISION = 40, 3, 0.3, 0.98
 
 
@@ -79,6 +82,28 @@ def proposals(text: str) -> list[tuple[int, int]]:
     return sorted({m.span() for p in PROPOSALS for m in p.finditer(text)})
 
 
+class Places:
+    """Where a text's matches lie.  Questions take a search in a sorted list, so texts
+    with very many matches stay fast."""
+
+    def __init__(self, found: list[tuple[int, int, int]]):
+        self.starts = [s for s, _, _ in found]
+        self.reach = [0, *accumulate((e for _, _, e in found), max)]  # furthest end of the first matches
+
+    def hold(self, start: int, end: int) -> bool:
+        """Whether a span lies inside one match."""
+        return self.reach[bisect_right(self.starts, start)] >= end
+
+    def touch(self, start: int, end: int) -> bool:
+        """Whether a span overlaps a match."""
+        return self.reach[bisect_left(self.starts, end)] > start
+
+
+def spread(items: list, most: int) -> list:
+    """Up to ``most`` items at even distances; all of them if there are no more."""
+    return items[::-(-len(items) // most) or 1]
+
+
 def features(text: str, start: int, end: int) -> list[float]:
     """Format of a span and words around it."""
     s, before = text[start:end], text[max(0, start - 30):start]
@@ -168,8 +193,9 @@ def boost(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> Trees:
     return model._replace(threshold=float(p[order][good & last].min(initial=2.0))) if (good & last).any() else model
 
 
-def train(docs: DataFrame, sample: int = SAMPLE) -> Trees:
-    """Learn from the proposals in up to ``sample`` documents, picked by hash.
+def train(docs: DataFrame, sample: int = SAMPLE, per_text: int = PER_TEXT) -> Trees:
+    """Learn from the proposals in up to ``sample`` documents, picked by hash, and up to
+    ``per_text`` from each, so that a table of numbers doesn't outweigh the rest.
 
     A proposal counts as personal data if it lies in a checked match or is a disguised one.
     """
@@ -178,11 +204,12 @@ def train(docs: DataFrame, sample: int = SAMPLE) -> Trees:
             x, y, fold = [], [], []
             for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
                 sure = checked(text)
-                for start, end in proposals(text)[:20]:  # a table of numbers shouldn't outweigh the rest
+                places = Places(sure)
+                for start, end in spread(proposals(text), per_text):
                     x.append(features(text, start, end))
-                    y.append(any(s <= start and end <= e for s, _, e in sure))
+                    y.append(places.hold(start, end))
                     fold.append(key % 4 == 0)
-                for i, (start, kind, end) in enumerate(sure[:20]):
+                for i, (start, kind, end) in enumerate(spread(sure, per_text)):
                     if (hidden := disguised(text, start, kind, end, key // 4 + i)) is not None:
                         x.append(hidden)
                         y.append(True)
@@ -210,7 +237,8 @@ def scan(docs: DataFrame, model: Trees) -> DataFrame:
 
     def spans(text: str) -> list[dict]:
         found = checked(text)
-        open_to = [p for p in proposals(text) if not any(s < p[1] and p[0] < e for s, _, e in found)] if len(shared.value.leaves) else []
+        places = Places(found)
+        open_to = [p for p in proposals(text) if not places.touch(*p)] if len(shared.value.leaves) else []
         if open_to:
             p = likelihood(shared.value, np.array([features(text, *o) for o in open_to], float))
             end = 0

@@ -1,8 +1,8 @@
 """Line-first cleaning of documents.
 
 Rules for navigation, boilerplate, symbols, shouting and punctuation judge each
-line.  Failing lines are removed, and a document that loses too much of its text
-is rejected.  All of it runs as built-in SQL functions inside the row.
+line.  Failing lines are removed, and so are menus and page footers at a document's
+edges, in any language.  A document that loses too much of its text is rejected.  All of it runs as built-in SQL functions inside the row.
 """
 
 from __future__ import annotations
@@ -34,6 +34,10 @@ LINE_RULES = {
 }
 UNPUNCTUATED = 12
 PARAGRAPH = 40  # words from which a line is too long for boilerplate
+# A menu or footer is a run of at least EDGE lines, each shorter than SHORT characters and
+# without a mark that ends a sentence or part of one.
+EDGE, SHORT = 3, 60
+STOP = r"[.!?:;,…。！？：；，、؟۔।][\p{Pe}\p{Pf}\"']{0,3}[ \x09-\x0D]*$"
 
 
 def fails(line: Column) -> Column:
@@ -47,6 +51,20 @@ def fails(line: Column) -> Column:
     return any_rule
 
 
+def remaining(lines: Column) -> Column:
+    """The lines that stay: those that no rule fails, between the edges.
+
+    A text without any sentence, such as a list, has no edges.
+    """
+    def edge(first: Column) -> Column:
+        return F.when(first > EDGE, first - 1).otherwise(0)
+
+    running = F.transform(lines, lambda x: (F.length(x) >= SHORT) | x.rlike(STOP))
+    edges = let(running, lambda r: F.struct(
+        edge(F.array_position(r, True)).alias("top"), (F.size(r) - edge(F.array_position(F.reverse(r), True))).alias("end")))
+    return let(edges, lambda e: F.filter(lines, lambda x, i: (i >= e["top"]) & (i < e["end"]) & ~fails(x)))
+
+
 def repeated_words(w: Column) -> Column:
     """Words inside three-word windows that occur twice or more in the text.
 
@@ -76,7 +94,7 @@ def measures(text: Column) -> Column:
         F.length(F.regexp_replace(text, SYMBOLS, "")).cast("long").alias("n_symbols"),
         let(spoken, lambda x: F.struct(
             (F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("repeated"),
-            F.filter(x, lambda y: ~fails(y)).alias("good"),
+            remaining(x).alias("good"),
             F.aggregate(x, F.lit(0).cast("long"), lambda s, y: s + F.length(y)).alias("chars"))).alias("lines"),
     ))
 

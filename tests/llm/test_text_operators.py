@@ -113,6 +113,21 @@ def test_line_cleaning_counts_and_verdicts(spark):
         assert (got[i].n_words, got[i].word_chars, got[i].n_repeat_words) == (len(w), sum(map(len, w)), len(again))
 
 
+@pytest.mark.parametrize("menu, sentence, footer", [
+    (["Startseite", "Über uns", "Kontakt"], "Der Zug fährt heute erst am späten Abend ab, weil es schneit.", ["Impressum", "Datenschutz", "Alle Rechte vorbehalten"]),
+    (["Accueil", "À propos", "Nous écrire"], "Le train part ce soir, plus tard que prévu, car il neige.", ["Mentions légales", "Plan du site", "Haut de page"]),
+    (["首页", "关于我们", "联系方式"], "因为下雪，火车今晚才出发。", ["隐私政策", "网站地图", "返回顶部"]),
+])
+def test_menus_at_the_edges_go_in_any_language(spark, menu, sentence, footer):
+    rng = random.Random(18)
+    body = ["Ein Titel", *[f"{prose(rng, 9)}. {sentence}" for _ in range(9)], "a b c", *[f"{prose(rng, 9)}." for _ in range(20)]]
+    texts = ["\n".join([*menu, *body[1:], *footer]), "\n".join(body + footer[:2]), "\n".join(f"{w} {prose(rng, 4)}" for w in menu * 9)]
+    got = {r.doc_id: r for r in quality_rules.clean(documents(spark, texts)).collect()}
+    assert got[0].clean_text == "\n".join(body[1:])
+    assert got[1].clean_text == texts[1]  # a title or two closing lines are no menu
+    assert got[2].clean_text == texts[2]  # a list without any sentence has no edges
+
+
 def test_very_long_lines_and_candidates(spark):
     rng = random.Random(7)
     joined = "-".join(rng.choice(WORDS) for _ in range(20_000))
@@ -182,6 +197,38 @@ def test_mix_meets_targets(spark):
     assert max(share.values()) == pytest.approx(min(share.values()))
 
 
+def test_mix_includes_documents_at_their_intended_rates(spark):
+    # 400 sources of equal size and like documents: each is one draw of the same sample.
+    preferences = [0.5, 1, 1, 2, 3, 8]
+    docs = spark.createDataFrame([(s * 6 + i, "a b c d", f"{s:03}", str(p)) for s in range(400) for i, p in enumerate(preferences)], SCHEMA)
+    rows = mixing.measured(docs, docs["size"])
+    copies = Counter()
+    for r in mixing.with_copies(rows, mixing.plan(rows.drop("row"), (1,), 5 / 6)).collect():
+        copies[r.row.doc_id % 6] += r.copies
+    # 5 copies a source: the last document gets the most allowed, the others share 3 by preference.
+    want = [3 * p / 7.5 for p in preferences[:5]] + [2]
+    assert [copies[i] / 400 for i in range(6)] == pytest.approx(want, abs=0.08)
+
+
+def test_mix_prefers_varied_texts(spark):
+    rng = random.Random(15)
+    texts = [" ".join(f"{a}{b}" for a, b in zip(prose(rng, 100).split(), prose(rng, 100).split())), "so it goes " * 33, "", None]
+    got = [r.v for r in documents(spark, texts).select("doc_id", mixing.variety(mixing.F.col("text")).alias("v")).orderBy("doc_id").collect()]
+    assert got[0] > 2 and got[1:] == [0.5, 0.5, 0.5]
+
+
+def test_personal_data_among_very_many_matches():
+    rng = random.Random(16)
+    found = sorted((s, 0, s + rng.randrange(1, 30)) for s in rng.sample(range(3000), 200))
+    places = pii.Places(found)
+    for _ in range(2000):
+        a = rng.randrange(3000)
+        b = a + rng.randrange(1, 30)
+        assert places.hold(a, b) == any(s <= a and b <= e for s, _, e in found)
+        assert places.touch(a, b) == any(s < b and a < e for s, _, e in found)
+    assert pii.spread(list(range(100)), 20) == list(range(0, 100, 5)) and pii.spread([1, 2], 20) == [1, 2] and pii.spread([], 20) == []
+
+
 def test_personal_data_matches_the_plain_patterns(spark):
     # Made-up addresses and numbers.
     texts = ["a.b@c.de@f.gh @x.y", "1.2.3.4.5.6.7.8 and 300.1.1.1", "4111 1111 1111 1111 or 4111111111111112", "+1 (651) 555-8500, +12", "9" * 4000 + "@"]
@@ -244,6 +291,51 @@ def test_licence_notices_inside_long_lines():
     assert [n["family"] for n in licenses.notices(both, model)] == ["MIT", "CC-BY"]
 
 
+# The usual notices, as they stand in files.
+NOTICES = {
+    "MIT": """The MIT License (MIT)
+
+Copyright (c) 2020 A. Person
+
+Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software.""",
+    "BSD": """Copyright (c) 2020, A. Person
+
+Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met: redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer.""",
+    "GPL": """This file is part of Some Tool. Some Tool is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 2 of the License, or (at your option) any later version.""",
+    "AGPL": """You can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.""",
+    "LGPL": """This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General Public License as published by the Free Software Foundation; either version 2.1 of the License, or any later version.""",
+    "Apache": """Copyright 2020 A. Person. Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License. You may obtain a copy of the License at http://www.apache.org/licenses/LICENSE-2.0""",
+    "ISC": """Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.""",
+    "Zlib": """Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely, subject to the following restrictions: the origin of this software must not be misrepresented.""",
+    "EPL": """This program and the accompanying materials are made available under the terms of the Eclipse Public License v. 2.0 which is available at the address below.""",
+    "MPL": """This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not distributed with this file, you can get one.""",
+    "CC-BY-SA": """Text on this page is available under the Creative Commons Attribution-ShareAlike 3.0 International License, and more terms may apply.""",
+    "CC-BY-ND": """My photographs are licensed under a Creative Commons Attribution-NoDerivatives 4.0 International License, unless noted.""",
+}
+
+
+@pytest.mark.parametrize("margin", ["", "# ", " * "])
+def test_usual_licence_notices_are_found_when_wrapped(margin):
+    import textwrap
+
+    model, rng = licenses.train(), random.Random(17)
+    for family, notice in NOTICES.items():
+        wrapped = "\n".join(margin + line for part in notice.split("\n") for line in textwrap.wrap(part, 80 - len(margin)) or [""])
+        text = f"{prose(rng, 30)}.\n\n{wrapped}\n\n{prose(rng, 30)}."
+        assert {n["family"] for n in licenses.notices(text, model)} == {family}
+
+
+@pytest.mark.parametrize("text, families", [
+    ("The MIT License (MIT)", ["MIT"]), ("Licensed under CC BY-SA 4.0.", ["CC-BY-SA"]), ("Licensed under CC BY-ND 4.0.", ["CC-BY-ND"]),
+    ("Licensed under CC BY 3.0.", ["CC-BY"]), ("This is not released under the MIT License.", []),
+    ("The code was never licensed under the Apache License, Version 2.0.", []), ("SPDX-License-Identifier: Unlicense", []),
+    ("Not GPL. Released under the MIT License.", ["MIT"]), ("Licensed under the European Union Public Licence, version 1.2.", []),
+    ("Released under the Artistic License.", []), ("Drivers need a valid licence from the public office.", []),
+])
+def test_licence_families_and_denials(text, families):
+    assert [n["family"] for n in licenses.notices(text, licenses.train())] == families
+
+
 def test_language_model_prefers_the_order_it_has_seen(spark):
     import math
 

@@ -34,7 +34,7 @@ WAYS = 16  # branches of a node of the word tree
 # Hashed feature rows for each root of the training tokens: contexts that recur grow about
 # with the root, and so does the table that every partition returns.
 ROWS_PER_ROOT = 16
-STEP, STEP_TOKENS = 0.3, 16_384
+STEP, STEP_TOKENS = 0.3, 4_096
 BLOCK = 2_048  # decisions whose branches are weighed at a time
 CHUNK = 32_768  # tokens scored at a time
 TEXTS = 2_000  # texts held as tokens at a time
@@ -183,16 +183,20 @@ def descend(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, shares:
         z, total = odds(weights, shares, nodes[cut], rows[:, cut])
         np.divide(z, total[:, None], out=slope[cut])
     slope[np.arange(len(chosen)), chosen] -= 1
-    keys = np.sort(rows.ravel() << 32 | np.arange(rows.size))
-    flat, order = keys >> 32, keys & 0xFFFFFFFF
+    # Sorted by row, the first error of each row is copied; only further ones are summed.
+    keys = np.sort(rows.ravel() << 32 | np.tile(np.arange(len(nodes)), len(rows)))
+    flat, source = keys >> 32, keys & 0xFFFFFFFF
     new = np.append(True, flat[1:] != flat[:-1])
-    met = flat[new]
-    group = np.empty(rows.size, np.int64)
-    group[order] = np.cumsum(new) - 1
-    total = np.zeros((len(met), WAYS), np.float32)
-    for k, column in enumerate(np.ascontiguousarray(slope.T, np.float64)):
-        total[:, k] = np.bincount(group, np.tile(column, len(rows)), len(met))
-    seen[met] += np.bincount(group)
+    first = np.flatnonzero(new)
+    met, times = flat[first], np.diff(first, append=len(flat))
+    total = slope.take(source[first], axis=0)
+    again = np.flatnonzero(times > 1)
+    group, further = np.repeat(np.arange(len(again)), times[again] - 1), source[~new]
+    sums = np.empty((WAYS, len(again)), np.float32)
+    for k, column in enumerate(np.ascontiguousarray(slope.T)):
+        sums[k] = np.bincount(group, column.take(further), len(again))
+    total[again] += sums.T
+    seen[met] += times
     grown = squares.take(met, axis=0)
     grown += total * total
     squares[met] = grown
@@ -200,7 +204,8 @@ def descend(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, shares:
     np.sqrt(grown, out=grown)
     total *= STEP
     total /= grown
-    weights[met] -= total
+    np.subtract(weights.take(met, axis=0), total, out=total)
+    weights[met] = total
 
 
 def batches_of_ids(batch: pa.RecordBatch, vocabulary: Vocabulary, most: int) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:

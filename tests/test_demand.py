@@ -2,7 +2,7 @@
 
 import os
 
-from wattline.operators.demand import climate_at_reading, peak_demand
+from wattline.operators.demand import climate_at_reading, energy_load_curve, peak_demand
 from wattline.plans import hours
 from wattline.sinks import tables
 
@@ -19,6 +19,19 @@ def test_peaks_need_whole_windows_and_may_cross_midnight(spark):
     assert got == [("a", 0.0, 30.0, 1430 * 60.0), ("a", 86400.0, (5 * 40.0 + 10 * 10.0) / 15, 86400.0), ("c", 0.0, 5.0, 0.0)]
 
 
+def test_load_curve_fills_gaps_and_skips_resets(spark):
+    rows = [("a", 30.0, 1.0, 100.0), ("a", 30.0, 1.0, 100.0), ("a", 30.0, 2.0, 900.0), ("a", 210.0, 3.0, 118.0),  # 6 Wh a minute
+            ("a", 220.0, 4.0, NAN), ("a", 230.0, 5.0, 7.0), ("a", 240.0, 6.0, 9.0),  # a reset, then 2 Wh up to the minute's edge
+            ("b", 86_390.0, 1.0, 5.0), ("b", 86_410.0, 2.0, 9.0),  # across midnight
+            ("c", 60.0, 1.0, 5.0), ("d", 60.0, 1.0, None),
+            ("e", 0.0, 1.0, 0.0), ("e", 90_000_000.0, 2.0, 1_500_000.0)]  # a gap of years
+    got = energy_load_curve(spark.createDataFrame(rows, "sensor_id string, TS double, TS_RECV double, FwdWh double")).cache()
+    assert sorted(tuple(r) for r in got.where("sensor_id != 'e'").collect()) == [
+        ("a", 0.0, 3.0, False), ("a", 60.0, 6.0, True), ("a", 120.0, 6.0, True), ("a", 180.0, 5.0, False), ("a", 240.0, 0.0, False),
+        ("b", 86_340.0, 2.0, False), ("b", 86_400.0, 2.0, False), ("c", 60.0, 0.0, False)]
+    assert got.where("sensor_id = 'e' and estimated and abs(energy_Wh - 1) < 1e-9").count() == 1_499_999
+
+
 def test_climate_is_carried_to_later_readings(spark):
     registry = spark.createDataFrame([("m", "old", 0), ("m", "hall", 1), ("c1", "hall", 2), ("c2", "hall", 3), ("c3", "roof", 4)],
                                      "sensor_id string, location string, entry_pos long")

@@ -50,6 +50,7 @@ CASES = {
     "debounced_alert_stream": (streams.debounced_alert_stream, ref.DEBOUNCED_ALERTS),
     "silent_device_stream": (streams.silent_device_stream, ref.SILENT_DEVICES),
     "peak_demand": (batch.peak_demand, ref.PEAK_DEMAND),
+    "energy_load_curve": (batch.energy_load_curve, ref.ENERGY_LOAD_CURVE),
     "climate_at_reading": (batch.climate_at_reading, ref.CLIMATE_AT_READING),
     "alert_counts": (batch.alert_counts, ref.ALERT_COUNTS),
     "meter_rollup_stream": (streams.meter_rollup_stream, ref.METER_ROLLUP),

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wattline.operators.alerts import Thresholds
 
 DAY = 86_400
+MINUTE = 60
 
 
 def peak_demand(minutes: DataFrame, length: int = 15) -> DataFrame:
@@ -55,3 +56,37 @@ def climate_at_reading(meters: DataFrame, climate: DataFrame, registry: DataFram
     found = events.withColumn("last", F.when(F.col("location").isNotNull(), F.max("last").over(until))).where("reading is not null").join(carried, keys, "left")
     value = F.coalesce("last", "carried")
     return found.select("reading.sensor_id", "TS", "reading.TS_RECV", "reading.W", "location", value["TS"].alias("climate_TS"), value["temperature"].alias("temperature"))
+
+
+def energy_load_curve(readings: DataFrame) -> DataFrame:
+    """Energy used per meter and minute, without gaps: sensor_id, TS, energy_Wh, estimated.
+
+    What a meter's counter grew by between two readings is spread evenly over the time
+    between them; where it fell, it was reset and nothing is counted.  Every minute from a
+    meter's first to its last reading has a row, ``estimated`` if no reading lies in it.
+    Of readings with equal TS the first received counts, so repeated rows change nothing;
+    those whose counter is null, NaN or infinite don't count.  ``readings`` has usable times.
+
+    Readings are put in order inside days, and a day's last one is carried to the next.
+    """
+    finite = readings.where(F.abs("FwdWh") < F.lit(float("inf")))
+    counted = finite.groupBy("sensor_id", "TS").agg(F.min(F.struct("TS_RECV", "FwdWh")).alias("r")).select(
+        "sensor_id", F.floor(F.col("TS") / DAY).alias("day"), F.struct("TS", "r.FwdWh").alias("now"))
+    ends = counted.groupBy("sensor_id", "day").agg(F.max("now").alias("last"))
+    carried = ends.select("sensor_id", "day", F.lag("last").over(Window.partitionBy("sensor_id").orderBy("day")).alias("carried"))
+    before = F.lag("now").over(Window.partitionBy("sensor_id", "day").orderBy("now.TS"))
+    steps = counted.withColumn("before", before).join(carried, ["sensor_id", "day"]).withColumn("before", F.coalesce("before", "carried", "now"))
+    minute = lambda ts: F.floor(ts / MINUTE)
+    parts = steps.select(
+        "sensor_id", F.col("before.TS").alias("since"), F.col("now.TS").alias("until"),
+        F.greatest(F.col("now.FwdWh") - F.col("before.FwdWh"), F.lit(0.0)).alias("growth"),
+        minute(F.col("before.TS")).alias("first"), minute(F.col("now.TS")).alias("last"))
+    for size in (1_000_000, 1_000, 1):  # a gap of years makes no large array
+        block = F.explode(F.sequence(F.floor(F.col("first") / size), F.floor(F.col("last") / size)))
+        parts = parts.withColumn("block", block).withColumns({
+            "first": F.greatest("first", F.col("block") * size), "last": F.least("last", F.col("block") * size + (size - 1))})
+    start = F.col("first") * F.lit(float(MINUTE))
+    inside = F.greatest(F.least("until", start + MINUTE) - F.greatest("since", start), F.lit(0.0))
+    share = F.coalesce(F.try_divide(inside, F.col("until") - F.col("since")), F.lit(0.0))
+    return parts.groupBy("sensor_id", start.alias("TS")).agg(
+        F.sum(F.col("growth") * share).alias("energy_Wh"), F.every(F.col("first") != minute(F.col("until"))).alias("estimated"))

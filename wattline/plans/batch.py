@@ -307,6 +307,11 @@ def peak_demand(spark: SparkSession, data_dir: str) -> DataFrame:
     return de.peak_demand(meter_rollup_of_messages(spark, data_dir).select("sensor_id", "TS", "W"))
 
 
+def energy_load_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Energy used per meter and minute, gaps filled in, from the stored counters."""
+    return de.energy_load_curve(inputs.stored_readings(spark, data_dir, "meter_readings"))
+
+
 def climate_at_reading(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stored meter readings with the temperature last measured in their building part."""
     meters, climate = (inputs.stored_readings(spark, data_dir, t) for t in ("meter_readings", "climate_readings"))

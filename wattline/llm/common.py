@@ -12,18 +12,25 @@ from wattline.session import run_dir
 # A word is a run of characters other than blanks, tabs and line breaks.
 WORD = r"[^ \x09-\x0D]+"
 SPACE = r"[ \x09-\x0D]+"
+FILE_ROWS = 500_000  # rows that one file of a stored table should hold at least
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _folders: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()  # where stored tables lie
 
 
-def stored(df: DataFrame, job: str) -> DataFrame:
+def stored(df: DataFrame, job: str, rows: int | None = None) -> DataFrame:
     """Write ``df`` to a fresh folder of the shared storage and read it back.
 
     This cuts the lineage, survives lost executors and tells the optimizer the
     table's true size, so that small sides of joins are broadcast by Spark's own
     threshold.  The shuffle files behind the table go once it is written.
+
+    Give ``rows``, the most that the table can have, where it is known: a small table
+    then gets about a file per core instead of one per shuffle partition, whose
+    fixed costs would outweigh its rows.
     """
     spark = df.sparkSession
+    if rows is not None:
+        df = df.coalesce(max(spark.sparkContext.defaultParallelism, rows // FILE_ROWS))
     path = run_dir(spark, job)
     before = spark.conf.get(SHUFFLE_CLEANUP, "false")
     spark.conf.set(SHUFFLE_CLEANUP, "true")

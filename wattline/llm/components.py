@@ -33,10 +33,11 @@ def components(links: DataFrame) -> DataFrame:
     only if it has others.
     """
     links = links.toDF("a", "b").filter("a != b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
-    now = stored(links.distinct(), "component-links")
+    rows = 2 * links.count()  # a step makes at most two links of one
+    now = stored(links.distinct(), "component-links", rows)
     while not settled(now):
         for large in (True, False):
-            before, now = now, stored(star(now, large).filter("a != b").distinct(), "component-links")
+            before, now = now, stored(star(now, large).filter("a != b").distinct(), "component-links", rows)
             discard(before)
     return now.select(F.col("a").alias("node"), F.col("b").alias("root")).union(now.select("b", "b")).distinct()
 

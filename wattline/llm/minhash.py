@@ -30,7 +30,7 @@ SHINGLE = 5
 SIMILAR = 0.8
 # Texts of similarity 0.8 share one of 28 bands of 5 registers with probability 0.99998.
 BANDS, ROWS = 28, 5
-WORTHWHILE = 0.01  # share of texts that a round must link for another one
+WORTHWHILE = 0.05  # share of texts that a round must link for another one
 # Two sketches of texts of similarity 0.8 differ in 205 of 2,048 bits on average, and
 # in more than 270 for one pair in a million; at similarity 0.7 they differ in 307.
 SKETCH_BITS, SKETCH_APART = 2048, 270
@@ -157,12 +157,12 @@ def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     return both.filter(let(sets, close)).select("a", "b")
 
 
-def undecided(shared: DataFrame, links: DataFrame) -> DataFrame:
-    """Members of bands that hold several classes under the links found so far."""
-    roots = stored(components(links), "near-classes")
+def undecided(shared: DataFrame, links: DataFrame, most: int) -> DataFrame:
+    """Members of bands that hold several classes under the links found so far, at most ``most``."""
+    roots = stored(components(links), "near-classes", 2 * links.count())
     members = shared.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
     bands = members.groupBy("band").agg(F.min("root").alias("lo"), F.max("root").alias("hi"))
-    left = stored(members.join(bands.filter("lo != hi").select("band"), "band", "left_semi"), "near-members")
+    left = stored(members.join(bands.filter("lo != hi").select("band"), "band", "left_semi"), "near-members", most)
     discard(roots)
     return left
 
@@ -195,13 +195,13 @@ def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
     return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
 
-def remaining_pairs(members: DataFrame, sketched: DataFrame) -> DataFrame:
-    """Pairs (a, b) of a text outside its band's main class and any other member of
-    another class, unless their sketches are clearly different.
+def remaining_pairs(members: DataFrame, sketched: DataFrame, most: int) -> DataFrame:
+    """Pairs (a, b) of a text outside its band's main class and any other of its at most
+    ``most`` members of another class, unless their sketches are clearly different.
     """
     main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    members = stored(members.join(sketched, "node"), "near-sketched")
-    outside = members.join(stored(main, "near-main"), "band").filter("root != main")
+    members = stored(members.join(sketched, "node"), "near-sketched", most)
+    outside = members.join(stored(main, "near-main", most), "band").filter("root != main")
     a, b = outside.alias("a"), members.alias("b")
     pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & (apart("a.summary", "b.summary") <= SKETCH_APART))
     return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
@@ -221,14 +221,16 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
         keyed.select(F.col("doc_id").cast("long"), "node", shingles(F.col("text")).alias("shingles"))
         .mapInArrow(summarised(all_bands), "doc_id long, node long, summary array<long>")
         .withColumnRenamed("summary", "bands"), "near-signed")
+    count = signed.count()
+    most = 2 * BANDS * count  # band members
     members = signed.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
-    ends = stored(ends.filter("lo != hi").select("band"), "near-ends")
-    shared = stored(members.join(ends, "band").distinct(), "near-shared")
-    nodes = stored(shared.select("node").distinct(), "near-nodes")
+    ends = stored(ends.filter("lo != hi").select("band"), "near-ends", most)
+    shared = stored(members.join(ends, "band").distinct(), "near-shared", most)
+    nodes = stored(shared.select("node").distinct(), "near-nodes", count)
     needed = stored(
         signed.join(nodes, "node", "left_semi")
-        .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed")
+        .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed", count)
     texts = stored(
         keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
         .select("k.node", "text").dropDuplicates(["node"]), "near-texts")
@@ -237,17 +239,17 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     links, members = None, shared.withColumn("root", F.col("node"))
     turn, again = 0, True
     while again:
-        tried = stored(nearest_leaders(members, turn), "near-tried")
+        tried = stored(nearest_leaders(members, turn), "near-tried", count)
         new = stored(verified(stored(likely(tried, sketched), "near-likely"), texts, similar), "near-links")
         again = new.count() > WORTHWHILE * tried.count()
         links, turn = links.union(new) if links else new, turn + 1
-        before, members = members, undecided(shared, links)
+        before, members = members, undecided(shared, links, most)
         discard(before, tried)
-    links = links.union(stored(verified(stored(remaining_pairs(members, sketched), "near-likely"), texts, similar), "near-links"))
+    links = links.union(stored(verified(stored(remaining_pairs(members, sketched, most), "near-likely"), texts, similar), "near-links"))
 
-    rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes"), "node", "left")
+    rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes", 2 * links.count()), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))
-    smallest = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "near-smallest")
+    smallest = stored(rooted.groupBy("root").agg(F.min("doc_id").alias("component_id")), "near-smallest", count)
     return rooted.join(smallest, "root").select(
         "doc_id", "component_id", F.col("doc_id").eqNullSafe(F.col("component_id")).alias("kept"), "node")
 
@@ -260,7 +262,7 @@ def one_of_each(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     """
     found = near_duplicates(docs, similar).filter("kept").groupBy("component_id").agg(
         F.min("node").alias("keep_node"), F.count("*").alias("n"))
-    found = stored(found, "near-kept").withColumnRenamed("component_id", "keep_id")
+    found = stored(found, "near-kept", docs.count()).withColumnRenamed("component_id", "keep_id")
     rows = docs.select(F.struct("*").alias("row"), F.col("doc_id"), node(F.col("text")).alias("node"))
     kept = rows.join(found, F.col("doc_id").eqNullSafe(F.col("keep_id")) & (F.col("node") == F.col("keep_node")))
     single = kept.filter("n = 1").select("row.*")

@@ -49,6 +49,7 @@ CASES = {
     "climate_rollup_stream": (streams.climate_rollup_stream, ref.CLIMATE_ROLLUP),
     "debounced_alert_stream": (streams.debounced_alert_stream, ref.DEBOUNCED_ALERTS),
     "silent_device_stream": (streams.silent_device_stream, ref.SILENT_DEVICES),
+    "reading_store_stream": (streams.reading_store_stream, ref.READING_STORE),
     "peak_demand": (batch.peak_demand, ref.PEAK_DEMAND),
     "energy_load_curve": (batch.energy_load_curve, ref.ENERGY_LOAD_CURVE),
     "climate_at_reading": (batch.climate_at_reading, ref.CLIMATE_AT_READING),

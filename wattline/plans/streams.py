@@ -24,6 +24,7 @@ from wattline.session import run_dir
 from wattline.sinks import tables
 from wattline.streaming import jobs
 from wattline.streaming.notices import NOTICE
+from wattline.streaming.readings import stored_days
 
 
 def _rollup_stream(spark: SparkSession, data_dir: str, profile: Profile, source: str, job: str) -> DataFrame:
@@ -121,6 +122,15 @@ def silent_device_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.read_latest(spark, f"{base}/silences", ["sensor_id", "last_received"], schema)
 
 
+def reading_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Landed messages streamed to typed reading tables; what they hold per profile, sensor and day."""
+    base = run_dir(spark, "reading_store_stream")
+    jobs.await_all(jobs.start_reading_store(inputs.messages(spark, data_dir, streaming=True), inputs.topics(spark, data_dir),
+                                            f"{base}/readings", f"{base}/rejects", f"{base}/checkpoints"))
+    meters, zones, climate = (stored_days(spark, f"{base}/readings", p) for p in (METER, TEMPERATURE, CLIMATE))
+    return meters.union(zones).union(climate)
+
+
 def kafka_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every Kafka record archived unparsed as key and value text."""
     base = run_dir(spark, "kafka_raw_archive")

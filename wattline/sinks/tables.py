@@ -33,13 +33,16 @@ VERSION = "version"
 BATCH_RUNS = 1 << 40  # first slice id of batch runs
 
 
-def write_slice(df: DataFrame, batch_id: int, path: str) -> None:
-    """Write ``df`` as slice ``batch_id`` of the table at ``path``, replacing it."""
+def write_slice(df: DataFrame, batch_id: int, path: str, parts: Sequence[str] = ()) -> None:
+    """Write ``df`` as slice ``batch_id`` of the table at ``path``, replacing it.
+
+    Readers that filter by the columns ``parts`` open only the files that match.
+    """
     written = F.lit(int(batch_id)).cast("bigint")
     (df.withColumns({VERSION: written, BATCH: written})
        .write.mode("overwrite")
        .option("partitionOverwriteMode", "dynamic")
-       .partitionBy(BATCH)
+       .partitionBy(BATCH, *parts)
        .parquet(path))
 
 

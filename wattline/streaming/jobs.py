@@ -37,6 +37,7 @@ from wattline.sinks import tables
 from wattline.sinks.delivery import deliver
 from wattline.sources.kafka import kafka_decode
 from wattline.streaming.notices import fault_notices
+from wattline.streaming.readings import store_readings
 from wattline.streaming.silences import silences
 
 # Each profile's rollup and the keys of its table.
@@ -171,6 +172,25 @@ def start_silences(envelope: DataFrame, topics: DataFrame, table: str, checkpoin
     return _start_stateful(_trigger(writer, trigger), envelope.sparkSession, state_partitions)
 
 
+def start_reading_store(envelope: DataFrame, topics: DataFrame, store: str, rejects: str, checkpoint: str,
+                        lead_tolerance: float = settings.LEAD_TOLERANCE_SECONDS,
+                        trigger: dict | None = None) -> list[StreamingQuery]:
+    """Store the readings of all profiles in typed tables, each reading once.
+
+    Rejected rows, those with an unusable device time included, go to one table per
+    profile under ``rejects``.
+    """
+    started = []
+    for profile in ROLLUPS:
+        checked = dec.with_time_check(_decoded(envelope, topics, profile), lead_tolerance)
+        writer = (dec.accepted(checked).writeStream.outputMode("append")
+                  .option("checkpointLocation", f"{checkpoint}/{profile.type}")
+                  .foreachBatch(lambda df, batch_id, profile=profile: store_readings(df, batch_id, store, profile)))
+        started.append(_trigger(writer, trigger).start())
+        started.append(start_quarantine(checked, profile, f"{rejects}/{profile.type}", f"{checkpoint}/{profile.type}_rejects", trigger))
+    return started
+
+
 def start_raw_archive(records: DataFrame, path: str, checkpoint: str,
                       trigger: dict | None = None) -> StreamingQuery:
     """Copy every Kafka record, unparsed, to the archive at ``path`` (exactly once)."""

@@ -226,7 +226,26 @@ def test_personal_data_among_very_many_matches():
         b = a + rng.randrange(1, 30)
         assert places.hold(a, b) == any(s <= a and b <= e for s, _, e in found)
         assert places.touch(a, b) == any(s < b and a < e for s, _, e in found)
-    assert pii.spread(list(range(100)), 20) == list(range(0, 100, 5)) and pii.spread([1, 2], 20) == [1, 2] and pii.spread([], 20) == []
+    assert pii.spread(list(range(100)), 20) == [(i, pii.ONE // 5) for i in range(100)]
+    assert pii.spread([1, 2], 20) == [(1, pii.ONE), (2, pii.ONE)] and pii.spread([], 20) == []
+
+
+def test_personal_data_is_learnt_from_every_text(spark):
+    # Made-up addresses. All but a few of 21,000 texts hold none.
+    texts = ["so it goes"] * 20_900 + [f"write to ann{i}@mail.example.org" for i in range(100)]
+    docs = documents(spark, texts).repartition(4)
+    here, by_spark = pii.train(docs), pii.train(docs, few=0)
+    assert here.threshold <= 1 and here.threshold == by_spark.threshold
+    assert (here.asks == by_spark.asks).all() and (here.limits == by_spark.limits).all() and np.allclose(here.leaves, by_spark.leaves)
+
+
+def test_disguised_addresses_match_the_plain_pattern():
+    # Made-up addresses, whole and broken.
+    plain = re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z]{2,10})+")
+    rng = random.Random(18)
+    for _ in range(20_000):
+        text = "".join(rng.choice(["ann", "b.c", " ", " ", "(at)", "[at]", " at ", ".", "(dot)", "[dot]", "!", "x" * 70, "a7"]) for _ in range(rng.randrange(3, 16)))
+        assert pii.proposals(text) == [m.span() for m in plain.finditer(text)]
 
 
 def test_personal_data_matches_the_plain_patterns(spark):

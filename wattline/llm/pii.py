@@ -5,15 +5,19 @@ form are found by pattern and check.  High-recall generators then propose every
 number-like and address-like span, overlapping ones too.  Boosted trees judge a
 proposal by its format and context; they learn from proposals that do or don't lie
 in a checked match, and from checked matches rewritten in the forms that the checks
-miss: addresses with "(at)" and "(dot)", telephone numbers without country code.  A threshold calibrated on held-out documents picks the spans
-to add, such as a telephone number without its country code.
+miss: addresses with "(at)" and "(dot)", telephone numbers without country code.
+Every text takes part in that: proposals with equal features are counted together, and
+each level of a tree needs only sums over these counts.  A threshold calibrated on
+held-out documents picks the spans to add, such as a telephone number without its
+country code.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left, bisect_right
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Callable, Iterator
 from itertools import accumulate
 from typing import NamedTuple
 
@@ -32,19 +36,24 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+")
 IP = re.compile(r"(?<![0-9])[0-9]+(?:\.[0-9]+){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-PROPOSALS = (
+NUMBERS = (
     re.compile(r"(?<![0-9])\(?[0-9][0-9 ().-]{5,22}[0-9](?![0-9])"),
     re.compile(r"(?<![0-9])[0-9]{3,4}[ .-][0-9]{3,4}(?:[ .-][0-9]{3,4}){0,2}(?![0-9])"),
-    re.compile(r"[A-Za-z0-9._%+-]{1,64} ?(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z]{2,10})+"),
 )
+NUMBER_LIKE = re.compile(r"[0-9][0-9 ().-]{5}")  # part of every match of NUMBERS, and quick to rule out
+AT = re.compile(r"(?=\(at\)|\[at\]| at )")
+HOST = re.compile(r"(?:\(at\)|\[at\]| at ) ?[A-Za-z0-9-]{1,63}(?: ?(?:\.|\(dot\)|\[dot\]) ?[A-Za-z]{2,10})+")
 CONTEXT = (
     re.compile(r"(?i)phone|tel|call|fax|mobile|cell|whatsapp|contact"),
     re.compile(r"(?i)card|visa|master|amex|iban|account|payment"),
     re.compile(r"(?i)mail|write to|reach"),
     re.compile(r"(?i)isbn|issn|order|invoice|version|page|vol|fig|no\."),
 )
-SAMPLE = 20_000  # documents that training reads, at most
-PER_TEXT = 20  # proposals and matches that training takes from a text, spread over all of it
+PER_TEXT = 20  # what the proposals of a text weigh together in training, at most
+ONE = 1_000_000  # weight of a proposal; whole numbers add up the same in any order
+TOP = 255  # larger features count as this
+FEW = 100_000  # kinds of example that are held in memory at once
+GRID = 10_000  # steps of the threshold
 TREES, DEPTH, RATE, PRECISION = 40, 3, 0.3, 0.98
 
 
@@ -79,7 +88,17 @@ def checked(text: str) -> list[tuple[int, int, int]]:
 
 def proposals(text: str) -> list[tuple[int, int]]:
     """Spans (start, end) that might be personal data; they may overlap."""
-    return sorted({m.span() for p in PROPOSALS for m in p.finditer(text)})
+    found = {m.span() for p in NUMBERS for m in p.finditer(text)} if NUMBER_LIKE.search(text) else set()
+    end = 0
+    for at in AT.finditer(text):
+        stop = at.start() - (text[at.start() - 1:at.start()] == " ")
+        start = stop
+        while start > max(end, stop - 64) and text[start - 1] in LOCAL:
+            start -= 1
+        if start < stop and (host := HOST.match(text, at.start())):
+            end = host.end()
+            found.add((start, end))
+    return sorted(found)
 
 
 class Places:
@@ -99,9 +118,9 @@ class Places:
         return self.reach[bisect_left(self.starts, end)] > start
 
 
-def spread(items: list, most: int) -> list:
-    """Up to ``most`` items at even distances; all of them if there are no more."""
-    return items[::-(-len(items) // most) or 1]
+def spread(items: list, most: int) -> list[tuple]:
+    """Every item with its weight: ``ONE``, or less where more than ``most`` share theirs."""
+    return [(x, max(1, ONE * most // max(most, len(items)))) for x in items]
 
 
 def features(text: str, start: int, end: int) -> list[float]:
@@ -158,73 +177,106 @@ def likelihood(model: Trees, x: np.ndarray) -> np.ndarray:
 
 
 def boost(x: np.ndarray, y: np.ndarray, held: np.ndarray) -> Trees:
-    """Boost trees on the rows outside ``held``; calibrate the threshold on those in it.
+    """Boosted trees of examples in memory: features, truth, and whether they calibrate."""
+    return grown(lambda f: f(x.astype(np.uint8), y, held, np.ones(len(x))), x.shape[1])
+
+
+def grown(total: Callable[[Callable[..., np.ndarray]], np.ndarray], columns: int) -> Trees:
+    """Boost trees on the examples outside ``held``; calibrate the threshold on those in it.
 
-    The threshold is the lowest one whose held-out selection has the wanted precision;
-    without positive examples nothing is selected.
+    ``total`` adds up what a function makes of parts of the examples: their features
+    (``columns`` numbers up to ``TOP``), truth, ``held`` and weight.  The threshold is
+    the lowest one whose held-out selection has the wanted precision; without positive
+    examples nothing is selected.
     """
-    none = Trees(np.zeros((0, DEPTH), int), np.zeros((0, DEPTH)), np.zeros((0, 2**DEPTH)), 2.0)
-    a, b = x[~held], y[~held]
-    if not b.any() or not y[held].any():
-        return none
-    questions = [(f, q) for f in range(x.shape[1]) for q in np.unique(np.quantile(a[:, f], np.linspace(0, 1, 17)[:-1], method="lower"))]
-    answers = np.stack([a[:, f] > q for f, q in questions])
-    z, trees = np.zeros(len(a)), []
+    model = Trees(np.zeros((0, DEPTH), int), np.zeros((0, DEPTH)), np.zeros((0, 2**DEPTH)), 2.0)
+    if not total(lambda x, y, held, n: np.bincount(held[y], minlength=2)).all():
+        return model
     for _ in range(TREES):
-        p = 1 / (1 + np.exp(-z))
-        slope, curve, at, tree = b - p, p * (1 - p), np.zeros(len(a), int), []
+        asks, limits = np.zeros(0, int), np.zeros(0)
         for level in range(DEPTH):
-            gains = []
-            for answer in answers:
-                k = at + (answer << level)
-                gains.append((np.bincount(k, slope) ** 2 / (np.bincount(k, curve) + 1)).sum())
-            best = int(np.argmax(gains))
-            tree.append(questions[best])
-            at += answers[best].astype(int) << level
-        leaves = RATE * np.bincount(at, slope, 2**DEPTH) / (np.bincount(at, curve, 2**DEPTH) + 1)
-        z += leaves[at]
-        trees.append((tree, leaves))
-    model = Trees(np.array([[f for f, _ in t] for t, _ in trees]), np.array([[q for _, q in t] for t, _ in trees]),
-                  np.array([v for _, v in trees]), 2.0)
-    p, truth = likelihood(model, x[held]), y[held]
-    order = np.argsort(-p, kind="stable")
-    good = np.cumsum(truth[order]) / np.arange(1, len(order) + 1) >= PRECISION
-    last = np.append(p[order][1:] < p[order][:-1], True)  # ties are taken together
-    return model._replace(threshold=float(p[order][good & last].min(initial=2.0))) if (good & last).any() else model
-
-
-def train(docs: DataFrame, sample: int = SAMPLE, per_text: int = PER_TEXT) -> Trees:
-    """Learn from the proposals in up to ``sample`` documents, picked by hash, and up to
-    ``per_text`` from each, so that a table of numbers doesn't outweigh the rest.
-
-    A proposal counts as personal data if it lies in a checked match or is a disguised one.
+            def errors(x, y, held, n, model=model, asks=asks, limits=limits, size=columns * (TOP + 1) << level):
+                """Slope and curvature of the loss by leaf, feature and value."""
+                x, y, n = x[~held], y[~held], n[~held]
+                p = likelihood(model, x)
+                cell = ((leaf(x, asks, limits)[:, None] * columns + np.arange(columns)) * (TOP + 1) + x).ravel()
+                return np.concatenate([np.bincount(cell, np.repeat(v, columns), size) for v in (n * (y - p), n * p * (1 - p))])
+
+            below = total(errors).reshape(2, -1, columns, TOP + 1).cumsum(axis=3)
+            sides = np.concatenate([below, below[..., -1:] - below], axis=1)  # leaves of "no", then of "yes"
+            gains = (sides[0] ** 2 / (sides[1] + 1)).sum(axis=0)
+            # Questions that part the examples alike tie whatever the order of the sums.
+            ask, limit = np.unravel_index(np.argmax(np.round(gains / max(gains.max(), 1e-9), 9)), gains.shape)
+            asks, limits = np.append(asks, ask), np.append(limits, limit)
+        slope, curve = sides[:, :, ask, limit]
+        model = Trees(np.vstack([model.asks, asks]), np.vstack([model.limits, limits]), np.vstack([model.leaves, RATE * slope / (curve + 1)]), 2.0)
+
+    def chances(x, y, held, n):
+        """Weight of the false and the true held-out examples by likelihood."""
+        step = (likelihood(model, x[held]) * GRID).astype(int)
+        return np.bincount(step * 2 + y[held], n[held], 2 * GRID + 2)
+
+    chosen = total(chances).reshape(-1, 2)[::-1].cumsum(axis=0)[::-1]
+    good = np.flatnonzero((chosen[:, 1] > 0) & (chosen[:, 1] >= PRECISION * chosen.sum(axis=1)))
+    return model._replace(threshold=good[0] / GRID) if len(good) else model
+
+
+def examples(text: str, way: int, per_text: int) -> Iterator[tuple[list[float], bool, int]]:
+    """What a text teaches: features, whether they are of personal data, and the weight."""
+    sure = checked(text)
+    places = Places(sure)
+    for (start, end), n in spread(proposals(text), per_text):
+        yield features(text, start, end), places.hold(start, end), n
+    for i, ((start, kind, end), n) in enumerate(spread(sure, per_text)):
+        if (hidden := disguised(text, start, kind, end, way + i)) is not None:
+            yield hidden, True, n
+
+
+def arrays(batch: pa.RecordBatch | pa.Table) -> tuple[np.ndarray, ...]:
+    """Features, truth, ``held`` and weight of counted examples."""
+    x = np.frombuffer(b"".join(batch["x"].to_pylist()), np.uint8).reshape(batch.num_rows, -1)
+    y, held, n = (np.array(batch[c].to_pylist()) for c in ("y", "held", "n"))
+    return x, y, held, n / ONE
+
+
+def train(docs: DataFrame, per_text: int = PER_TEXT, few: int = FEW) -> Trees:
+    """Learn from the proposals in all texts.  Those of one text weigh at most as much as
+    ``per_text``, so that a table of numbers doesn't outweigh the rest.
+
+    A proposal counts as personal data if it lies in a checked match or is a disguised
+    one.  Up to ``few`` different examples are added up here, more of them by Spark.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x, y, fold = [], [], []
-            for key, text in zip(batch.column("key").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                sure = checked(text)
-                places = Places(sure)
-                for start, end in spread(proposals(text), per_text):
-                    x.append(features(text, start, end))
-                    y.append(places.hold(start, end))
-                    fold.append(key % 4 == 0)
-                for i, (start, kind, end) in enumerate(spread(sure, per_text)):
-                    if (hidden := disguised(text, start, kind, end, key // 4 + i)) is not None:
-                        x.append(hidden)
-                        y.append(True)
-                        fold.append(key % 4 == 0)
-            yield pa.RecordBatch.from_pydict({"x": pa.array(x, pa.list_(pa.float64())), "y": pa.array(y, pa.bool_()), "held": pa.array(fold, pa.bool_())})
+            found: Counter[tuple[bytes, bool, bool]] = Counter()
+            for key, text in zip(batch.column("key").to_pylist(), batch.column("text"), strict=True):
+                for x, y, n in examples(text.as_py(), key // 4, per_text):
+                    found[bytes(min(int(v), TOP) for v in x), y, key % 4 == 0] += n
+            x, y, held = zip(*found, strict=True) if found else ((), (), ())
+            yield pa.RecordBatch.from_pydict({"x": pa.array(x, pa.binary()), "y": pa.array(y, pa.bool_()), "held": pa.array(held, pa.bool_()),
+                                              "n": pa.array(found.values(), pa.int64())})
 
     keys = docs.filter("text is not null").select(F.xxhash64("doc_id", "text").alias("key"), "text")
-    limit = stored(keys.select("key").orderBy("key").limit(sample), "pii-sample").agg(F.max("key")).first()[0]
-    if limit is None:
-        return boost(np.zeros((0, 1)), np.zeros(0, bool), np.zeros(0, bool))
-    found = keys.filter(F.col("key") <= limit).mapInArrow(run, "x array<double>, y boolean, held boolean").toArrow()
-    found = sorted(zip(found["x"].to_pylist(), found["y"].to_pylist(), found["held"].to_pylist(), strict=True))
-    if not found:
-        return boost(np.zeros((0, 1)), np.zeros(0, bool), np.zeros(0, bool))
-    return boost(*(np.array(c) for c in zip(*found, strict=True)))
+    rows = keys.mapInArrow(run, "x binary, y boolean, held boolean, n long").groupBy("x", "y", "held").agg(F.sum("n").alias("n"))
+    rows = stored(rows, "pii-examples")
+    count, columns = rows.count(), len(features("", 0, 0))
+    if not count:
+        return boost(np.zeros((0, columns)), np.zeros(0, bool), np.zeros(0, bool))
+    if count <= few:
+        known = arrays(rows.orderBy("x", "y", "held").toArrow())
+        return grown(lambda f: f(*known), columns)
+
+    def total(f: Callable[..., np.ndarray]) -> np.ndarray:
+        def part(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sums = [0]
+            for batch in batches:
+                if batch.num_rows:
+                    sums = f(*arrays(batch)) + sums
+            yield pa.RecordBatch.from_pydict({"sums": pa.array([sums], pa.list_(pa.float64()))})
+
+        return sum(np.array(s) for s in rows.mapInArrow(part, "sums array<double>").toArrow()["sums"].to_pylist())
+
+    return grown(total, columns)
 
 
 def scan(docs: DataFrame, model: Trees) -> DataFrame:
@@ -240,7 +292,7 @@ def scan(docs: DataFrame, model: Trees) -> DataFrame:
         places = Places(found)
         open_to = [p for p in proposals(text) if not places.touch(*p)] if len(shared.value.leaves) else []
         if open_to:
-            p = likelihood(shared.value, np.array([features(text, *o) for o in open_to], float))
+            p = likelihood(shared.value, np.minimum([features(text, *o) for o in open_to], TOP))
             end = 0
             for (start, stop), likely in zip(open_to, p, strict=True):
                 if likely >= shared.value.threshold and start >= end:

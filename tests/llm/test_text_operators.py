@@ -279,6 +279,16 @@ def test_disguised_personal_data_is_found(spark):
     assert got == {**{i: [h] for i, h in enumerate(hidden)}, 4: []}
 
 
+
+def test_later_rounds_find_a_near_leader(spark):
+    # Text 0 shares eight bands with every fiftieth text and at most one band with the others.
+    rows = [(n, band, n) for n in range(300) for band in range(8) if n % 50 == 0 or band == n % 8]
+    members = spark.createDataFrame(rows, "node long, band long, root long")
+    for turn in range(1, 6):
+        best = {r.a: r.b for r in minhash.nearest_leaders(members, turn).collect()}
+        assert best[0] % 50 == 0
+
+
 def test_boosted_trees_learn_and_calibrate():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 10, (4000, 3)).astype(float)  # counts, like most features of a span

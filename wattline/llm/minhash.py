@@ -30,7 +30,8 @@ SHINGLE = 5
 SIMILAR = 0.8
 # Texts of similarity 0.8 share one of 28 bands of 5 registers with probability 0.99998.
 BANDS, ROWS = 28, 5
-WORTHWHILE = 0.05  # share of texts that a round must link for another one
+WORTHWHILE = 0.1  # share of likely pairs that a round must link for another one
+LEADERS = 8  # leaders of a band from the second round on, when few texts are left
 # Two sketches of texts of similarity 0.8 differ in 205 of 2,048 bits on average, and
 # in more than 270 for one pair in a million; at similarity 0.7 they differ in 307.
 SKETCH_BITS, SKETCH_APART = 2048, 270
@@ -144,7 +145,12 @@ def node(text: Column) -> Column:
 
 
 def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
-    """The pairs (a, b) of text nodes whose shingle sets are similar enough."""
+    """The pairs (a, b) of text nodes whose shingle sets are similar enough.
+
+    Only texts that occur in a pair are brought to the pairs.
+    """
+    met = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "near-met", 2 * pairs.count())
+    texts = stored(texts.join(met, "node", "left_semi"), "near-compared")
     a, b = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     both = pairs.join(a, "a").join(b, "b")
     unique = lambda c: F.array_distinct(shingles(F.col(c)))
@@ -187,10 +193,13 @@ def likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
 def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
     """For each text the leader outside its class that it shares most bands with.
 
-    A band's leader is the member that a hash, salted by the turn, puts first.
+    A band's leaders are the members that hashes, salted by the turn, put first: one in
+    the first turn, several later, so that a text finds one that is near.
     """
-    first = F.min(F.struct(F.xxhash64("node", F.lit(turn)).alias("order"), "node", "root")).alias("lead")
-    leaders = members.groupBy("band").agg(first).select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root"))
+    salts = range(turn * LEADERS, (turn + 1) * LEADERS) if turn else range(1)
+    first = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("order"), "node", "root")).alias(f"lead{i}") for i in salts]
+    leads = F.explode(F.array_distinct(F.array(*[F.struct(f"lead{i}.node", f"lead{i}.root") for i in salts]))).alias("lead")
+    leaders = members.groupBy("band").agg(*first).select("band", leads).select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root"))
     met = members.join(leaders, "band").filter("root != lead_root").groupBy(F.col("node").alias("a"), "b").count()
     return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
 
@@ -198,12 +207,17 @@ def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
 def remaining_pairs(members: DataFrame, sketched: DataFrame, most: int) -> DataFrame:
     """Pairs (a, b) of a text outside its band's main class and any other of its at most
     ``most`` members of another class, unless their sketches are clearly different.
+
+    A pair comes from the first band that it shares only.
     """
     main = members.groupBy("band", "root").count().groupBy("band").agg(F.max_by("root", F.struct("count", "root")).alias("main"))
-    members = stored(members.join(sketched, "node"), "near-sketched", most)
+    bands = members.groupBy("node").agg(F.sort_array(F.collect_set("band")).alias("bands"))
+    members = stored(members.join(bands.join(sketched, "node"), "node"), "near-sketched", most)
     outside = members.join(stored(main, "near-main", most), "band").filter("root != main")
     a, b = outside.alias("a"), members.alias("b")
-    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & (F.col("a.root") != F.col("b.root")) & (apart("a.summary", "b.summary") <= SKETCH_APART))
+    near = (F.col("a.root") != F.col("b.root")) & (apart("a.summary", "b.summary") <= SKETCH_APART)
+    first = F.array_min(F.array_intersect("a.bands", "b.bands")) == F.col("a.band")
+    pairs = a.join(b, (F.col("a.band") == F.col("b.band")) & near & first)
     return pairs.select(F.least("a.node", "b.node").alias("a"), F.greatest("a.node", "b.node").alias("b")).distinct()
 
 
@@ -240,8 +254,9 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     turn, again = 0, True
     while again:
         tried = stored(nearest_leaders(members, turn), "near-tried", count)
-        new = stored(verified(stored(likely(tried, sketched), "near-likely"), texts, similar), "near-links")
-        again = new.count() > WORTHWHILE * tried.count()
+        near = stored(likely(tried, sketched), "near-likely", count)
+        new = stored(verified(near, texts, similar), "near-links")
+        again = new.count() > WORTHWHILE * near.count()
         links, turn = links.union(new) if links else new, turn + 1
         before, members = members, undecided(shared, links, most)
         discard(before, tried)

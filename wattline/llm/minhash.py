@@ -150,8 +150,8 @@ def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
     Only texts that occur in a pair are brought to the pairs.
     """
     met = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "near-met", 2 * pairs.count())
-    texts = stored(texts.join(met, "node", "left_semi"), "near-compared")
-    a, b = (texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
+    compared = stored(texts.join(met, "node", "left_semi"), "near-compared")
+    a, b = (compared.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
     both = pairs.join(a, "a").join(b, "b")
     unique = lambda c: F.array_distinct(shingles(F.col(c)))
     sets = F.struct(unique("text_a").alias("a"), unique("text_b").alias("b"))
@@ -160,7 +160,9 @@ def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
         common = F.size(F.array_intersect(s["a"], s["b"]))
         return common >= similar * (F.size(s["a"]) + F.size(s["b"]) - common)
 
-    return both.filter(let(sets, close)).select("a", "b")
+    links = stored(both.filter(let(sets, close)).select("a", "b"), "near-links")
+    discard(met, compared)
+    return links
 
 
 def undecided(shared: DataFrame, links: DataFrame, most: int) -> DataFrame:
@@ -255,12 +257,12 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     while again:
         tried = stored(nearest_leaders(members, turn), "near-tried", count)
         near = stored(likely(tried, sketched), "near-likely", count)
-        new = stored(verified(near, texts, similar), "near-links")
+        new = verified(near, texts, similar)
         again = new.count() > WORTHWHILE * near.count()
         links, turn = links.union(new) if links else new, turn + 1
         before, members = members, undecided(shared, links, most)
         discard(before, tried)
-    links = links.union(stored(verified(stored(remaining_pairs(members, sketched, most), "near-likely"), texts, similar), "near-links"))
+    links = links.union(verified(stored(remaining_pairs(members, sketched, most), "near-likely"), texts, similar))
 
     rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes", 2 * links.count()), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))

@@ -64,6 +64,18 @@ def test_bpe_agrees_with_the_tokenizers_library(spark):
         assert row.decoded_sha256 == hashlib.sha256(decoded.encode()).hexdigest()
 
 
+def test_bpe_remembers_frequent_pieces_in_bounded_memory(monkeypatch):
+    monkeypatch.setattr(bpe, "MEMO_PIECES", 50)
+    with open(tokenizer_file(), "rb") as f:
+        codec = bpe.Codec(f.read())
+    merged, merge = Counter(), codec.merge
+    monkeypatch.setattr(codec, "merge", lambda piece: merged.update([piece]) or merge(piece))
+    for i in range(500):
+        codec.encode(f" often {i}")
+    assert merged[b" often"] == 1
+    assert len(codec.memo) + len(codec.older) <= 100
+
+
 def test_secrets_of_known_formats_and_high_entropy(spark):
     # Made-up credentials.
     key = "q7Zp2LmX9vKc4TnB8wRd5YhJ3sGf"

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 NONE = 1 << 62  # the key of a pair that can't merge
-MEMO_PIECES = 1_000_000
+MEMO_PIECES = 300_000  # pieces in each half of the memo, about 50 MB
 MEMO_LENGTH = 40
 
 
@@ -51,7 +51,9 @@ class Codec:
         self.bytes_of |= {i: t.encode() for t, i in self.special.items()}
         self.pieces = regex.compile(SPLIT)
         self.specials = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
-        self.memo: dict[str, tuple[str, bytes, bytes]] = {}
+        self.decimal = {i: str(i) for i in self.bytes_of}
+        self.memo: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def merge(self, piece: bytes) -> list[int]:
         """Token ids of one piece."""
@@ -101,30 +103,29 @@ class Codec:
                     tree[at] = key
         return [x for x in ids if x >= 0]
 
-    def piece(self, piece: str) -> tuple[str, bytes, bytes]:
-        """A piece's token ids in decimal and as 32-bit integers, and their decoding."""
-        ids = self.merge(piece.encode())
-        found = ",".join(map(str, ids)), np.array(ids, np.int32).tobytes(), self.decode(ids)
+    def piece(self, piece: str) -> bytes:
+        """A piece's token ids as 32-bit integers.
+
+        A full memo becomes the older one, whose pieces return when they occur again, so
+        that frequent pieces stay.
+        """
+        found = self.older.get(piece) or np.array(self.merge(piece.encode()), np.int32).tobytes()
         if len(piece) <= MEMO_LENGTH:
             if len(self.memo) >= MEMO_PIECES:
-                self.memo.clear()
+                self.older, self.memo = self.memo, {}
             self.memo[piece] = found
         return found
 
-    def parts(self, text: str) -> list[tuple[str, bytes, bytes]]:
-        """The pieces of a text in order, each as :meth:`piece` gives it."""
+    def encode(self, text: str) -> np.ndarray:
+        """The token ids of a text."""
         known, piece = self.memo.get, self.piece
-        found: list[tuple[str, bytes, bytes]] = []
+        found: list[bytes] = []
         for part in self.specials.split(text) if self.specials else [text]:
             if part in self.special:
-                i = self.special[part]
-                found.append((str(i), np.array([i], np.int32).tobytes(), part.encode()))
+                found.append(np.array([self.special[part]], np.int32).tobytes())
             else:
                 found += [known(p) or piece(p) for p in self.pieces.findall(part)]
-        return found
-
-    def encode(self, text: str) -> np.ndarray:
-        return np.frombuffer(b"".join([p[1] for p in self.parts(text)]), np.int32)
+        return np.frombuffer(b"".join(found), np.int32)
 
     def decode(self, ids: list[int]) -> bytes:
         """The bytes that the ids stand for."""
@@ -159,16 +160,15 @@ def encoded(docs: DataFrame, tokenizer: str, ids: bool = True) -> DataFrame:
         for batch in batches:
             packed, ids_digest, text_digest = [], [], []
             for text in batch.column("text"):
-                parts = c.parts(text.as_py() or "")
-                packed.append(b"".join([p[1] for p in parts]))
-                ids_digest.append(hashlib.sha256(",".join([p[0] for p in parts]).encode()).hexdigest())
-                decoded = b"".join([p[2] for p in parts]).decode("utf-8", "replace")
-                text_digest.append(hashlib.sha256(decoded.encode()).hexdigest())
-            lengths = np.array([len(p) // 4 for p in packed], np.int64)
+                packed.append(c.encode(text.as_py() or ""))
+                found = packed[-1].tolist()
+                ids_digest.append(hashlib.sha256(",".join(map(c.decimal.__getitem__, found)).encode()).hexdigest())
+                text_digest.append(hashlib.sha256(c.decode(found).decode("utf-8", "replace").encode()).hexdigest())
+            lengths = np.array([len(p) for p in packed], np.int64)
             arrays = {"doc_id": batch.column("doc_id")}
             if ids:
                 ends = np.concatenate([[0], np.cumsum(lengths)]).astype(np.int32)
-                arrays["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+                arrays["ids"] = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([np.zeros(0, np.int32), *packed])))
             arrays |= {"n_tokens": pa.array(lengths), "ids_sha256": pa.array(ids_digest, pa.string()),
                        "decoded_sha256": pa.array(text_digest, pa.string())}
             yield pa.RecordBatch.from_pydict(arrays)

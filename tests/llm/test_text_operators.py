@@ -8,9 +8,11 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from wattline.llm import bpe, licenses, lm, minhash, mixing, pii, quality_rules, secrets
+from wattline.llm.common import maybe_in
 
 # An extra column whose name clashes with results, as callers may have.
 SCHEMA = "doc_id long, text string, source string, size string"
@@ -301,6 +303,21 @@ def test_later_rounds_find_a_near_leader(spark):
         assert best[0] % 50 == 0
 
 
+def test_leaders_reach_a_band_member_once(spark, capsys):
+    members = spark.createDataFrame([(n, band, n) for n in range(40) for band in range(5)], "node long, band long, root long")
+    minhash.nearest_leaders(members, 1).explain()
+    assert "Generate" not in capsys.readouterr().out
+    found = {r.a: r.b for r in minhash.nearest_leaders(members, 1).collect()}
+    assert len(found) == 40 and all(a != b for a, b in found.items()) and len(set(found.values())) <= minhash.LEADERS
+
+
+def test_a_filter_before_a_join_keeps_every_match(spark):
+    wanted = spark.range(0, 3_000, 3).select(F.xxhash64("id"))
+    rows = spark.range(100_000).filter(maybe_in(F.xxhash64("id"), wanted))
+    found = {r.id for r in rows.collect()}
+    assert found >= set(range(0, 3_000, 3)) and len(found) < 12_000
+
+
 def test_boosted_trees_learn_and_calibrate():
     rng = np.random.default_rng(5)
     x = rng.integers(0, 10, (4000, 3)).astype(float)  # counts, like most features of a span

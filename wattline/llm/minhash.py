@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wattline.llm.common import discard, let, stored, words
+from wattline.llm.common import discard, let, maybe_in, stored, words
 from wattline.llm.components import components
 
 SHINGLE = 5
@@ -192,18 +192,32 @@ def likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
     return pairs.join(a, "a").join(b, "b").filter(apart("bits_a", "bits_b") <= SKETCH_APART).select("a", "b")
 
 
+def most_frequent(values: Column) -> Column:
+    """The value that an array holds most often, the largest of equals."""
+    def counted(found: Column, x: Column) -> Column:
+        n = F.when(found["last"] == x, found["n"] + 1).otherwise(1)
+        best = F.greatest(found["best"], F.struct(n.alias("n"), x.alias("value")))
+        return F.struct(x.alias("last"), n.alias("n"), best.alias("best"))
+
+    none = F.lit(None).cast("long")
+    start = F.struct(none.alias("last"), F.lit(0).alias("n"), F.struct(F.lit(0).alias("n"), none.alias("value")).alias("best"))
+    return F.aggregate(F.array_sort(values), start, counted, lambda found: found["best"]["value"])
+
+
 def nearest_leaders(members: DataFrame, turn: int) -> DataFrame:
     """For each text the leader outside its class that it shares most bands with.
 
     A band's leaders are the members that hashes, salted by the turn, put first: one in
-    the first turn, several later, so that a text finds one that is near.
+    the first turn, several later, so that a text finds one that is near.  They reach
+    each member of the band as one list.
     """
     salts = range(turn * LEADERS, (turn + 1) * LEADERS) if turn else range(1)
     first = [F.min(F.struct(F.xxhash64("node", F.lit(i)).alias("order"), "node", "root")).alias(f"lead{i}") for i in salts]
-    leads = F.explode(F.array_distinct(F.array(*[F.struct(f"lead{i}.node", f"lead{i}.root") for i in salts]))).alias("lead")
-    leaders = members.groupBy("band").agg(*first).select("band", leads).select("band", F.col("lead.node").alias("b"), F.col("lead.root").alias("lead_root"))
-    met = members.join(leaders, "band").filter("root != lead_root").groupBy(F.col("node").alias("a"), "b").count()
-    return met.groupBy("a").agg(F.max_by("b", F.struct("count", "b")).alias("b"))
+    leads = F.array_distinct(F.array(*[F.struct(f"lead{i}.node", f"lead{i}.root") for i in salts])).alias("leads")
+    met = members.join(members.groupBy("band").agg(*first).select("band", leads), "band")
+    others = F.transform(F.filter("leads", lambda x: x["root"] != F.col("root")), lambda x: x["node"])
+    met = met.groupBy(F.col("node").alias("a")).agg(F.flatten(F.collect_list(others)).alias("met"))
+    return met.filter(F.size("met") > 0).select("a", most_frequent(F.col("met")).alias("b"))
 
 
 def remaining_pairs(members: DataFrame, sketched: DataFrame, most: int) -> DataFrame:
@@ -242,13 +256,14 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     members = signed.select("node", F.explode("bands").alias("band"))
     ends = members.groupBy("band").agg(F.min("node").alias("lo"), F.max("node").alias("hi"))
     ends = stored(ends.filter("lo != hi").select("band"), "near-ends", most)
-    shared = stored(members.join(ends, "band").distinct(), "near-shared", most)
+    shared = stored(members.filter(maybe_in(F.col("band"), ends)).join(ends, "band").distinct(), "near-shared", most)
     nodes = stored(shared.select("node").distinct(), "near-nodes", count)
     needed = stored(
         signed.join(nodes, "node", "left_semi")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed", count)
+    wanted = maybe_in(F.xxhash64("node", "doc_id"), needed.select(F.xxhash64("node", "doc_id")))
     texts = stored(
-        keyed.alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
+        keyed.filter(wanted).alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
         .select("k.node", "text").dropDuplicates(["node"]), "near-texts")
 
     sketched = stored(drawn(texts), "near-sketches")

@@ -311,6 +311,12 @@ def test_leaders_reach_a_band_member_once(spark, capsys):
     assert len(found) == 40 and all(a != b for a, b in found.items()) and len(set(found.values())) <= minhash.LEADERS
 
 
+def test_near_duplicates_with_short_integer_ids(spark):
+    text = prose(random.Random(4), 200)
+    docs = spark.createDataFrame([(5, text), (7, text + " end"), (9, "other words")], "doc_id int, text string")
+    assert {r.doc_id: r.component_id for r in minhash.near_duplicates(docs).collect()} == {5: 5, 7: 5, 9: 9}
+
+
 def test_a_filter_before_a_join_keeps_every_match(spark):
     wanted = spark.range(0, 3_000, 3).select(F.xxhash64("id"))
     rows = spark.range(100_000).filter(maybe_in(F.xxhash64("id"), wanted))

@@ -261,7 +261,7 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     needed = stored(
         signed.join(nodes, "node", "left_semi")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed", count)
-    wanted = maybe_in(F.xxhash64("node", "doc_id"), needed.select(F.xxhash64("node", "doc_id")))
+    wanted = maybe_in(F.xxhash64("node", F.col("doc_id").cast("long")), needed.select(F.xxhash64("node", "doc_id")))
     texts = stored(
         keyed.filter(wanted).alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
         .select("k.node", "text").dropDuplicates(["node"]), "near-texts")

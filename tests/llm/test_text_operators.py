@@ -7,6 +7,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -426,6 +427,35 @@ def test_language_model_tells_rare_words_apart_by_their_context(spark):
     assert got[0].score > got[1].score + 100
 
 
+def test_language_model_splits_texts_at_ascii_blanks_only():
+    rng = random.Random(12)
+    # Texts made up for the test from letters, controls and blanks of many kinds.
+    signs = [*map(chr, range(0x180)), "\u3000", "\u212a", "\U0001f600", *" \n\t" * 40]
+    texts = [None, "", " ", "\n\t", " a", "a ", "\x1c", "\x85 B", *("".join(rng.choices(signs, k=rng.randrange(40))) for _ in range(3000))]
+    words, bounds = lm.tokens(pa.array(texts))
+    words = words.to_pylist()
+    assert [words[a:b] for a, b in zip(bounds, bounds[1:])] == [[*(t or "").encode().lower().split(), b""] for t in texts]
+
+
+def test_language_model_step_adds_up_the_errors_of_each_row():
+    rng = np.random.default_rng(13)
+    n, size = 5000, 4096
+    nodes, chosen = rng.integers(0, 50, n), rng.integers(0, lm.WAYS, n)
+    rows = np.minimum(rng.geometric(0.002, (3, n)), size) - 1  # some rows occur often, others once or never
+    shares = np.log(rng.dirichlet(np.ones(lm.WAYS), 50)).astype(np.float32)
+    weights, squares = (rng.random((size, lm.WAYS), np.float32) for _ in range(2))
+    seen = np.ones(size)
+    odds = np.exp(shares[nodes] + weights[rows].sum(0))
+    error = odds / odds.sum(1, keepdims=True) - np.eye(lm.WAYS)[chosen]
+    total = np.zeros((size, lm.WAYS))
+    np.add.at(total, rows, error)
+    grown = squares + total ** 2
+    moved = weights - lm.STEP * total / np.sqrt(1 + grown)
+    lm.descend(weights, squares, seen, shares, nodes, rows, chosen)
+    assert np.allclose(weights, moved, atol=1e-4) and np.allclose(squares, grown, rtol=1e-3, atol=1e-4)
+    assert (seen == 1 + np.bincount(rows.ravel(), minlength=size)).all()
+
+
 def test_language_model_tree_gives_every_word_its_share():
     for n in (0, 1, 14, 15, 16, 17, 1000):
         counts = np.arange(n, 0, -1).astype(float)

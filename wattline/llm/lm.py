@@ -19,11 +19,12 @@ from __future__ import annotations
 import heapq
 from collections import Counter
 from collections.abc import Iterator
-from itertools import chain, repeat
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -38,7 +39,6 @@ STEP, STEP_TOKENS = 0.3, 4_096
 BLOCK = 2_048  # decisions whose branches are weighed at a time
 CHUNK = 32_768  # tokens scored at a time
 TEXTS = 2_000  # texts held as tokens at a time
-END = b""  # the token that ends every text
 
 
 class Vocabulary(NamedTuple):
@@ -99,9 +99,16 @@ def tree(vocabulary: Vocabulary) -> Tree:
     return Tree(np.array(first), np.array(nodes, np.int64), np.array(branches, np.int64), np.array(shares, np.float32).reshape(-1, WAYS))
 
 
-def tokens(text: str | None) -> list[bytes]:
-    """Words in UTF-8 with A-Z lowered, then the end; null counts as empty."""
-    return [*(text or "").encode().lower().split(), END]
+def tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The tokens of all texts in one array, and where each text begins and the last ends.
+
+    Words are UTF-8 with A-Z lowered; an empty token, the end, follows those of every
+    text.  Null counts as empty.
+    """
+    words = pc.ascii_trim_whitespace(pc.ascii_lower(pc.fill_null(texts, "")))
+    # Splitting after a last blank leaves an empty word, as splitting an empty text does.
+    split = pc.ascii_split_whitespace(pc.if_else(pc.equal(words, ""), words, pc.binary_join_element_wise(words, "", " ")))
+    return split.flatten().cast(pa.binary()), split.offsets.to_numpy().astype(np.int64)
 
 
 def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,10 +121,8 @@ def parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Token counts of each batch of texts."""
     for batch in parts(batches):
-        c: Counter[bytes] = Counter()
-        for text in batch.column("text"):
-            c.update(tokens(text.as_py()))
-        yield pa.RecordBatch.from_pydict({"word": pa.array(list(c), pa.binary()), "n": pa.array(list(c.values()), pa.int64())})
+        found = pc.value_counts(tokens(batch.column("text"))[0])
+        yield pa.RecordBatch.from_arrays([found.field("values"), found.field("counts")], ["word", "n"])
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
@@ -172,55 +177,70 @@ def log_chances(weights: np.ndarray, shares: np.ndarray, nodes: np.ndarray, rows
     return out
 
 
+def put(table: np.ndarray, rows: np.ndarray, values: np.ndarray) -> None:
+    """Set whole rows of a table, each copied as one item."""
+    item = f"V{table.itemsize * table.shape[1]}"
+    np.put(table.view(item), rows, values.view(item))
+
+
 def descend(weights: np.ndarray, squares: np.ndarray, seen: np.ndarray, shares: np.ndarray, nodes: np.ndarray, rows: np.ndarray, chosen: np.ndarray) -> None:
     """One adaptive gradient step, in place, on the rows that occur.
 
     A row met once moves in proportion to its error, one met often by up to ``STEP``.
+    The large tables are read and written once for each row met, in their order.
     """
+    # Sorted by row; the low bits tell the decision and which of its rows it is.
+    keys = (rows << 32 | np.arange(0, 4 * len(nodes), 4) + np.arange(len(rows))[:, None]).ravel()
+    keys.sort()
+    slots = keys & 0xFFFFFFFF
+    keys >>= 32
+    new = np.append(True, keys[1:] != keys[:-1])
+    bounds = np.append(np.flatnonzero(new), len(keys))
+    met = keys[bounds[:-1]]
+    places = np.empty(4 * len(nodes), np.int64)
+    places[slots] = np.cumsum(new) - 1
+    places = places.reshape(-1, 4).T[:len(rows)]
+    old = weights.take(met, axis=0)
     slope = np.empty((len(nodes), WAYS), np.float32)
     for i in range(0, len(nodes), BLOCK):
         cut = slice(i, i + BLOCK)
-        z, total = odds(weights, shares, nodes[cut], rows[:, cut])
+        z, total = odds(old, shares, nodes[cut], places[:, cut])
         np.divide(z, total[:, None], out=slope[cut])
     slope[np.arange(len(chosen)), chosen] -= 1
-    # Sorted by row, the first error of each row is copied; only further ones are summed.
-    keys = np.sort(rows.ravel() << 32 | np.tile(np.arange(len(nodes)), len(rows)))
-    flat, source = keys >> 32, keys & 0xFFFFFFFF
-    new = np.append(True, flat[1:] != flat[:-1])
-    first = np.flatnonzero(new)
-    met, times = flat[first], np.diff(first, append=len(flat))
-    total = slope.take(source[first], axis=0)
-    again = np.flatnonzero(times > 1)
-    group, further = np.repeat(np.arange(len(again)), times[again] - 1), source[~new]
-    sums = np.empty((WAYS, len(again)), np.float32)
-    for k, column in enumerate(np.ascontiguousarray(slope.T)):
-        sums[k] = np.bincount(group, column.take(further), len(again))
-    total[again] += sums.T
-    seen[met] += times
-    grown = squares.take(met, axis=0)
-    grown += total * total
-    squares[met] = grown
-    grown += 1
-    np.sqrt(grown, out=grown)
-    total *= STEP
-    total /= grown
-    np.subtract(weights.take(met, axis=0), total, out=total)
-    weights[met] = total
-
-
-def batches_of_ids(batch: pa.RecordBatch, vocabulary: Vocabulary, most: int) -> Iterator[tuple[int, list[list[bytes]], np.ndarray, np.ndarray]]:
-    """Texts of a batch in runs of about ``most`` tokens: the first text's position,
-    the texts' tokens, the token ids and where texts start."""
-    get, other = vocabulary.index.get, len(vocabulary.index)
-    run: list[list[bytes]] = []
-    size = first = 0
-    for k, text in enumerate(batch.column("text")):
-        run.append(tokens(text.as_py()))
-        size += len(run[-1])
-        if size >= most or k == batch.num_rows - 1:
-            ids = np.fromiter(map(get, chain.from_iterable(run), repeat(other)), np.int64, size)
-            yield first, run, ids, np.cumsum([0, *map(len, run[:-1])])
-            run, size, first = [], 0, k + 1
+    source = slots >> 2
+    for i in range(0, len(met), BLOCK):
+        at, ends = met[i:i + BLOCK], bounds[i:i + BLOCK + 1]
+        times = np.diff(ends)
+        # The first error of each row is copied; only further ones are summed.
+        total = slope.take(source[ends[:-1]], axis=0)
+        again = np.flatnonzero(times > 1)
+        further = source[ends[0]:ends[-1]][~new[ends[0]:ends[-1]]]
+        cells = np.repeat(np.arange(0, len(again) * WAYS, WAYS), times[again] - 1)[:, None] + np.arange(WAYS)
+        sums = np.bincount(cells.ravel(), slope.take(further, axis=0).ravel(), len(again) * WAYS).astype(np.float32).reshape(-1, WAYS)
+        put(total, again, total.take(again, axis=0) + sums)
+        seen[at] += times
+        grown = squares.take(at, axis=0)
+        grown += total * total
+        put(squares, at, grown)
+        grown += 1
+        np.sqrt(grown, out=grown)
+        total *= STEP
+        total /= grown
+        put(weights, at, old[i:i + BLOCK] - total)
+
+
+def runs(bounds: np.ndarray, most: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """Whole texts in runs of about ``most`` tokens: the tokens, and where texts start in them."""
+    first = 0
+    while first < len(bounds) - 1:
+        last = min(int(np.searchsorted(bounds, bounds[first] + most)), len(bounds) - 1)
+        yield slice(bounds[first], bounds[last]), bounds[first:last] - bounds[first]
+        first = last
+
+
+def numbered(words: pa.Array, frequent: pa.Array) -> np.ndarray:
+    """Each word's place among the frequent ones, or their number for any other word."""
+    return pc.fill_null(pc.index_in(words, frequent), len(frequent)).to_numpy().astype(np.int64)
 
 
 def vocabulary(training: DataFrame, frequent: int = FREQUENT) -> tuple[Vocabulary, DataFrame]:
@@ -242,11 +262,14 @@ def trained(training: DataFrame, known) -> np.ndarray:
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary, words = known.value
+        frequent = pa.array(list(vocabulary.index), pa.binary())
         weights = np.zeros((vocabulary.rows(), WAYS), np.float32)
         squares, seen = np.zeros_like(weights), np.zeros(len(weights))
         for batch in parts(batches):
-            for _, _, ids, starts in batches_of_ids(batch, vocabulary, STEP_TOKENS):
-                _, nodes, chosen, rows = examples(ids, starts, words, len(weights))
+            found, bounds = tokens(batch.column("text"))
+            ids = numbered(found, frequent)
+            for cut, starts in runs(bounds, STEP_TOKENS):
+                _, nodes, chosen, rows = examples(ids[cut], starts, words, len(weights))
                 if len(nodes):
                     descend(weights, squares, seen, words.shares, nodes, rows, chosen)
         met = np.flatnonzero(seen)
@@ -282,21 +305,22 @@ def score(docs: DataFrame, training: DataFrame) -> DataFrame:
         v, ways = known.value
         table = weights.value
         logs = np.append(np.log10(v.counts + 0.1), 0)  # rare words follow by the join
+        frequent = pa.array(list(v.index), pa.binary())
         for batch in parts(batches):
-            out: dict[str, list] = {k: [] for k in ("n_tokens", "n_known", "unigram", "model", "others", "rare", "times")}
-            for _, texts, ids, starts in batches_of_ids(batch, v, CHUNK):
-                at, nodes, chosen, rows = examples(ids, starts, ways, len(table))
-                value = np.bincount(at, log_chances(table, ways.shares, nodes, rows, chosen), len(ids)) / np.log(10)
-                outside = ids == len(v.index)
-                out["n_tokens"] += [len(t) for t in texts]
-                out["n_known"] += np.add.reduceat((ids < len(v.index)).astype(np.int64), starts).tolist()
-                out["unigram"] += np.add.reduceat(logs[ids], starts).tolist()
-                out["model"] += np.add.reduceat(value, starts).tolist()
-                out["others"] += np.add.reduceat(outside.astype(np.int64), starts).tolist()
-                for t, begin in zip(texts, starts.tolist(), strict=True):
-                    rare = Counter([t[k] for k in np.flatnonzero(outside[begin:begin + len(t)]).tolist()])
-                    out["rare"].append(list(rare))
-                    out["times"].append(list(rare.values()))
+            found, bounds = tokens(batch.column("text"))
+            ids = numbered(found, frequent)
+            value = np.empty(len(ids))
+            for cut, starts in runs(bounds, CHUNK):
+                at, nodes, chosen, rows = examples(ids[cut], starts, ways, len(table))
+                value[cut] = np.bincount(at, log_chances(table, ways.shares, nodes, rows, chosen), cut.stop - cut.start) / np.log(10)
+            outside = ids == len(frequent)
+            others = np.add.reduceat(outside.astype(np.int64), bounds[:-1])
+            unlisted = found.filter(pa.array(outside)).to_pylist()
+            rare = [Counter(unlisted[a:b]) for a, b in pairwise([0, *np.cumsum(others).tolist()])]
+            size = np.diff(bounds)
+            out = {"n_tokens": size, "n_known": size - others, "unigram": np.add.reduceat(logs[ids], bounds[:-1]),
+                   "model": np.add.reduceat(value, bounds[:-1]), "others": others,
+                   "rare": [list(c) for c in rare], "times": [list(c.values()) for c in rare]}
             types = {"n_tokens": pa.int64(), "n_known": pa.int64(), "unigram": pa.float64(), "model": pa.float64(),
                      "others": pa.int64(), "rare": pa.list_(pa.binary()), "times": pa.list_(pa.int32())}
             yield pa.RecordBatch.from_arrays(

@@ -18,6 +18,7 @@ from wattline.sinks import tables
 from wattline.sources.messages import ENVELOPE, read_messages
 from wattline.streaming import jobs
 from wattline.streaming.notices import settle
+from wattline.streaming.readings import read_readings
 from support import assert_same_rows, data_dir
 
 T0 = 1704067200
@@ -209,3 +210,19 @@ def test_silences_are_reported_at_once_and_completed_later(spark, scratch):
     assert run("a", ("a", 0), ("b", 300), ("b", 300), ("a", 0)) == []  # exactly the limit
     assert run("b", ("unknown", 302)) == [("s1", 0, None)]
     assert run("c", ("a", 400), ("a", 900)) == [("s1", 0, 400), ("s1", 400, 900), ("s2", 300, None)]
+
+
+def test_reading_store_reads_each_message_once(spark, scratch):
+    # Made-up messages: one without a payload, one sent again in a later batch, one with an unusable time.
+    landed = os.path.join(scratch, "landed")
+    _land(spark, landed, [[10, 20], [20, 30]])
+    odd = spark.createDataFrame([(TOPIC, None, None), (TOPIC, ",".join(["nan"] * 35), None), (None, "1,2", None)], ENVELOPE)
+    odd.coalesce(1).write.parquet(os.path.join(landed, "odd"))
+    stream = read_messages(spark, landed + "/{*.parquet,odd/*.parquet}", streaming=True, max_files_per_trigger=1)
+    store, rejects = os.path.join(scratch, "store"), os.path.join(scratch, "rejects")
+    queries = jobs.start_reading_store(stream, sensor_topics(_registry(spark)), store, rejects, os.path.join(scratch, "cp"))
+    jobs.await_all(queries)
+    assert sum(p["numInputRows"] for q in queries for p in q.recentProgress) == 7
+    assert sorted(r.TS - T0 for r in read_readings(spark, store, METER).collect()) == [10, 20, 30]
+    found = tables.read_slices(spark, f"{rejects}/{METER.type}").select("reason", "raw").collect()
+    assert sorted(map(tuple, found), key=str) == [("bad_time", ",".join(["nan"] * 35)), ("field_count", None)]

@@ -8,7 +8,8 @@ streaming queries, each with its own checkpoint under ``checkpoint``:
   micro-batch of changed windows becomes a replaceable slice of an upsert
   table keyed by sensor (for climate, also node) and window start, so a replayed
   batch changes nothing;
-* rejected rows go to a reject table from a second, stateless query;
+* rejected rows go to a reject table from a second, stateless query, or with the
+  reading store from the same one;
 * alerts are appended to an alert table and only then delivered, one request
   per alert, at least once;
 * the raw Kafka archive uses the exactly-once file sink.
@@ -22,6 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -52,11 +54,14 @@ def _trigger(writer, trigger: dict | None):
     return writer.trigger(**(trigger or {"availableNow": True}))
 
 
-def _decoded(envelope: DataFrame, topics: DataFrame, profile: Profile) -> DataFrame:
-    routed = route_messages(envelope, topics)
+def _decoded_rows(routed: DataFrame, profile: Profile) -> DataFrame:
     return dec.decode(receive_stamp(routed.where(F.col("channel") == F.lit(profile.channel))), profile)
 
 
+def _decoded(envelope: DataFrame, topics: DataFrame, profile: Profile) -> DataFrame:
+    return _decoded_rows(route_messages(envelope, topics), profile)
+
+
 def _start_stateful(writer, spark, state_partitions: int | None) -> StreamingQuery:
     """Start a stateful query with ``state_partitions`` state-store partitions.
 
@@ -178,17 +183,27 @@ def start_reading_store(envelope: DataFrame, topics: DataFrame, store: str, reje
     """Store the readings of all profiles in typed tables, each reading once.
 
     Rejected rows, those with an unusable device time included, go to one table per
-    profile under ``rejects``.
+    profile under ``rejects``.  One query writes all tables, so that a batch is read and
+    routed once and every profile's rows are decoded once.  They wait on the executors'
+    disks, not in memory, while their tables are written.
     """
-    started = []
-    for profile in ROLLUPS:
-        checked = dec.with_time_check(_decoded(envelope, topics, profile), lead_tolerance)
-        writer = (dec.accepted(checked).writeStream.outputMode("append")
-                  .option("checkpointLocation", f"{checkpoint}/{profile.type}")
-                  .foreachBatch(lambda df, batch_id, profile=profile: store_readings(df, batch_id, store, profile)))
-        started.append(_trigger(writer, trigger).start())
-        started.append(start_quarantine(checked, profile, f"{rejects}/{profile.type}", f"{checkpoint}/{profile.type}_rejects", trigger))
-    return started
+    def store_batch(batch: DataFrame, batch_id: int) -> None:
+        routed, checked = batch.persist(StorageLevel.DISK_ONLY), {}
+        for profile in ROLLUPS:
+            rows = dec.with_time_check(_decoded_rows(routed, profile), lead_tolerance)
+            raw = F.when(F.col("reason").isNotNull(), F.col("payload"))  # accepted rows don't need it any more
+            checked[profile] = rows.withColumn("payload", raw).persist(StorageLevel.DISK_ONLY)
+            tables.write_slice(dec.quarantine_rows(checked[profile], profile.type), batch_id, f"{rejects}/{profile.type}")
+        routed.unpersist()  # now that all rows are decoded
+        for profile, rows in checked.items():
+            store_readings(dec.accepted(rows), batch_id, store, profile)
+            rows.unpersist()
+
+    routed = route_messages(envelope, topics).where(F.col("channel").isin([p.channel for p in ROLLUPS])).drop("topic")
+    writer = (routed.writeStream.outputMode("append")
+              .option("checkpointLocation", f"{checkpoint}/readings")
+              .foreachBatch(store_batch))
+    return [_trigger(writer, trigger).start()]
 
 
 def start_raw_archive(records: DataFrame, path: str, checkpoint: str,

@@ -312,6 +312,39 @@ def test_leaders_reach_a_band_member_once(spark, capsys):
     assert len(found) == 40 and all(a != b for a, b in found.items()) and len(set(found.values())) <= minhash.LEADERS
 
 
+def test_compared_texts_are_shuffled_once(spark, capsys):
+    rows = [(1, "a b c d e f"), (2, "a b c d e f"), (2, "a b c d e f"), (3, "a b c d e a b c d e"), (None, "x y"), (4, None), (5, "unwanted")]
+    keyed = spark.createDataFrame(rows, "doc_id long, text string").withColumn("node", minhash.node(F.col("text")))
+    needed = keyed.filter("doc_id is null or doc_id in (1, 3, 4)").select("node", "doc_id")
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as for a large table
+    try:
+        found = minhash.shingle_sets(keyed, needed)
+        found.explain()
+        assert capsys.readouterr().out.count("Exchange hashpartitioning") == 2  # the texts, and the ids of needed ones
+        assert sorted(len(r.shingles) for r in found.collect()) == [0, 1, 2, 5]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_sketch_comparison_is_short_enough_to_compile(spark, capsys):
+    rng = np.random.default_rng(5)
+    a, b = rng.integers(-2**63, 2**63, (2, 3, minhash.SKETCH_BITS // 64))
+    rows = [(i, x, y) for i, (x, y) in enumerate(zip(a.tolist(), b.tolist(), strict=True))] + [(3, None, b[0].tolist())]
+    pairs = spark.createDataFrame(rows, "id long, a array<long>, b array<long>")
+    far = pairs.select("id", minhash.apart("a", "b").alias("bits"))
+    assert {r.id: r.bits for r in far.collect()} == dict(enumerate([*np.bitwise_count((a ^ b).view(np.uint64)).sum(axis=1).tolist(), None]))
+    members = spark.createDataFrame([(i, i % 2, i) for i in range(4)], "node long, band long, root long")
+    sketched = pairs.select(F.col("id").alias("node"), F.col("b").alias("summary"))
+    spark.conf.set("spark.sql.adaptive.enabled", "false")  # an adaptive plan has no code before it runs
+    try:
+        minhash.remaining_pairs(members, sketched, 4).explain("codegen")
+    finally:
+        spark.conf.unset("spark.sql.adaptive.enabled")
+    # The JVM never compiles methods of more than 8,000 bytes.
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
 def test_near_duplicates_with_short_integer_ids(spark):
     text = prose(random.Random(4), 200)
     docs = spark.createDataFrame([(5, text), (7, text + " end"), (9, "other words")], "doc_id int, text string")

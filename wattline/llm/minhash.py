Near duplicates: shuffle compared texts once, shingle them once

Symptom: near_duplicate_classes shuffled 6.3 times as much for 5 times the documents (a power of 1.13), and its last comparisons took 8 to 10 times the CPU time.
Evidence: On 0.51 GB compared texts were shuffled twice (95 and 67 MB of 657 MB), every pair shingled both texts again, and the code comparing two sketches was over 8,000 bytes, which the JVM never compiles (20 CPU seconds for that join).
Fix: Texts are grouped and joined by the same key, their shingle sets are stored once and used by sketches and comparisons, and the sketch comparison is a short loop.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 882 -> 776 s, shuffle 0.75 -> 0.78 GB, spill 0.00 -> 0.00 GB, read 2.04 -> 2.63 GB, longest task 23 -> 23 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 10902 -> 4825 s, shuffle 7.47 -> 7.94 GB, spill 3.22 -> 3.22 GB, read 20.19 -> 26.11 GB, longest task 535 -> 72 s, peak JVM execution memory of a task 772 -> 772 MB; with hot keys, at 0.6 GB of input CPU 7004 -> 1690 s, shuffle 0.80 -> 1.40 GB, spill 0.00 -> 0.00 GB, read 1.05 -> 1.42 GB, longest task 637 -> 117 s, peak JVM execution memory of a task 170 -> 537 MB.

@@ -144,25 +144,27 @@ def node(text: Column) -> Column:
     return F.xxhash64(F.coalesce(text, F.lit("")))
 
 
-def verified(pairs: DataFrame, texts: DataFrame, similar: float) -> DataFrame:
-    """The pairs (a, b) of text nodes whose shingle sets are similar enough.
+def shingle_sets(keyed: DataFrame, needed: DataFrame) -> DataFrame:
+    """The distinct shingles of every needed text: columns node and shingles.
 
-    Only texts that occur in a pair are brought to the pairs.
+    ``needed`` names one document (node, doc_id) of each text, so that copies stay where
+    they are.  Grouping and join both go by node: a text is shuffled once.
     """
-    met = stored(pairs.select("a").union(pairs.select("b")).distinct().toDF("node"), "near-met", 2 * pairs.count())
-    compared = stored(texts.join(met, "node", "left_semi"), "near-compared")
-    a, b = (compared.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}")) for c in "ab")
-    both = pairs.join(a, "a").join(b, "b")
-    unique = lambda c: F.array_distinct(shingles(F.col(c)))
-    sets = F.struct(unique("text_a").alias("a"), unique("text_b").alias("b"))
+    wanted = maybe_in(F.xxhash64("node", F.col("doc_id").cast("long")), needed.select(F.xxhash64("node", "doc_id")))
+    texts = keyed.filter(wanted).select("node", "text").dropDuplicates(["node"]).join(needed, "node", "left_semi")
+    return texts.select("node", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
 
-    def close(s: Column) -> Column:
-        common = F.size(F.array_intersect(s["a"], s["b"]))
-        return common >= similar * (F.size(s["a"]) + F.size(s["b"]) - common)
 
-    links = stored(both.filter(let(sets, close)).select("a", "b"), "near-links")
-    discard(met, compared)
-    return links
+def verified(pairs: DataFrame, sets: DataFrame, similar: float) -> DataFrame:
+    """The pairs (a, b) of text nodes whose shingle sets are similar enough.
+
+    Many texts may be near one leader, so of the second sets only those in a pair are shuffled.
+    """
+    a, b = (sets.select(F.col("node").alias(c), F.col("shingles").alias(f"set_{c}")) for c in "ab")
+    both = pairs.join(a, "a").join(b.join(pairs, "b", "left_semi"), "b")
+    close = let(F.size(F.array_intersect("set_a", "set_b")),
+                lambda common: common >= similar * (F.size("set_a") + F.size("set_b") - common))
+    return stored(both.filter(close).select("a", "b"), "near-links")
 
 
 def undecided(shared: DataFrame, links: DataFrame, most: int) -> DataFrame:
@@ -175,15 +177,17 @@ def undecided(shared: DataFrame, links: DataFrame, most: int) -> DataFrame:
     return left
 
 
-def drawn(texts: DataFrame) -> DataFrame:
+def drawn(sets: DataFrame) -> DataFrame:
     """The sketch of every text over its distinct shingles: columns node and summary."""
-    sets = texts.select("node", F.array_distinct(shingles(F.col("text"))).alias("shingles"))
     return sets.mapInArrow(summarised(lambda s: sketches(signatures(s, SKETCH_BITS))), "node long, summary array<long>")
 
 
 def apart(a: str, b: str) -> Column:
-    """In how many bits two sketches differ."""
-    return sum(F.bit_count(F.get(a, F.lit(i)).bitwiseXOR(F.get(b, F.lit(i)))) for i in range(SKETCH_BITS // 64))
+    """In how many bits two sketches differ.
+
+    Written out word by word, the generated code would be too long for the JVM to compile.
+    """
+    return F.aggregate(F.zip_with(a, b, lambda x, y: F.bit_count(x.bitwiseXOR(y))), F.lit(0), lambda n, bits: n + bits)
 
 
 def likely(pairs: DataFrame, sketched: DataFrame) -> DataFrame:
@@ -261,23 +265,19 @@ def near_duplicates(docs: DataFrame, similar: float = SIMILAR) -> DataFrame:
     needed = stored(
         signed.join(nodes, "node", "left_semi")
         .groupBy("node").agg(F.min("doc_id").alias("doc_id")), "near-needed", count)
-    wanted = maybe_in(F.xxhash64("node", F.col("doc_id").cast("long")), needed.select(F.xxhash64("node", "doc_id")))
-    texts = stored(
-        keyed.filter(wanted).alias("k").join(needed.alias("n"), (F.col("k.node") == F.col("n.node")) & F.col("k.doc_id").eqNullSafe(F.col("n.doc_id")))
-        .select("k.node", "text").dropDuplicates(["node"]), "near-texts")
-
-    sketched = stored(drawn(texts), "near-sketches")
+    sets = stored(shingle_sets(keyed, needed), "near-sets")
+    sketched = stored(drawn(sets), "near-sketches")
     links, members = None, shared.withColumn("root", F.col("node"))
     turn, again = 0, True
     while again:
         tried = stored(nearest_leaders(members, turn), "near-tried", count)
         near = stored(likely(tried, sketched), "near-likely", count)
-        new = verified(near, texts, similar)
+        new = verified(near, sets, similar)
         again = new.count() > WORTHWHILE * near.count()
         links, turn = links.union(new) if links else new, turn + 1
         before, members = members, undecided(shared, links, most)
         discard(before, tried)
-    links = links.union(verified(stored(remaining_pairs(members, sketched, most), "near-likely"), texts, similar))
+    links = links.union(verified(stored(remaining_pairs(members, sketched, most), "near-likely"), sets, similar))
 
     rooted = signed.select("doc_id", "node").join(stored(components(links), "near-classes", 2 * links.count()), "node", "left")
     rooted = rooted.withColumn("root", F.coalesce("root", "node"))

@@ -36,6 +36,8 @@ def test_quantisation_bounds_hold_at_the_threshold():
     b = a + rng.normal(0, 0.2, a.shape)
     a, b = (v / np.linalg.norm(v, axis=1, keepdims=True) for v in (a, b))
     assert (embeddings.linked(a, b, 0.98) == (a @ b.T >= 0.98)).all()
+    assert (embeddings.linked(a, b, -0.5) == (a @ b.T >= -0.5)).all()
+    assert embeddings.linked(a, b[:0], 0.98).shape == (300, 0)
 
 
 def test_classifier_on_held_out_documents(spark):

Near-duplicate vectors: look closely only at pairs that can link

Symptom: near_duplicate_vectors spends much Python CPU time on pairs of vectors that are far apart.
Evidence: After the int8 product a tile made several double-precision tables of all its pairs, for bounds, link counts and roots, though few pairs link. No whole run was measured before the change.
Fix: One single-precision comparison with each row's widest bound rules most pairs out; only the rest get bounds of their own. Link counts and roots are masked sums and minima.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 206 -> 182 s, shuffle 0.15 -> 0.15 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 4 -> 3 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1983 -> 1002 s, shuffle 11.08 -> 11.08 GB, spill 0.00 -> 0.00 GB, read 0.94 -> 0.94 GB, longest task 24 -> 25 s, peak JVM execution memory of a task 176 -> 176 MB; with hot keys, at 0.6 GB of input CPU 212 -> 173 s, shuffle 0.12 -> 0.12 GB, spill 0.00 -> 0.00 GB, read 0.09 -> 0.09 GB, longest task 5 -> 4 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -19,8 +19,9 @@ from wattline.llm.components import components
 
 SIMILAR = 0.98
 BLOCK = 2048  # vectors in a block on average; a tile holds two blocks
-PAIRS = 65_536  # pairs computed again at a time
+PAIRS = 65_536  # pairs looked at closely at a time
 SLACK = 1e-9  # covers rounding in the bounds themselves
+COARSE = 1e-6  # covers rounding where products are compared in single precision
 
 
 def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -37,15 +38,22 @@ def quantised(unit: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def linked(left: np.ndarray, right: np.ndarray, similar: float) -> np.ndarray:
     """Which rows of ``left`` and ``right``, unit vectors, have cosine >= similar."""
     (a, scale_a, error_a), (b, scale_b, error_b) = quantised(left), quantised(right)
-    about = (a @ b.T).astype(np.float64) * scale_a[:, None] * scale_b
+    product = a @ b.T
     # |xy - x'y'| <= |x||y - y'| + |x - x'||y'|, and |y'| <= 1 + |y - y'|.
-    bound = error_b + error_a[:, None] * (1 + error_b) + SLACK
-    sure = about - bound >= similar
-    rows, columns = np.nonzero((about + bound >= similar) & ~sure)
+    # The widest bound of a row rules most pairs out; the rest get bounds of their own.
+    widest = error_b.max(initial=0)
+    least = (similar - widest - error_a * (1 + widest) - COARSE) / scale_a
+    near = product * scale_b.astype(product.dtype) >= least.astype(product.dtype)[:, None]
+    rows, columns = np.nonzero(near)
     for i in range(0, len(rows), PAIRS):
         r, c = rows[i:i + PAIRS], columns[i:i + PAIRS]
-        sure[r, c] = np.einsum("ij,ij->i", left[r], right[c]) >= similar
-    return sure
+        about = product[r, c] * scale_a[r] * scale_b[c]
+        bound = error_b[c] + error_a[r] * (1 + error_b[c]) + SLACK
+        sure = about - bound >= similar
+        unclear = np.flatnonzero((about + bound >= similar) & ~sure)
+        sure[unclear] = np.einsum("ij,ij->i", left[r[unclear]], right[c[unclear]]) >= similar
+        near[r, c] = sure
+    return near
 
 
 def tile(similar: float):
@@ -60,16 +68,17 @@ def tile(similar: float):
         near = linked(vectors[left], vectors[right], similar)
         if i == j:
             np.fill_diagonal(near, False)
+        over = lambda f, x, axis, first: f(np.broadcast_to(x, near.shape), axis=axis, where=near, initial=first)
         links = np.zeros(table.num_rows, np.int64)
-        links[left] = near @ copies[right]
+        links[left] = over(np.sum, copies[right], 1, 0)
         if i != j:
-            links[right] = copies[left] @ near
+            links[right] = over(np.sum, copies[left][:, None], 0, 0)
         root = np.arange(table.num_rows)
         far = table.num_rows
         while True:  # smallest row reachable inside the tile
             new = root.copy()
-            new[left] = np.minimum(new[left], np.where(near, new[right], far).min(axis=1, initial=far))
-            new[right] = np.minimum(new[right], np.where(near, new[left][:, None], far).min(axis=0, initial=far))
+            new[left] = np.minimum(new[left], over(np.min, new[right], 1, far))
+            new[right] = np.minimum(new[right], over(np.min, new[left][:, None], 0, far))
             if (new == root).all():
                 break
             root = new
